@@ -24,9 +24,9 @@ def _changed(left: str, right: str, check_cols: list[str]) -> Column:
     return reduce(lambda a, b: a | b, diffs, F.lit(False))
 
 
-def scd_id(keys: list[str], valid_from: Column) -> Column:
+def scd_id(keys: list[str], valid_from: Column, prefix: str = "") -> Column:
     """32-hex id of a version: the key and its start time."""
-    return surrogate_key(*[F.col(k) for k in keys], ts_text(valid_from))
+    return surrogate_key(*[F.col(f"{prefix}{k}") for k in keys], ts_text(valid_from))
 
 
 def scd2_snapshot(history: DataFrame | None, source: DataFrame, keys: list[str],
@@ -47,7 +47,7 @@ def scd2_snapshot(history: DataFrame | None, source: DataFrame, keys: list[str],
     ts = F.lit(as_of).cast("timestamp_ntz")
     data_cols = [c for c in source.columns]
     new_version = F.struct(*[F.col(f"s.{c}").alias(c) for c in data_cols],
-                           scd_id(keys, ts).alias("scd_id"), ts.alias("updated_at"),
+                           scd_id(keys, ts, "s.").alias("scd_id"), ts.alias("updated_at"),
                            ts.alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"))
     if history is None:
         return source.alias("s").select(new_version.alias("v")).select("v.*")

@@ -131,3 +131,25 @@ def names_snapshot_by_drop(feed: DataFrame, loads: DataFrame, store: TableStore,
         history = store.write(history, f"{kind}_snapshot", load_id)
         store.commit(load_id)
     return history
+
+
+def inherited_history(versions: DataFrame) -> DataFrame:
+    """An older warehouse's movie history, repaired and shaped like this one's.
+
+    Exact repeated rows count once.  When a movie has several open versions only
+    the latest stays open; the others are closed where the next one starts.  The
+    rows are aligned to the movie dimension's columns (missing ones are NULL).
+    """
+    from pyspark.sql import Window
+    from reelhouse.operators.merge import schema_sync
+    d = versions.dropDuplicates()
+    opened = Window.partitionBy("movie_id").orderBy("valid_from", "scd_id")
+    nxt = F.lead("valid_from").over(opened)
+    fixed = d.withColumn("valid_to", F.when(F.col("valid_to").isNull() & nxt.isNotNull(), nxt)
+                         .otherwise(F.col("valid_to")))
+    fixed = fixed.withColumnRenamed("load_id", "_load_id")
+    cols = MOVIE_HISTORY_COLUMNS + META
+    from pyspark.sql import types as T
+    types = {f.name: f.dataType for f in fixed.schema.fields}
+    schema = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in cols])
+    return schema_sync(fixed, schema)

@@ -18,6 +18,8 @@ SELECT p.movie_id, p.problem, c.versions FROM (
           IS DISTINCT FROM
           (b.valid_from, b.valid_to, b.scd_id, b.title, b.movie_status, b.release_date, b.runtime, b.overview,
            b.tagline, b.original_language, b.load_id, b.updated_at)
+      AND a.valid_from < coalesce(a.valid_to, TIMESTAMP '9999-12-31 00:00:00')
+      AND b.valid_from < coalesce(b.valid_to, TIMESTAMP '9999-12-31 00:00:00')
       AND a.valid_from < coalesce(b.valid_to, TIMESTAMP '9999-12-31 00:00:00')
       AND b.valid_from < coalesce(a.valid_to, TIMESTAMP '9999-12-31 00:00:00')
     UNION ALL

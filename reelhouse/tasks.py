@@ -281,3 +281,322 @@ def genre_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     s = leaderboards.STAT_COLUMNS
     return Warehouse(spark, source_dir).genre_stats().select("genre_id", "genre_name", *s[:4], "total_revenue",
                                                              *s[4:])
+
+
+# ---------------------------------------------------------------- histories
+
+
+def _store(spark: SparkSession, name: str):
+    from reelhouse.sources.store import new_store
+    return new_store(spark, name)
+
+
+def movies_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Movie history built drop by drop, written after each drop."""
+    w = Warehouse(spark, source_dir)
+    hist = history.movies_snapshot_by_drop(w.feed, w.loads, _store(spark, "movies_snapshot"), "movies_snapshot")
+    return hist.select("movie_id", "title", "movie_status", "runtime", "overview", "tagline", "release_date",
+                       "_load_id", "scd_id", "valid_from", "valid_to", *[c for c in hist.columns if c not in (
+                           "movie_id", "title", "movie_status", "runtime", "overview", "tagline", "release_date",
+                           "_load_id", "scd_id", "valid_from", "valid_to")])
+
+
+def movies_snapshot_hard_delete(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Movie history where a movie missing from a drop is closed, built drop by drop."""
+    w = Warehouse(spark, source_dir)
+    hist = history.movies_snapshot_by_drop(w.feed, w.loads, _store(spark, "movies_snapshot_hard_delete"),
+                                           "movies_snapshot", hard_deletes=True)
+    return hist.select("movie_id", "title", "movie_status", "runtime", "overview", "tagline", "scd_id",
+                       "valid_from", "valid_to")
+
+
+def _names_snapshot(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    _, name, id_name, _ = history.NAME_DIMENSIONS[kind]
+    hist = history.names_snapshot_by_drop(w.feed, w.loads, _store(spark, f"{kind}_snapshot"), kind)
+    return hist.select(name, id_name, "valid_from", "valid_to",
+                       *[c for c in hist.columns if c not in (name, id_name, "valid_from", "valid_to")])
+
+
+def actors_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _names_snapshot(spark, source_dir, "actors")
+
+
+def directors_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _names_snapshot(spark, source_dir, "directors")
+
+
+def genres_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _names_snapshot(spark, source_dir, "genres")
+
+
+def companies_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _names_snapshot(spark, source_dir, "companies")
+
+
+def countries_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _names_snapshot(spark, source_dir, "countries")
+
+
+def languages_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _names_snapshot(spark, source_dir, "languages")
+
+
+def movie_current_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open movie versions with their version key."""
+    v = facts.movie_versions(Warehouse(spark, source_dir).movie_history, current_only=True)
+    return v.select("movie_id", "movie_version_sk", F.col("movie_title").alias("title"),
+                    F.col("movie_valid_from").alias("valid_from"))
+
+
+AS_OF_DEFAULT = "2024-06-30 00:00:00"
+
+
+def movie_versions_as_of(spark: SparkSession, source_dir: str, t: str = AS_OF_DEFAULT) -> DataFrame:
+    """Each movie as recorded in the inherited history at time ``t``."""
+    from reelhouse.operators.scd2 import versions_as_of
+    v = Warehouse(spark, source_dir).movie_versions_source.dropDuplicates()
+    return versions_as_of(v, ["movie_id"], t, ["scd_id"]).select(
+        "movie_id", "title", "movie_status", "runtime", "scd_id", "valid_from", "valid_to")
+
+
+def movies_snapshot_continue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The inherited movie history continued with the drops into one history."""
+    w = Warehouse(spark, source_dir)
+    start = history.inherited_history(w.movie_versions_source)
+    return history.movies_snapshot_by_drop(w.feed, w.loads, _store(spark, "movies_snapshot_continue"),
+                                           "movies_snapshot", start=start)
+
+
+def history_invariant_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reelhouse.plans.quality import history_problems
+    return history_problems(Warehouse(spark, source_dir).movie_versions_source)
+
+
+# ---------------------------------------------------------------- checks
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 53 declared rules over the warehouse after all drops: failures per rule."""
+    from reelhouse.plans.quality import quality_report as report
+    w = Warehouse(spark, source_dir)
+    return report(w.raw, w.movies_raw, w.stg_movies, w.dim_movies, w.dim_actors, w.dim_genres, w.fact_cast,
+                  w.fact_genres, w.performance)
+
+
+def feed_repeated_ids_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reelhouse.plans.quality import repeated_ids
+    return repeated_ids(Warehouse(spark, source_dir).feed)
+
+
+def required_fields_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reelhouse.plans.quality import required_fields
+    return required_fields(Warehouse(spark, source_dir).raw)
+
+
+def vote_average_range_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reelhouse.plans.quality import vote_average_range
+    return vote_average_range(Warehouse(spark, source_dir).stg_movies)
+
+
+def money_not_negative_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reelhouse.plans.quality import money_not_negative
+    return money_not_negative(Warehouse(spark, source_dir).stg_movies)
+
+
+def release_date_range_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reelhouse.plans.quality import release_date_range
+    return release_date_range(Warehouse(spark, source_dir).dim_movies)
+
+
+def runtime_range_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reelhouse.plans.quality import runtime_range
+    return runtime_range(Warehouse(spark, source_dir).dim_movies)
+
+
+def language_code_length_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reelhouse.plans.quality import language_code_length
+    return language_code_length(Warehouse(spark, source_dir).dim_movies)
+
+
+def movie_status_values_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reelhouse.plans.quality import movie_status_values
+    return movie_status_values(Warehouse(spark, source_dir).dim_movies)
+
+
+def performance_movie_unique_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reelhouse.plans.quality import performance_movie_unique
+    return performance_movie_unique(Warehouse(spark, source_dir).performance)
+
+
+def fact_orphan_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reelhouse.plans.quality import fact_orphans
+    w = Warehouse(spark, source_dir)
+    return fact_orphans(w.fact_cast, w.fact_genres, w.performance, w.dim_movies, w.dim_actors, w.dim_genres)
+
+
+def feed_validation_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every record that cannot enter the warehouse with its first broken rule; written in full to a quarantine."""
+    from reelhouse.plans.loads import quarantine_invalid
+    stored = quarantine_invalid(_store(spark, "feed_validation"), Warehouse(spark, source_dir).feed)
+    return stored.select("load_id", "file_name", "line_number", "id", "reason")
+
+
+# ---------------------------------------------------------------- loads
+
+
+def _last_drop(w: Warehouse) -> str:
+    from reelhouse.plans.loads import drop_list
+    return drop_list(w.loads)[-1]
+
+
+def feed_landing_load(spark: SparkSession, source_dir: str, load_id: str | None = None) -> DataFrame:
+    """Land one drop (default the last): stamped rows of accepted ids; repeated ids quarantined."""
+    from reelhouse.plans.loads import land
+    w = Warehouse(spark, source_dir)
+    store = _store(spark, "landing")
+    landed = land(store, w.feed, load_id or _last_drop(w))
+    store.commit(load_id or _last_drop(w))
+    return landed
+
+
+def raw_merge(spark: SparkSession, source_dir: str, load_id: str | None = None) -> DataFrame:
+    """Merge one drop (default the last) into the raw table of the earlier drops."""
+    from reelhouse.plans.loads import merge_one
+    w = Warehouse(spark, source_dir)
+    return merge_one(_store(spark, "raw_merge"), w.feed, load_id or _last_drop(w))
+
+
+def raw_replay_all_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw table rebuilt from empty by applying every drop in order."""
+    from reelhouse.plans.loads import replay_raw
+    w = Warehouse(spark, source_dir)
+    return replay_raw(_store(spark, "raw_replay"), w.feed, w.loads)
+
+
+def warehouse_restart_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the daily load, stop it inside a drop, then resume from the commit log.
+
+    The resumed run skips the committed drops and reapplies the stopped one, so
+    the raw table ends as after an uninterrupted run.
+    """
+    from reelhouse.plans.loads import StopRequested, drop_list, load_drops
+    w = Warehouse(spark, source_dir)
+    store = _store(spark, "restart")
+    drops = drop_list(w.loads)
+    try:
+        load_drops(store, w.feed, w.loads, stop_inside=drops[len(drops) // 2])
+    except StopRequested:
+        pass
+    raw = load_drops(store, w.feed, w.loads)
+    return raw.select("id", "title", "_load_id", "_row_id", *[c for c in raw.columns
+                                                             if c not in ("id", "title", "_load_id", "_row_id")])
+
+
+def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per drop: records, repeated lines, rejected, new ids and known ids; appended per drop."""
+    from reelhouse.plans.loads import audit_loads
+    w = Warehouse(spark, source_dir)
+    return audit_loads(_store(spark, "load_audit"), w.feed, w.loads)
+
+
+SIXTH_DROP = 5
+
+
+def incremental_batch_select(spark: SparkSession, source_dir: str, load_id: str | None = None) -> DataFrame:
+    """Raw rows the staging layer must process at a drop (default the sixth, the late export)."""
+    from reelhouse.plans.loads import drop_list, incremental_batch
+    w = Warehouse(spark, source_dir)
+    drops = drop_list(w.loads)
+    return incremental_batch(w.feed, load_id or drops[min(SIXTH_DROP, len(drops) - 1)])
+
+
+def cast_links_delete_insert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cast link table maintained drop by drop; stale links are kept."""
+    from reelhouse.plans.loads import cast_links_by_drop
+    w = Warehouse(spark, source_dir)
+    return cast_links_by_drop(_store(spark, "cast_links"), w.feed, w.loads)
+
+
+def dim_movies_upsert(spark: SparkSession, source_dir: str, load_id: str | None = None) -> DataFrame:
+    """Apply one drop's typed movies (default the last drop) to the stored movie dimension."""
+    from reelhouse.plans.loads import upsert_dim_movies
+    w = Warehouse(spark, source_dir)
+    return upsert_dim_movies(_store(spark, "dim_movies_upsert"), w.feed, load_id or _last_drop(w))
+
+
+def streaming_feed_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw table kept current from the feed read as a stream, with a restartable checkpoint."""
+    from reelhouse.streaming.feed_stream import ingest_stream
+    store = _store(spark, "stream")
+    raw = ingest_stream(spark, source_dir, f"{feed_source.FEED_TABLE}*.parquet", store,
+                        f"{store.root}/_stream_checkpoint")
+    return raw.select("id", "title", "_load_id", "_row_id", *[c for c in raw.columns
+                                                             if c not in ("id", "title", "_load_id", "_row_id")])
+
+
+def warehouse_daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the daily job for every drop; returns the quality report of the last one."""
+    from reelhouse.plans.refresh import refresh_all
+    w = Warehouse(spark, source_dir)
+    return refresh_all(spark, _store(spark, "daily"), w.feed, w.loads)["quality_report"]
+
+
+# ---------------------------------------------------------------- serving
+
+
+def view_dim_actors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Actors recomputed from the links, sorted by name, published as ``view_dim_actors``."""
+    dimensions.view_dim_names(Warehouse(spark, source_dir).stg_links("cast"), "person_name", "actor_name",
+                              "actor_id").createOrReplaceTempView("view_dim_actors")
+    return spark.table("view_dim_actors")
+
+
+def view_dim_directors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Directors recomputed from the links, sorted by name, published as ``view_dim_directors``."""
+    dimensions.view_dim_names(Warehouse(spark, source_dir).stg_links("directors"), "person_name",
+                              "director_name", "director_id").createOrReplaceTempView("view_dim_directors")
+    return spark.table("view_dim_directors")
+
+
+def serving_views_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the dimension and fact tables and publish them as thirteen ``view_*`` views.
+
+    Returns one row per view with the number of rows it serves.
+    """
+    from reelhouse.functions.dates import dim_dates
+    from reelhouse.plans.refresh import SERVING_TABLES, publish_views
+    w = Warehouse(spark, source_dir)
+    store = _store(spark, "serving")
+    built = {"dim_movies": w.dim_movies, "dim_dates": dim_dates(spark, as_of="2025-06-08 00:00:00"),
+             "dim_genres": w.dim_genres, "dim_companies": w.dim_companies, "dim_countries": w.dim_countries,
+             "dim_languages": w.dim_languages, "fact_movie_performance": w.performance,
+             "fact_movie_cast": w.fact_cast, "fact_movie_directors": w.fact_directors,
+             "fact_movie_genres": w.fact_genres, "fact_movie_companies": w.fact_bridge("companies"),
+             "fact_movie_countries": w.fact_bridge("countries"), "fact_movie_languages": w.fact_bridge("languages")}
+    stored = {name: store.write_once(built[name], name) for name in SERVING_TABLES}
+    views = publish_views(stored)
+    counts = [spark.table(v).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(v).alias("view_name"), "rows")
+              for v in views]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+# ---------------------------------------------------------------- approximate statistics
+
+
+def approx_distinct_actors_per_genre(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reelhouse.plans.approx import distinct_actors_per_genre
+    return distinct_actors_per_genre(Warehouse(spark, source_dir).movies_raw)
+
+
+def approx_frequent_actors(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reelhouse.plans.approx import frequent_actors
+    return frequent_actors(Warehouse(spark, source_dir).stg_links("cast"))
+
+
+def approx_revenue_quantiles_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reelhouse.plans.approx import revenue_quantiles_by_year
+    return revenue_quantiles_by_year(Warehouse(spark, source_dir).stg_movies)

@@ -44,18 +44,15 @@ def rows_of(records: list[tuple]) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    return df.columns, rows_of([tuple(r) for r in df.collect()])
-
-
-def reference_rows(con, sql: str, columns: list[str]) -> list[tuple]:
+def compare_with_reference(df, con, sql: str) -> tuple[list[tuple], list[tuple]]:
+    """Rows of the Spark result and of the reference, both on the reference's columns."""
     rel = con.sql(sql)
-    got = rel.columns
-    missing = [c for c in columns if c not in got]
+    cols = rel.columns
+    missing = [c for c in cols if c not in df.columns]
     if missing:
-        raise AssertionError(f"reference lacks columns {missing}")
-    idx = [got.index(c) for c in columns]
-    return rows_of([tuple(r[i] for i in idx) for r in rel.fetchall()])
+        raise AssertionError(f"result lacks columns {missing}")
+    spark_side = rows_of([tuple(r) for r in df.select(*cols).collect()])
+    return spark_side, rows_of(rel.fetchall())
 
 
 def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
