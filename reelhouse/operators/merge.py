@@ -94,13 +94,14 @@ def schema_sync(target: DataFrame, schema: T.StructType) -> DataFrame:
     """Align a stored table to a new shape.
 
     Columns of ``schema`` missing from the target are added as NULL, columns the
-    schema no longer has are dropped, and kept columns are cast to their new type.
+    schema no longer has are dropped, and kept columns are cast to their new type
+    (a stored value that does not convert becomes NULL).
     """
     have = set(target.columns)
     out = []
     for f in schema.fields:
         if f.name in have:
-            out.append(F.col(f.name).cast(f.dataType).alias(f.name))
+            out.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
         else:
             out.append(F.lit(None).cast(f.dataType).alias(f.name))
     return target.select(*out)

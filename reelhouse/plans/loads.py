@@ -194,3 +194,13 @@ def quarantine_invalid(store: TableStore, feed: DataFrame) -> DataFrame:
 def landing_schema() -> T.StructType:
     cols = FEED_COLUMNS + ["_load_id", "_row_id"]
     return T.StructType([T.StructField(c, T.StringType()) for c in cols])
+
+
+def evolve_and_merge(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge a batch whose columns changed: align the stored table to the batch's shape, then merge.
+
+    New columns are NULL for stored rows, dropped columns disappear and retyped
+    columns are cast to their new type.
+    """
+    from reelhouse.operators.merge import schema_sync
+    return raw_merge(schema_sync(target, batch.schema), batch)

@@ -55,6 +55,7 @@ class TableStore:
     spark: SparkSession
     root: str
     _staged: dict[str, str] = field(default_factory=dict)
+    _log: list[tuple[str, dict[str, str]]] | None = None
 
     def path(self, table: str, version: str, attempt: str | None = None) -> str:
         base = f"{self.root}/{table}/v={version}"
@@ -95,15 +96,22 @@ class TableStore:
         row = [(version, dict(self._staged), _now())]
         (self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_commits"))
+        if self._log is not None:
+            self._log.append((version, dict(self._staged)))
         self._staged = {}
 
     def commits(self) -> list[tuple[str, dict[str, str]]]:
-        """Committed versions in order, each with the table paths it made current."""
-        log = self.read_log("_commits")
-        if log is None:
-            return []
-        rows = log.orderBy("version", "committed_at").collect()
-        return [(r["version"], dict(r["tables"])) for r in rows]
+        """Committed versions in commit order, each with the table paths it made current.
+
+        The log is read from storage once per store object (a restarted job reads
+        what earlier runs committed); later commits of this object are appended
+        in memory as they are written.
+        """
+        if self._log is None:
+            log = self.read_log("_commits")
+            rows = [] if log is None else log.orderBy("committed_at").collect()
+            self._log = [(r["version"], dict(r["tables"])) for r in rows]
+        return list(self._log)
 
     def committed_versions(self) -> set[str]:
         return {v for v, _ in self.commits()}

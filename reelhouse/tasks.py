@@ -376,12 +376,21 @@ def history_invariant_check(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- checks
 
 
+def _stored_inputs(spark: SparkSession, w: Warehouse, name: str) -> dict[str, DataFrame]:
+    """The tables the quality rules read, each written once so every rule reads stored rows."""
+    store = _store(spark, name)
+    built = {"raw": w.raw, "movies_raw": w.movies_raw, "stg_movies": w.stg_movies, "dim_movies": w.dim_movies,
+             "dim_actors": w.dim_actors, "dim_genres": w.dim_genres, "fact_movie_cast": w.fact_cast,
+             "fact_movie_genres": w.fact_genres, "fact_movie_performance": w.performance}
+    return {k: store.write_once(v, k) for k, v in built.items()}
+
+
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 53 declared rules over the warehouse after all drops: failures per rule."""
     from reelhouse.plans.quality import quality_report as report
-    w = Warehouse(spark, source_dir)
-    return report(w.raw, w.movies_raw, w.stg_movies, w.dim_movies, w.dim_actors, w.dim_genres, w.fact_cast,
-                  w.fact_genres, w.performance)
+    t = _stored_inputs(spark, Warehouse(spark, source_dir), "quality")
+    return report(t["raw"], t["movies_raw"], t["stg_movies"], t["dim_movies"], t["dim_actors"], t["dim_genres"],
+                  t["fact_movie_cast"], t["fact_movie_genres"], t["fact_movie_performance"])
 
 
 def feed_repeated_ids_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -430,9 +439,11 @@ def performance_movie_unique_check(spark: SparkSession, source_dir: str) -> Data
 
 
 def fact_orphan_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact keys with no row in their dimension, over tables stored once."""
     from reelhouse.plans.quality import fact_orphans
-    w = Warehouse(spark, source_dir)
-    return fact_orphans(w.fact_cast, w.fact_genres, w.performance, w.dim_movies, w.dim_actors, w.dim_genres)
+    t = _stored_inputs(spark, Warehouse(spark, source_dir), "orphans")
+    return fact_orphans(t["fact_movie_cast"], t["fact_movie_genres"], t["fact_movie_performance"],
+                        t["dim_movies"], t["dim_actors"], t["dim_genres"])
 
 
 def feed_validation_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
