@@ -50,18 +50,21 @@ def movie_deliveries(feed: DataFrame, upto: str | None = None, only: str | None
     return dimensions.dim_movies(staging.stg_movies(staging.movie_candidates(feed, upto=upto, only=only)))
 
 
-def movie_history(feed: DataFrame, loads: DataFrame, hard_deletes: bool = False) -> DataFrame:
+def movie_history(feed: DataFrame, loads: DataFrame, hard_deletes: bool = False,
+                  candidates: DataFrame | None = None) -> DataFrame:
     """Movie history after all drops, rebuilt in one pass (see module notes).
 
     With ``hard_deletes`` a movie missing from a drop has its version closed at that
-    drop and reopens when delivered again.
+    drop and reopens when delivered again.  ``candidates`` may pass the feed's
+    deliveries already computed (:func:`staging.candidates_from_accepted`).
     """
-    states = _with_drops(movie_deliveries(feed), loads)
+    delivered = candidates if candidates is not None else staging.movie_candidates(feed)
+    states = _with_drops(dimensions.dim_movies(staging.stg_movies(delivered)), loads)
     return scd2_rebuild(states, ["movie_id"], TRACKED, "drop_no", "run_at", MOVIE_HISTORY_COLUMNS,
                         next_as_of_col="next_run_at" if hard_deletes else None)
 
 
-def name_history(feed: DataFrame, loads: DataFrame, kind: str) -> DataFrame:
+def name_history(feed: DataFrame, loads: DataFrame, kind: str, candidates: DataFrame | None = None) -> DataFrame:
     """History of a name dimension keyed and checked on the name, rebuilt in one pass.
 
     Names never leave a dimension and the key is the only checked column, so each
@@ -70,7 +73,8 @@ def name_history(feed: DataFrame, loads: DataFrame, kind: str) -> DataFrame:
     """
     link_kind, name, id_name, count_movies = NAME_DIMENSIONS[kind]
     link_name = staging.LINK_SPECS[link_kind][1]
-    listed = staging.links(staging.movie_candidates(feed), link_kind).where(F.col(link_name) != "")
+    delivered = candidates if candidates is not None else staging.movie_candidates(feed)
+    listed = staging.links(delivered, link_kind).where(F.col(link_name) != "")
     per_drop = (listed.groupBy(F.col(link_name).alias(name), "_load_id")
                 .agg(F.count(F.lit(1)).alias("num_movies")))
     carried = (["num_movies"] if count_movies else []) + ["_load_id"]

@@ -61,8 +61,12 @@ def movies_raw(feed: DataFrame, upto: str | None = None) -> DataFrame:
     Per id, the latest accepted record whose required cells are present; the row
     id comes from the first drop that accepted the id at all.
     """
-    acc = accepted_records(limit_drops(feed, upto=upto))
-    return project_rename(latest_per_id(acc, candidate=required_present())).select(*MOVIES_RAW_COLUMNS)
+    return movies_raw_from_accepted(accepted_records(limit_drops(feed, upto=upto)))
+
+
+def movies_raw_from_accepted(accepted: DataFrame) -> DataFrame:
+    """``movies_raw`` from already accepted records (see :func:`reelhouse.sources.feed.accepted_records`)."""
+    return project_rename(latest_per_id(accepted, candidate=required_present())).select(*MOVIES_RAW_COLUMNS)
 
 
 def movie_candidates(feed: DataFrame, upto: str | None = None, only: str | None = None) -> DataFrame:
@@ -70,7 +74,12 @@ def movie_candidates(feed: DataFrame, upto: str | None = None, only: str | None
 
     These are the deliveries that can change a movie's staged and dimension rows.
     """
-    acc = accepted_records(limit_drops(feed, upto=upto, only=only)).where(required_present())
+    return candidates_from_accepted(accepted_records(limit_drops(feed, upto=upto, only=only)))
+
+
+def candidates_from_accepted(accepted: DataFrame) -> DataFrame:
+    """:func:`movie_candidates` from already accepted records."""
+    acc = accepted.where(required_present())
     return project_rename(acc.withColumnRenamed("load_id", "_load_id")).select(
         "id", *[RENAMES.get(c, c) for c in CELLS], "_load_id")
 

@@ -22,8 +22,11 @@ class Warehouse:
     """The warehouse after all drops, rebuilt from the source tables.
 
     Properties are built on first use and shared within one job, so a job that
-    needs both staging and facts describes each layer once.  Nothing is cached
-    in memory: the properties hold query plans, not data.
+    needs both staging and facts describes each layer once.  The accepted
+    records are the one wide pass over the feed (copies collapsed, repeated ids
+    rejected); they are written once under the storage root and every layer reads
+    that flat table, so the feed is scanned once per job and later scans read only
+    the columns they need.  Nothing is cached in memory.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, upto: str | None = None):
@@ -44,13 +47,21 @@ class Warehouse:
     def movie_versions_source(self) -> DataFrame:
         return feed_source.read_table(self.spark, self.source_dir, feed_source.VERSIONS_TABLE)
 
+    @cached_property
+    def accepted(self) -> DataFrame:
+        return _store(self.spark, "accepted").write_once(feed_source.accepted_records(self.feed), "accepted")
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        return staging.candidates_from_accepted(self.accepted)
+
     @cached_property
     def raw(self) -> DataFrame:
-        return feed_source.raw_table(self.feed)
+        return feed_source.latest_per_id(self.accepted)
 
     @cached_property
     def movies_raw(self) -> DataFrame:
-        return staging.movies_raw(self.feed)
+        return staging.movies_raw_from_accepted(self.accepted)
 
     @cached_property
     def stg_movies(self) -> DataFrame:
@@ -96,10 +107,10 @@ class Warehouse:
 
     @cached_property
     def movie_history(self) -> DataFrame:
-        return history.movie_history(self.feed, self.loads)
+        return history.movie_history(self.feed, self.loads, candidates=self.candidates)
 
     def name_history(self, kind: str) -> DataFrame:
-        return history.name_history(self.feed, self.loads, kind)
+        return history.name_history(self.feed, self.loads, kind, candidates=self.candidates)
 
     @cached_property
     def performance(self) -> DataFrame:
