@@ -66,3 +66,29 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_name: str) -> DataFra
 def having_min_count(stats: DataFrame, n: int, col: str = "num_movies") -> DataFrame:
     """Groups with at least ``n`` rows."""
     return stats.where(F.col(col) >= n)
+
+
+def rank_within_groups(df: DataFrame, group_cols: list[str], order: list[Column], name: str,
+                       partitions: int | None = None) -> DataFrame:
+    """``row_number`` within groups in ``order``, without putting a large group in one task.
+
+    The rows are range-partitioned on the groups and the full order, so a group
+    that holds a large share of all rows is spread over consecutive partitions.
+    Each (partition, group) piece is ranked locally, and the ranks are shifted by
+    the sizes of the same group's pieces in earlier partitions, taken from a small
+    table with one row per partition and group.  ``order`` must be a total order
+    (end it with a unique column) for the ranks to be deterministic.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c).asc_nulls_first() for c in group_cols] + order
+    spread = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
+    piece = Window.partitionBy("_part", *group_cols).orderBy(*order)
+    local = spread.withColumn("_local", F.row_number().over(piece))
+    sizes = local.groupBy("_part", *group_cols).agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(F.col("_part").alias("_o_part"),
+                           *[F.col(c).alias(f"_o_{i}") for i, c in enumerate(group_cols)],
+                           F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    cond = [F.col("_part") == F.col("_o_part")] + [F.col(c).eqNullSafe(F.col(f"_o_{i}"))
+                                                  for i, c in enumerate(group_cols)]
+    return local.join(offsets, cond).select(*df.columns, (F.col("_offset") + F.col("_local")).cast("long").alias(name))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import prefix_url
-from reelhouse.operators.stats import entity_stats, having_min_count, rating_order, top_k
+from reelhouse.operators.stats import entity_stats, having_min_count, rank_within_groups, rating_order, top_k
 
 MIN_RATING = 0
 MIN_VOTES = 100
@@ -66,11 +66,13 @@ def top10_movies(performance: DataFrame, dim_movies: DataFrame, k: int = 10) ->
 
 
 def movie_rank_by_year(performance: DataFrame, dim_movies: DataFrame) -> DataFrame:
-    """Every eligible movie ranked within its release year (NULL years form one group)."""
-    by_year = Window.partitionBy("release_year").orderBy(*movie_order())
-    return _ranked_movies(performance, dim_movies).select(
-        "movie_id", "release_year", "rating", "vote_count",
-        F.row_number().over(by_year).cast("long").alias("rank_by_year"))
+    """Every eligible movie ranked within its release year (NULL years form one group).
+
+    A release year can hold a large share of all movies, so the rank is computed
+    over range partitions of (year, order) rather than one window task per year.
+    """
+    movies = _ranked_movies(performance, dim_movies).select("movie_id", "release_year", "rating", "vote_count")
+    return rank_within_groups(movies, ["release_year"], movie_order(), "rank_by_year")
 
 
 def person_rows(bridge: DataFrame, name: str, performance: DataFrame, dim_movies: DataFrame,

@@ -109,3 +109,15 @@ def test_checks_fire(spark):
     parent = spark.createDataFrame([("a",)], "k string")
     orphans = check_relationships(spark.createDataFrame([("a",), ("b",), (None,)], "k string"), "k", parent, "k")
     assert [r.k for r in orphans.collect()] == ["b"]
+
+
+def test_rank_within_groups_matches_window(spark):
+    from pyspark.sql import Window
+
+    from reelhouse.operators.stats import rank_within_groups
+    rows = [(f"m{i}", (None if i % 7 == 0 else 2000 + (0 if i % 3 else i % 5)), i % 11) for i in range(400)]
+    df = spark.createDataFrame(rows, "movie_id string, year int, score int")
+    order = [F.col("score").desc(), F.col("movie_id").asc()]
+    got = rank_within_groups(df, ["year"], order, "r", partitions=7)
+    want = df.withColumn("r", F.row_number().over(Window.partitionBy("year").orderBy(*order)))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
