@@ -157,3 +157,22 @@ def inherited_history(versions: DataFrame) -> DataFrame:
     types = {f.name: f.dataType for f in fixed.schema.fields}
     schema = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in cols])
     return schema_sync(fixed, schema)
+
+
+def change_summary(movie_history_df: DataFrame, loads: DataFrame) -> DataFrame:
+    """Per drop: movies that entered the history and movies that got a new version.
+
+    A movie's first version counts as new, every later one as changed.  Versions
+    are counted per start time with a partial aggregation; the first start of each
+    movie comes from a grouped minimum, so no movie's versions meet in one task.
+    """
+    first = movie_history_df.groupBy("movie_id").agg(F.min("valid_from").alias("_first"))
+    tagged = movie_history_df.join(first, "movie_id").select(
+        "valid_from", (F.col("valid_from") == F.col("_first")).alias("_new"))
+    counts = tagged.groupBy("valid_from").agg(F.count_if("_new").alias("new_movies"),
+                                              F.count_if(~F.col("_new")).alias("changed_movies"))
+    drops = loads.select("load_id", F.col("run_at").alias("valid_from"))
+    return (drops.join(counts, "valid_from", "left")
+            .select("load_id", F.col("valid_from").alias("run_at"),
+                    F.coalesce("new_movies", F.lit(0)).cast("long").alias("new_movies"),
+                    F.coalesce("changed_movies", F.lit(0)).cast("long").alias("changed_movies")))

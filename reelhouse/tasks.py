@@ -622,3 +622,9 @@ def approx_frequent_actors(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_revenue_quantiles_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     from reelhouse.plans.approx import revenue_quantiles_by_year
     return revenue_quantiles_by_year(Warehouse(spark, source_dir).stg_movies)
+
+
+def movie_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per drop: movies new to the history and movies that got a new tracked version."""
+    w = Warehouse(spark, source_dir)
+    return history.change_summary(w.movie_history, w.loads)
