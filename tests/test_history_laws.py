@@ -86,3 +86,17 @@ def test_stale_cast_links_are_kept(spark, sf_small):
     keys = ["movie_id", "person_name"]
     assert rebuilt.join(maintained, keys, "left_anti").count() == 0
     assert maintained.count() >= rebuilt.count()
+
+
+def test_daily_job_equals_rebuild(spark, sf_small):
+    from reelhouse.plans.refresh import refresh_all
+    feed, loads = read_feed(spark, sf_small), read_loads(spark, sf_small)
+    daily = refresh_all(spark, new_store(spark, "t-daily"), feed, loads)
+    w = tasks.Warehouse(spark, sf_small)
+    pairs = {"raw": w.raw, "movies_raw": w.movies_raw, "stg_movies": w.stg_movies, "dim_movies": w.dim_movies,
+             "movies_snapshot": w.movie_history, "actors_snapshot": w.name_history("actors"),
+             "fact_movie_performance": w.performance, "fact_movie_genres": w.fact_genres}
+    for name, rebuilt in pairs.items():
+        cols = [c for c in rebuilt.columns if c not in ("updated_at",)]
+        assert rows(daily[name], cols) == rows(rebuilt, cols), name
+    assert daily["quality_report"].count() == 53
