@@ -143,6 +143,13 @@ class Warehouse:
                                         self.dim_movies, [])
         return leaderboards.career_stats(rows, "director_name", self.dim_directors, "director_id")
 
+    def bridge_stats(self, kind: str) -> DataFrame:
+        """Statistics per company, country or language over the current bridge links."""
+        _, name, id_name, _ = history.NAME_DIMENSIONS[kind]
+        dims = {"companies": self.dim_companies, "countries": self.dim_countries, "languages": self.dim_languages}
+        rows = leaderboards.person_rows(self.fact_bridge(kind), name, self.performance, self.dim_movies, [])
+        return leaderboards.career_stats(rows, name, dims[kind], id_name, with_revenue=True)
+
     def genre_stats(self) -> DataFrame:
         rows = leaderboards.person_rows(self.fact_genres, "genre_id", self.performance, self.dim_movies, [])
         return leaderboards.career_stats(rows, "genre_name", self.dim_genres, "genre_id", with_revenue=True,
@@ -628,3 +635,24 @@ def movie_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per drop: movies new to the history and movies that got a new tracked version."""
     w = Warehouse(spark, source_dir)
     return history.change_summary(w.movie_history, w.loads)
+
+
+def _bridge_stats(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
+    _, name, id_name, _ = history.NAME_DIMENSIONS[kind]
+    s = leaderboards.STAT_COLUMNS
+    return Warehouse(spark, source_dir).bridge_stats(kind).select(id_name, name, *s[:4], "total_revenue", *s[4:])
+
+
+def company_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rating, vote and revenue statistics per production company with an eligible movie."""
+    return _bridge_stats(spark, source_dir, "companies")
+
+
+def country_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rating, vote and revenue statistics per production country with an eligible movie."""
+    return _bridge_stats(spark, source_dir, "countries")
+
+
+def language_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rating, vote and revenue statistics per spoken language with an eligible movie."""
+    return _bridge_stats(spark, source_dir, "languages")
