@@ -82,21 +82,26 @@ def name_history(feed: DataFrame, loads: DataFrame, kind: str, candidates: DataF
     return hist.select(name, name_key(name).alias(id_name), *carried, *META)
 
 
+NAME_BUILDERS = {
+    "actors": lambda mr: dimensions.dim_actors(staging.stg_cast(mr)),
+    "directors": lambda mr: dimensions.dim_directors(staging.stg_directors(mr)),
+    "genres": lambda mr: dimensions.dim_genres(staging.stg_genres(mr)),
+    "companies": lambda mr: dimensions.dim_companies(staging.stg_companies(mr)),
+    "countries": lambda mr: dimensions.dim_countries(staging.stg_countries(mr)),
+    "languages": lambda mr: dimensions.dim_languages(staging.stg_languages(mr)),
+}
+
+
+def name_dimension_of(movies: DataFrame, kind: str) -> DataFrame:
+    """A name dimension over ``movies_raw``-shaped rows, in the history's column order."""
+    _, name, id_name, count_movies = NAME_DIMENSIONS[kind]
+    cols = [name, id_name] + (["num_movies"] if count_movies else []) + ["_load_id"]
+    return NAME_BUILDERS[kind](movies).select(*cols)
+
+
 def name_dimension_as_of(feed: DataFrame, kind: str, upto: str | None) -> DataFrame:
-    """A name dimension built from drops up to ``upto``, with the history's column order."""
-    link_kind, name, id_name, _ = NAME_DIMENSIONS[kind]
-    mr = staging.movies_raw(feed, upto=upto)
-    builders = {
-        "actors": lambda: dimensions.dim_actors(staging.stg_cast(mr)),
-        "directors": lambda: dimensions.dim_directors(staging.stg_directors(mr)),
-        "genres": lambda: dimensions.dim_genres(staging.stg_genres(mr)),
-        "companies": lambda: dimensions.dim_companies(staging.stg_companies(mr)),
-        "countries": lambda: dimensions.dim_countries(staging.stg_countries(mr)),
-        "languages": lambda: dimensions.dim_languages(staging.stg_languages(mr)),
-    }
-    dim = builders[kind]()
-    cols = [name, id_name] + (["num_movies"] if NAME_DIMENSIONS[kind][3] else []) + ["_load_id"]
-    return dim.select(*cols)
+    """A name dimension built from drops up to ``upto``."""
+    return name_dimension_of(staging.movies_raw(feed, upto=upto), kind)
 
 
 def _drops(loads: DataFrame) -> list[tuple[str, object]]:
@@ -125,12 +130,16 @@ def movies_snapshot_by_drop(feed: DataFrame, loads: DataFrame, store: TableStore
 def names_snapshot_by_drop(feed: DataFrame, loads: DataFrame, store: TableStore, kind: str) -> DataFrame:
     """Apply the drops one by one to a name history, writing it after each drop.
 
-    The source after drop L is the name dimension built from drops up to L.
+    The key is the only checked column and names never close, so a drop can only
+    open versions for names it lists.  A name first listed in drop L has all its
+    links in L's deliveries, so the dimension built from those deliveries alone
+    carries the same values for it as the whole dimension after L.  Each step thus
+    reads one drop, not every drop before it.
     """
     name = NAME_DIMENSIONS[kind][1]
     history = None
     for load_id, run_at in _drops(loads):
-        source = name_dimension_as_of(feed, kind, load_id)
+        source = name_dimension_of(staging.movie_candidates(feed, only=load_id), kind)
         history = scd2_snapshot(history, source, [name], [name], run_at)
         history = store.write(history, f"{kind}_snapshot", load_id)
         store.commit(load_id)

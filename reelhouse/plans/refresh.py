@@ -16,19 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse.operators.merge import incremental_filter, merge_upsert, raw_merge
 from reelhouse.operators.scd2 import scd2_snapshot
 from reelhouse.plans import dimensions, facts, quality, staging
-from reelhouse.plans.history import NAME_DIMENSIONS, TRACKED
+from reelhouse.plans.history import NAME_BUILDERS, NAME_DIMENSIONS, TRACKED
 from reelhouse.plans.loads import drop_list, land
 from reelhouse.sources.store import TableStore
 
-NAME_SOURCES = {
-    "actors": lambda mr: dimensions.dim_actors(staging.stg_cast(mr)),
-    "directors": lambda mr: dimensions.dim_directors(staging.stg_directors(mr)),
-    "genres": lambda mr: dimensions.dim_genres(staging.stg_genres(mr)),
-    "companies": lambda mr: dimensions.dim_companies(staging.stg_companies(mr)),
-    "countries": lambda mr: dimensions.dim_countries(staging.stg_countries(mr)),
-    "languages": lambda mr: dimensions.dim_languages(staging.stg_languages(mr)),
-}
-
 
 def refresh_drop(store: TableStore, feed: DataFrame, load_id: str, run_at) -> dict[str, DataFrame]:
     """Apply drop ``load_id`` (history time ``run_at``) to every layer; returns the stored tables."""
@@ -50,14 +41,14 @@ def refresh_drop(store: TableStore, feed: DataFrame, load_id: str, run_at) -> di
 
     dim = out["dim_movies"] = w(dimensions.dim_movies(stg), "dim_movies", load_id)
     names = {}
-    for kind, build in NAME_SOURCES.items():
+    for kind, build in NAME_BUILDERS.items():
         names[kind] = out[f"dim_{kind}"] = w(build(mr), f"dim_{kind}", load_id)
 
     movie_hist = out["movies_snapshot"] = w(
         scd2_snapshot(store.current("movies_snapshot"), dim, ["movie_id"], TRACKED, run_at),
         "movies_snapshot", load_id)
     hist = {}
-    for kind in NAME_SOURCES:
+    for kind in NAME_BUILDERS:
         key = NAME_DIMENSIONS[kind][1]
         hist[kind] = out[f"{kind}_snapshot"] = w(
             scd2_snapshot(store.current(f"{kind}_snapshot"), names[kind], [key], [key], run_at),
