@@ -24,15 +24,18 @@ class Warehouse:
     Properties are built on first use and shared within one job, so a job that
     needs both staging and facts describes each layer once.  The accepted
     records are the one wide pass over the feed (copies collapsed, repeated ids
-    rejected); they are written once under the storage root and every layer reads
-    that flat table, so the feed is scanned once per job and later scans read only
-    the columns they need.  Nothing is cached in memory.
+    rejected).  A job that reads them along several branches (facts, leaderboards,
+    quality rules) passes ``shared=True``: they are then written once under the
+    storage root and every branch reads that flat table, so the feed is scanned
+    once and later scans read only the columns they need.  Single-branch jobs read
+    the feed directly.  Nothing is cached in memory.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, upto: str | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str, upto: str | None = None, shared: bool = False):
         self.spark = spark
         self.source_dir = source_dir
         self.upto = upto
+        self.shared = shared
 
     @cached_property
     def feed(self) -> DataFrame:
@@ -49,7 +52,10 @@ class Warehouse:
 
     @cached_property
     def accepted(self) -> DataFrame:
-        return _store(self.spark, "accepted").write_once(feed_source.accepted_records(self.feed), "accepted")
+        acc = feed_source.accepted_records(self.feed)
+        if not self.shared:
+            return acc
+        return _store(self.spark, "accepted").write_once(acc, "accepted")
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -228,76 +234,76 @@ def dim_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_movie_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).performance
+    return Warehouse(spark, source_dir, shared=True).performance
 
 
 def fact_movie_cast(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).fact_cast
+    return Warehouse(spark, source_dir, shared=True).fact_cast
 
 
 def fact_movie_directors(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).fact_directors
+    return Warehouse(spark, source_dir, shared=True).fact_directors
 
 
 def fact_movie_genres(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).fact_genres
+    return Warehouse(spark, source_dir, shared=True).fact_genres
 
 
 def fact_movie_companies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).fact_bridge("companies")
+    return Warehouse(spark, source_dir, shared=True).fact_bridge("companies")
 
 
 def fact_movie_countries(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).fact_bridge("countries")
+    return Warehouse(spark, source_dir, shared=True).fact_bridge("countries")
 
 
 def fact_movie_languages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).fact_bridge("languages")
+    return Warehouse(spark, source_dir, shared=True).fact_bridge("languages")
 
 
 def movie_profit_roi(spark: SparkSession, source_dir: str) -> DataFrame:
-    return facts.profit_roi(Warehouse(spark, source_dir).performance)
+    return facts.profit_roi(Warehouse(spark, source_dir, shared=True).performance)
 
 
 # ---------------------------------------------------------------- leaderboards
 
 
 def top10_movies(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = Warehouse(spark, source_dir, shared=True)
     return leaderboards.top10_movies(w.performance, w.dim_movies)
 
 
 def movie_rank_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = Warehouse(spark, source_dir, shared=True)
     return leaderboards.movie_rank_by_year(w.performance, w.dim_movies)
 
 
 def top10_actors(spark: SparkSession, source_dir: str) -> DataFrame:
-    return leaderboards.person_leaderboard(Warehouse(spark, source_dir).actor_stats(), "actor_name",
+    return leaderboards.person_leaderboard(Warehouse(spark, source_dir, shared=True).actor_stats(), "actor_name",
                                            "actor_id", 3)
 
 
 def top10_directors(spark: SparkSession, source_dir: str) -> DataFrame:
-    return leaderboards.person_leaderboard(Warehouse(spark, source_dir).director_stats(), "director_name",
+    return leaderboards.person_leaderboard(Warehouse(spark, source_dir, shared=True).director_stats(), "director_name",
                                            "director_id", 2)
 
 
 def top10_genres(spark: SparkSession, source_dir: str) -> DataFrame:
-    return leaderboards.genre_leaderboard(Warehouse(spark, source_dir).genre_stats(), 5)
+    return leaderboards.genre_leaderboard(Warehouse(spark, source_dir, shared=True).genre_stats(), 5)
 
 
 def actor_career_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).actor_stats().select("actor_id", "actor_name", *leaderboards.STAT_COLUMNS)
+    return Warehouse(spark, source_dir, shared=True).actor_stats().select("actor_id", "actor_name", *leaderboards.STAT_COLUMNS)
 
 
 def director_career_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).director_stats().select("director_id", "director_name",
+    return Warehouse(spark, source_dir, shared=True).director_stats().select("director_id", "director_name",
                                                                 *leaderboards.STAT_COLUMNS)
 
 
 def genre_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     s = leaderboards.STAT_COLUMNS
-    return Warehouse(spark, source_dir).genre_stats().select("genre_id", "genre_name", *s[:4], "total_revenue",
+    return Warehouse(spark, source_dir, shared=True).genre_stats().select("genre_id", "genre_name", *s[:4], "total_revenue",
                                                              *s[4:])
 
 
@@ -406,7 +412,7 @@ def _stored_inputs(spark: SparkSession, w: Warehouse, name: str) -> dict[str, Da
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 53 declared rules over the warehouse after all drops: failures per rule."""
     from reelhouse.plans.quality import quality_report as report
-    t = _stored_inputs(spark, Warehouse(spark, source_dir), "quality")
+    t = _stored_inputs(spark, Warehouse(spark, source_dir, shared=True), "quality")
     return report(t["raw"], t["movies_raw"], t["stg_movies"], t["dim_movies"], t["dim_actors"], t["dim_genres"],
                   t["fact_movie_cast"], t["fact_movie_genres"], t["fact_movie_performance"])
 
@@ -453,13 +459,13 @@ def movie_status_values_check(spark: SparkSession, source_dir: str) -> DataFrame
 
 def performance_movie_unique_check(spark: SparkSession, source_dir: str) -> DataFrame:
     from reelhouse.plans.quality import performance_movie_unique
-    return performance_movie_unique(Warehouse(spark, source_dir).performance)
+    return performance_movie_unique(Warehouse(spark, source_dir, shared=True).performance)
 
 
 def fact_orphan_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact keys with no row in their dimension, over tables stored once."""
     from reelhouse.plans.quality import fact_orphans
-    t = _stored_inputs(spark, Warehouse(spark, source_dir), "orphans")
+    t = _stored_inputs(spark, Warehouse(spark, source_dir, shared=True), "orphans")
     return fact_orphans(t["fact_movie_cast"], t["fact_movie_genres"], t["fact_movie_performance"],
                         t["dim_movies"], t["dim_actors"], t["dim_genres"])
 
@@ -595,7 +601,7 @@ def serving_views_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     from reelhouse.functions.dates import dim_dates
     from reelhouse.plans.refresh import SERVING_TABLES, publish_views
-    w = Warehouse(spark, source_dir)
+    w = Warehouse(spark, source_dir, shared=True)
     store = _store(spark, "serving")
     built = {"dim_movies": w.dim_movies, "dim_dates": dim_dates(spark, as_of="2025-06-08 00:00:00"),
              "dim_genres": w.dim_genres, "dim_companies": w.dim_companies, "dim_countries": w.dim_countries,
@@ -640,7 +646,7 @@ def movie_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def _bridge_stats(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
     _, name, id_name, _ = history.NAME_DIMENSIONS[kind]
     s = leaderboards.STAT_COLUMNS
-    return Warehouse(spark, source_dir).bridge_stats(kind).select(id_name, name, *s[:4], "total_revenue", *s[4:])
+    return Warehouse(spark, source_dir, shared=True).bridge_stats(kind).select(id_name, name, *s[:4], "total_revenue", *s[4:])
 
 
 def company_stats(spark: SparkSession, source_dir: str) -> DataFrame:
