@@ -99,11 +99,6 @@ def name_dimension_of(movies: DataFrame, kind: str) -> DataFrame:
     return NAME_BUILDERS[kind](movies).select(*cols)
 
 
-def name_dimension_as_of(feed: DataFrame, kind: str, upto: str | None) -> DataFrame:
-    """A name dimension built from drops up to ``upto``."""
-    return name_dimension_of(staging.movies_raw(feed, upto=upto), kind)
-
-
 def _drops(loads: DataFrame) -> list[tuple[str, object]]:
     return [(r["load_id"], r["run_at"]) for r in loads.select("load_id", "run_at").orderBy("load_id").collect()]
 

@@ -89,8 +89,7 @@ def career_stats(rows: DataFrame, name: str, dim: DataFrame, id_name: str, with_
     """Statistics per name, joined to its dimension after aggregating."""
     keys = [join_key] if join_key else [name]
     stats = entity_stats(rows, keys, with_revenue)
-    dim_cols = [id_name, name] if join_key is None or join_key == name else [id_name, name]
-    return stats.join(dim.select(*dim_cols), keys)
+    return stats.join(dim.select(id_name, name), keys)
 
 
 def person_leaderboard(stats: DataFrame, name: str, id_name: str, min_movies: int, k: int = 10) -> DataFrame:

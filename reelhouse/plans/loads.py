@@ -12,13 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelhouse.operators.merge import delete_insert, incremental_filter, merge_upsert, raw_merge
 from reelhouse.plans import staging
 from reelhouse.plans.dimensions import dim_movies
 from reelhouse.plans.quality import validation_reasons
-from reelhouse.sources.feed import FEED_COLUMNS, landed_drop, limit_drops, raw_table, rejected_records
+from reelhouse.sources.feed import landed_drop, limit_drops, raw_table, rejected_records
 from reelhouse.sources.store import TableStore
 
 
@@ -191,11 +190,6 @@ def quarantine_invalid(store: TableStore, feed: DataFrame) -> DataFrame:
     return store.write_once(validation_reasons(feed), "quarantine")
 
 
-def landing_schema() -> T.StructType:
-    cols = FEED_COLUMNS + ["_load_id", "_row_id"]
-    return T.StructType([T.StructField(c, T.StringType()) for c in cols])
-
-
 def evolve_and_merge(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch whose columns changed: align the stored table to the batch's shape, then merge.
 

@@ -51,16 +51,6 @@ def read_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, LOADS_TABLE)
 
 
-def drop_ids(loads: DataFrame) -> list[str]:
-    """Load ids in apply order.  The drop log has one row per delivered drop."""
-    return [r[0] for r in loads.select("load_id").distinct().orderBy("load_id").collect()]
-
-
-def drop_times(loads: DataFrame) -> dict[str, object]:
-    """``load_id`` -> ``run_at`` (the as-of time of the drop's history changes)."""
-    return {r["load_id"]: r["run_at"] for r in loads.select("load_id", "run_at").collect()}
-
-
 def limit_drops(feed: DataFrame, upto: str | None = None, only: str | None = None) -> DataFrame:
     """Feed rows of drops up to ``upto`` (inclusive) or of the one drop ``only``.
 

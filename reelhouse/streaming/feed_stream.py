@@ -11,7 +11,6 @@ replayed after a failure skips the drops it had already committed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelhouse.plans.loads import merge_drop
 from reelhouse.sources.store import TableStore
@@ -47,8 +46,3 @@ def ingest_stream(spark: SparkSession, folder: str, pattern: str, store: TableSt
              .start())
     query.awaitTermination()
     return store.current("raw")
-
-
-def drop_order(df: DataFrame) -> DataFrame:
-    """The drops present in a frame, in apply order."""
-    return df.select("load_id").distinct().orderBy(F.col("load_id"))

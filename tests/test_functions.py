@@ -64,3 +64,15 @@ def test_dim_dates(spark):
     assert row.is_weekend and row.movie_season == "Regular Season"
     july = d.where(F.col("date_day") == F.lit("2021-07-04").cast("date")).first()
     assert july.movie_season == "Summer Season" and july.month_name == "July"
+
+
+def test_money_and_text_helpers(spark):
+    from reelhouse.functions.text import normalize_text, prefix_url
+    from reelhouse.functions.typing import clean_money
+    assert float(one(spark, clean_money("v"), "")) == 0.0
+    assert float(one(spark, clean_money("v"), None)) == 0.0
+    assert float(one(spark, clean_money("v"), "12.5")) == 12.5
+    assert one(spark, normalize_text("v"), "  Title  ") == "Title"
+    assert one(spark, normalize_text("v", lower=True), "EN") == "en"
+    assert one(spark, prefix_url("v"), "/x.jpg") == "https://image.tmdb.org/t/p/w500/x.jpg"
+    assert one(spark, prefix_url("v"), None) is None

@@ -121,3 +121,13 @@ def test_rank_within_groups_matches_window(spark):
     got = rank_within_groups(df, ["year"], order, "r", partitions=7)
     want = df.withColumn("r", F.row_number().over(Window.partitionBy("year").orderBy(*order)))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_single_checks_fire(spark):
+    from reelhouse.operators.checks import check_accepted_range, check_date_range, check_not_negative, check_not_null
+    df = spark.createDataFrame([(-1, "1899-12-31"), (0, "1900-01-01"), (11, "2031-01-01"), (None, None)],
+                               "n int, d string").withColumn("d", F.col("d").cast("date"))
+    assert check_not_null(df, "n").count() == 1
+    assert check_not_negative(df, "n").count() == 1
+    assert check_accepted_range(df, "n", 0, 10).count() == 2
+    assert check_date_range(df, "d").count() == 2
