@@ -100,3 +100,17 @@ def test_daily_job_equals_rebuild(spark, sf_small):
         cols = [c for c in rebuilt.columns if c not in ("updated_at",)]
         assert rows(daily[name], cols) == rows(rebuilt, cols), name
     assert daily["quality_report"].count() == 53
+
+
+def test_stream_restart_neither_loses_nor_repeats(spark, sf_small):
+    from reelhouse.streaming.feed_stream import ingest_stream
+    store = new_store(spark, "t-stream")
+    checkpoint = f"{store.root}/_checkpoint"
+    first = ingest_stream(spark, sf_small, "movie_feed*.parquet", store, checkpoint)
+    committed = [v for v, _ in store.commits()]
+    expected = raw_table(read_feed(spark, sf_small))
+    assert rows(first, expected.columns) == rows(expected, expected.columns)
+    again = ingest_stream(spark, sf_small, "movie_feed*.parquet", store, checkpoint)
+    assert [v for v, _ in store.commits()] == committed
+    assert rows(again, expected.columns) == rows(expected, expected.columns)
+    assert len(committed) == len(set(committed)) == len(drop_list(read_loads(spark, sf_small)))
