@@ -10,6 +10,7 @@ state untouched, and a restart simply applies the drops that are not committed.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from reelhouse.operators.merge import delete_insert, incremental_filter, merge_u
 from reelhouse.plans import staging
 from reelhouse.plans.dimensions import dim_movies
 from reelhouse.plans.quality import validation_reasons
-from reelhouse.sources.feed import landed_drop, limit_drops, raw_table, rejected_records
+from reelhouse.sources.feed import feed_records, landed_drop, limit_drops, raw_table, rejected_records
 from reelhouse.sources.store import TableStore
 
 
@@ -36,9 +37,15 @@ def land(store: TableStore, feed: DataFrame, load_id: str) -> DataFrame:
     Returns the landing table as stored.  The landing state is staged under the
     drop's version and becomes visible with the drop's commit.
     """
-    landed = store.write(landed_drop(feed, load_id), "landing", load_id)
-    rejected = rejected_records(limit_drops(feed, only=load_id)).withColumn("reason", F.lit("repeated_id"))
-    store.append(rejected, "quarantine")
+    # The drop's deduplicated records feed both the landing table and the quarantine;
+    # they are kept for the two writes (and recomputed from the feed if an executor is lost).
+    records = feed_records(limit_drops(feed, only=load_id)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        landed = store.write(landed_drop(feed, load_id, records), "landing", load_id)
+        rejected = rejected_records(feed, records).withColumn("reason", F.lit("repeated_id"))
+        store.append(rejected, "quarantine")
+    finally:
+        records.unpersist()
     if store.current("raw") is None and store.staged("raw") is None:
         store.write(landed.limit(0), "raw", "empty")
     return landed

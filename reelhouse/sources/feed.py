@@ -68,25 +68,29 @@ def feed_records(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["file_name", "line_number"])
 
 
-def id_groups(feed: DataFrame) -> DataFrame:
-    """One row per (load_id, id) with ``n_records`` and the record when it is alone.
+def id_groups(records: DataFrame) -> DataFrame:
+    """One row per (load_id, id) of deduplicated records, with ``n_records`` and the record when alone.
 
     ``rec`` holds ``file_name``, ``line_number`` and the 27 other cells.  It is
     only meaningful when ``n_records == 1`` (the id is accepted in that drop).
     """
     rec = F.struct("file_name", "line_number", *CELLS)
-    return (feed_records(feed)
-            .groupBy("load_id", "id")
+    return (records.groupBy("load_id", "id")
             .agg(F.count(F.lit(1)).alias("n_records"), F.min(rec).alias("rec")))
 
 
+def accepted_from_records(records: DataFrame) -> DataFrame:
+    """Accepted records from deduplicated records (see :func:`feed_records`)."""
+    return (id_groups(records).where(F.col("n_records") == 1)
+            .select("load_id", "id", "rec.*"))
+
+
 def accepted_records(feed: DataFrame) -> DataFrame:
     """Records that enter the warehouse: per drop, ids with exactly one record.
 
     Columns: ``load_id``, ``file_name``, ``line_number`` and the 28 feed cells.
     """
-    return (id_groups(feed).where(F.col("n_records") == 1)
-            .select("load_id", "id", "rec.*"))
+    return accepted_from_records(feed_records(feed))
 
 
 def required_present() -> Column:
@@ -130,20 +134,21 @@ def raw_table(feed: DataFrame, upto: str | None = None) -> DataFrame:
     return latest_per_id(accepted_records(limit_drops(feed, upto=upto)))
 
 
-def landed_drop(feed: DataFrame, load_id: str) -> DataFrame:
+def landed_drop(feed: DataFrame, load_id: str, records: DataFrame | None = None) -> DataFrame:
     """One drop as the landing table holds it: accepted ids only, stamped.
 
     ``_row_id`` here is the MD5 hex of ``id-<this load id>``; the merge keeps the
-    raw table's own row id for ids it already holds.
+    raw table's own row id for ids it already holds.  ``records`` may pass the
+    drop's deduplicated records when they are already at hand.
     """
-    acc = accepted_records(limit_drops(feed, only=load_id))
-    return acc.select(*FEED_COLUMNS, F.lit(load_id).alias("_load_id"),
-                      surrogate_key(F.col("id"), F.lit(load_id)).alias("_row_id"))
+    recs = records if records is not None else feed_records(limit_drops(feed, only=load_id))
+    return accepted_from_records(recs).select(*FEED_COLUMNS, F.lit(load_id).alias("_load_id"),
+                                              surrogate_key(F.col("id"), F.lit(load_id)).alias("_row_id"))
 
 
-def rejected_records(feed: DataFrame) -> DataFrame:
+def rejected_records(feed: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """Records of ids repeated within a drop, with every cell (for the quarantine)."""
-    recs = feed_records(feed)
+    recs = records if records is not None else feed_records(feed)
     repeated = (recs.groupBy("load_id", "id").agg(F.count(F.lit(1)).alias("records"))
                 .where(F.col("records") >= 2))
     return recs.join(repeated, ["load_id", "id"], "left_semi")
