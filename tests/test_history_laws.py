@@ -114,3 +114,21 @@ def test_stream_restart_neither_loses_nor_repeats(spark, sf_small):
     assert [v for v, _ in store.commits()] == committed
     assert rows(again, expected.columns) == rows(expected, expected.columns)
     assert len(committed) == len(set(committed)) == len(drop_list(read_loads(spark, sf_small)))
+
+
+def test_continued_history_keeps_inherited_versions(spark, sf_small):
+    h = tasks.movies_snapshot_continue(spark, sf_small)
+    inherited = read_feed(spark, sf_small).sparkSession.read.parquet(f"{sf_small}/movie_versions.parquet")
+    kept = h.select("movie_id", "scd_id", "valid_from")
+    assert inherited.select("movie_id", "scd_id", "valid_from").dropDuplicates().join(
+        kept, ["movie_id", "scd_id", "valid_from"], "left_anti").count() == 0
+    assert h.where(F.col("valid_to").isNull()).groupBy("movie_id").count().where("count > 1").count() == 0
+    runs = read_loads(spark, sf_small).agg(F.min("run_at")).first()[0]
+    assert h.where(F.col("valid_from") >= F.lit(runs)).count() > 0
+
+
+def test_serving_views_are_published(spark, sf_small):
+    out = {r.view_name: r.rows for r in tasks.serving_views_publish(spark, sf_small).collect()}
+    assert len(out) == 13 and all(v.startswith("view_") for v in out)
+    assert out["view_dim_dates"] == 55_151
+    assert spark.table("view_fact_movie_cast").count() == out["view_fact_movie_cast"] > 0
