@@ -8,6 +8,7 @@ sequence of source states in one pass, and the remaining helpers read a history.
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,16 @@ def _changed(left: str, right: str, check_cols: list[str]) -> Column:
     return reduce(lambda a, b: a | b, diffs, F.lit(False))
 
 
+def as_of_literal(as_of) -> Column:
+    """A ``timestamp_ntz`` literal for an as-of time given as text or a naive ``datetime``.
+
+    The value goes through text so that no session or machine time zone can shift it.
+    """
+    if isinstance(as_of, datetime):
+        as_of = as_of.strftime("%Y-%m-%d %H:%M:%S.%f")
+    return F.lit(str(as_of)).cast("timestamp_ntz")
+
+
 def scd_id(keys: list[str], valid_from: Column, prefix: str = "") -> Column:
     """32-hex id of a version: the key and its start time."""
     return surrogate_key(*[F.col(f"{prefix}{k}") for k in keys], ts_text(valid_from))
@@ -44,7 +55,7 @@ def scd2_snapshot(history: DataFrame | None, source: DataFrame, keys: list[str],
     untouched; open versions and the source meet in one full outer join, and each
     joined row emits the kept or closed old version and, when needed, the new one.
     """
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = as_of_literal(as_of)
     data_cols = [c for c in source.columns]
     new_version = F.struct(*[F.col(f"s.{c}").alias(c) for c in data_cols],
                            scd_id(keys, ts, "s.").alias("scd_id"), ts.alias("updated_at"),
@@ -153,7 +164,7 @@ def versions_as_of(history: DataFrame, keys: list[str], t, tie_cols: list[str] |
     several are valid, the greatest ``valid_from`` wins, then the greatest of
     ``tie_cols``.  Keys without a valid version are absent.
     """
-    ts = F.lit(t).cast("timestamp_ntz")
+    ts = as_of_literal(t)
     valid = history.where((F.col("valid_from") <= ts) & (F.col("valid_to").isNull() | (ts < F.col("valid_to"))))
     order = [F.col("valid_from").desc()] + [F.col(c).desc() for c in (tie_cols or [])]
     w = Window.partitionBy(*keys).orderBy(*order)

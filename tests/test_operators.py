@@ -131,3 +131,16 @@ def test_single_checks_fire(spark):
     assert check_not_negative(df, "n").count() == 1
     assert check_accepted_range(df, "n", 0, 10).count() == 2
     assert check_date_range(df, "d").count() == 2
+
+
+def test_as_of_time_ignores_session_zone(spark):
+    import datetime as dt
+
+    from reelhouse.operators.scd2 import as_of_literal
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = spark.range(1).select(as_of_literal(dt.datetime(2025, 6, 1, 2, 0)).cast("string")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == "2025-06-01 02:00:00"
