@@ -11,7 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text that stands for a NULL part, so that a NULL never silently drops out of
-# the joined string (the value used by the dbt_utils surrogate-key macro).
+# the joined string; it is the text a widely used SQL surrogate-key macro writes,
+# so keys built here equal keys built by that macro.
 NULL_PART = "_dbt_utils_surrogate_key_null_"
 
 # How a timestamp part is written inside a key.
