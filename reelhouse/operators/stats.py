@@ -76,11 +76,15 @@ def rank_within_groups(df: DataFrame, group_cols: list[str], order: list[Column]
     that holds a large share of all rows is spread over consecutive partitions.
     Each (partition, group) piece is ranked locally, and the ranks are shifted by
     the sizes of the same group's pieces in earlier partitions, taken from a small
-    table with one row per partition and group.  ``order`` must be a total order
+    table with one row per partition and group.  With no group columns this is a
+    distributed global rank.  ``order`` must be a total order
     (end it with a unique column) for the ranks to be deterministic.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + order
+    # The input is read three times (range sampling, local ranks, piece sizes); a
+    # reliable checkpoint computes it once and cuts its lineage.
+    df = df.checkpoint(eager=True)
     spread = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
     piece = Window.partitionBy("_part", *group_cols).orderBy(*order)
     local = spread.withColumn("_local", F.row_number().over(piece))
