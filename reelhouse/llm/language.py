@@ -226,3 +226,8 @@ def identify_languages(docs: DataFrame, learn_from: Column, vocabulary: str | No
 
     names = [c for c in docs.columns if c not in ("lang_pred", "score")]
     return docs.select(*names, predict("text").alias("_found")).select(*names, "_found.lang_pred", "_found.score")
+
+
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """``docs`` without the texts in which no language can be told; learns from all rows with a ``lang``."""
+    return identify_languages(docs, F.lit(True)).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)

@@ -212,3 +212,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         "doc_id", "text_hash", "n_shingles",
         F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def keep_one(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of every group of near duplicates, the one with the smallest id.
+
+    Exact repeats of a row, with the same id and text, count as one document and stay together.
+    """
+    dropped = (near_duplicates(docs, shingle, percent).where("not kept")
+               .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text")).distinct())
+    same = F.xxhash64("text").eqNullSafe(F.col("_text")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    return docs.join(dropped, same, "left_anti")
