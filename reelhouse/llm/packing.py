@@ -26,8 +26,8 @@ RANKS = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL, SPECIAL_ID = "<|endoftext|>", 50256
 END_ID = 1
-BUCKET_BYTES = 8 << 20
-REMEMBERED = 300_000
+BUCKET_BYTES = 4 << 20
+REMEMBERED = 100_000
 #: A source is served at least this many tokens at a time, if it has them.
 QUANTUM = 256
 
@@ -132,7 +132,7 @@ def pack_sequences(docs: DataFrame, length: int = 2048, vocabulary: str | None =
     Documents are cut where a sequence or a source's turn ends.  One row per piece:
     ``doc_id``, ``start`` (the document's tokens before it), ``length``, ``ids_crc32``,
     ``doc_tokens``, ``sequence_id``, ``offset`` and, with ``with_ids``, ``ids`` as
-    little-endian 32-bit numbers.  Only the last sequence of a bucket of about 8 MB
+    little-endian 32-bit numbers.  Only the last sequence of a bucket of about 4 MB
     of text may be short.  Repeated rows are packed as often as they come; a null
     source is a source; other columns are ignored.
     """

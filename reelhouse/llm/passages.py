@@ -21,7 +21,7 @@ from reelhouse.llm.tables import parts_for, text_bytes
 from reelhouse.llm.words import IS_SPACE, batches, mix, sequences, word_hashes
 
 PHRASE = 12
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 #: An automaton steps from word to word, each seen as one of 32 characters; a phrase of 12 words has 60 bits of them.
 FIRST_CHARACTER, CHARACTERS = 64, 32
 VARIANTS = 24

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-SECTION = 1 << 20
+SECTION = 1 << 19
 BASE = np.uint64(0x9E3779B97F4A7C15)
 STEP = np.uint64(0xD6E8FEB86659FD93)
 
