@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelhouse.llm.tables import stored
 
@@ -138,7 +139,7 @@ def main_text(source: str | None, agreed: str | None) -> str:
     return page.within({i for i, p in enumerate(page.paths) if p == path})
 
 
-@F.pandas_udf("array<struct<path: string, score: double>>")
+@F.pandas_udf(T.ArrayType(T.StructType().add("path", T.StringType()).add("score", T.DoubleType())))
 def _votes(source: pd.Series) -> pd.Series:
     out = []
     for text in source:
@@ -149,7 +150,7 @@ def _votes(source: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _extract(source: pd.Series, path: pd.Series) -> pd.Series:
     return pd.Series([main_text(s, p) for s, p in zip(source, path)], dtype=object)
 
