@@ -38,6 +38,13 @@ def _down(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
+def smallest_ids(classes: DataFrame, links: DataFrame, key: str) -> DataFrame:
+    """``classes`` with ``component_id``, the smallest ``first_id`` of all classes that ``links`` connect."""
+    labels = components(links).select(F.col("node").alias(key), "component")
+    grouped = classes.join(labels, key, "left").withColumn("component", F.coalesce("component", key))
+    return grouped.join(grouped.groupBy("component").agg(F.min("first_id").alias("component_id")), "component").drop("component")
+
+
 def join_common(rows: DataFrame, facts: DataFrame, key: str, total: int) -> DataFrame:
     """Left join of ``rows`` with ``facts``, one row per ``key`` with ``members``, the key's rows.
 

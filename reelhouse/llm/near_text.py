@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.groups import components, join_common
+from reelhouse.llm.groups import components, join_common, smallest_ids
 from reelhouse.llm.tables import parts_for, stored
 from reelhouse.llm.words import BASE, batches, mix, sequences
 
@@ -200,13 +200,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     apart = members.repartition(tasks, "bucket").mapInPandas(_across(least), "a long, b long").distinct()
     apart = apart.join(nearest.select("a", "b"), ["a", "b"], "left_anti")
     more = stored(confirmed(apart))
-    if more.take(1):
-        labels = components(links.unionByName(more))
-
-    grouped = classes.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-        "component", F.coalesce("component", "set_id"))
-    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    facts = grouped.join(smallest, "component").select("set_id", "members", "component_id")
+    facts = smallest_ids(classes, links.unionByName(more), "set_id").select("set_id", "members", "component_id")
     rows = sketches.select("doc_id", "text_hash", "n_shingles", "set_id")
     return join_common(rows, facts, "set_id", total).select(
         "doc_id", "text_hash", "n_shingles",

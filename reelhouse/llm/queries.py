@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from reelhouse.llm.language import identify_languages
 from reelhouse.llm.mixing import mix_sources, word_count
 from reelhouse.llm.near_text import near_duplicates
+from reelhouse.llm.near_vectors import near_vectors
 from reelhouse.llm.packing import pack_sequences
+from reelhouse.llm.pages import extract_pages
 from reelhouse.llm.passages import remove_repeats
+from reelhouse.llm.quality import score_quality
 from reelhouse.llm.tables import stored, table
+from reelhouse.llm.top_scores import top_scores
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -49,3 +53,23 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     cut = remove_repeats(table(spark, sf_dir, "documents").select("doc_id", "text"), window=20)
     words = F.regexp_replace(F.btrim(F.coalesce("text", F.lit("")), F.lit(WHITE_SPACE)), "[\\x20\\x09-\\x0D]+", " ")
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of embeddings with cosines of at least 0.95."""
+    return near_vectors(table(spark, sf_dir, "embeddings"), least=0.95)
+
+
+def highest_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 highest integer inner products for every twentieth embedding."""
+    return top_scores(table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20, scale=64.0)
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality of every document, learned from the labels of two thirds of them."""
+    return score_quality(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"), ~_held_out(3, 1))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_pages(table(spark, sf_dir, "pages"))
