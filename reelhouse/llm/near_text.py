@@ -214,6 +214,6 @@ def keep_one(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     Exact repeats of a row, with the same id and text, count as one document and stay together.
     """
     dropped = (near_duplicates(docs, shingle, percent).where("not kept")
-               .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text")).distinct())
-    same = F.xxhash64("text").eqNullSafe(F.col("_text")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+               .select(F.col("doc_id").alias("_dropped_id"), F.col("text_hash").alias("_dropped_text")).distinct())
+    same = F.xxhash64("text").eqNullSafe(F.col("_dropped_text")) & F.col("doc_id").eqNullSafe(F.col("_dropped_id"))
     return docs.join(dropped, same, "left_anti")
