@@ -82,10 +82,9 @@ def rank_within_groups(df: DataFrame, group_cols: list[str], order: list[Column]
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + order
-    # The input is read three times (range sampling, local ranks, piece sizes); a
-    # reliable checkpoint computes it once and cuts its lineage.
-    df = df.checkpoint(eager=True)
-    spread = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
+    # Ranks and piece sizes must see the same pieces, and range bounds are sampled anew
+    # whenever they are computed, so the rows are stored together with their piece.
+    spread = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     piece = Window.partitionBy("_part", *group_cols).orderBy(*order)
     local = spread.withColumn("_local", F.row_number().over(piece))
     sizes = local.groupBy("_part", *group_cols).agg(F.count(F.lit(1)).alias("_size"))

@@ -155,7 +155,7 @@ def inherited_history(versions: DataFrame) -> DataFrame:
     nxt = F.lead("valid_from").over(opened)
     fixed = d.withColumn("valid_to", F.when(F.col("valid_to").isNull() & nxt.isNotNull(), nxt)
                          .otherwise(F.col("valid_to")))
-    fixed = fixed.withColumnRenamed("load_id", "_load_id")
+    fixed = fixed.withColumnRenamed("load_id", "_load_id").withColumn("movie_sk", name_key("movie_id"))
     cols = MOVIE_HISTORY_COLUMNS + META
     from pyspark.sql import types as T
     types = {f.name: f.dataType for f in fixed.schema.fields}

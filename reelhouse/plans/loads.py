@@ -43,7 +43,7 @@ def land(store: TableStore, feed: DataFrame, load_id: str) -> DataFrame:
     try:
         landed = store.write(landed_drop(feed, load_id, records), "landing", load_id)
         rejected = rejected_records(feed, records).withColumn("reason", F.lit("repeated_id"))
-        store.append(rejected, "quarantine")
+        store.write_part(rejected, "quarantine", load_id)
     finally:
         records.unpersist()
     if store.current("raw") is None and store.staged("raw") is None:
@@ -131,15 +131,17 @@ def audit_loads(store: TableStore, feed: DataFrame, loads: DataFrame) -> DataFra
     The set of accepted ids is carried from drop to drop as a stored table, so each
     drop is compared with what came before it without rereading older drops.
     """
-    accepted = None
+    accepted, done = store.current("accepted_ids"), store.committed_versions()
     for load_id in drop_list(loads):
-        store.append(audit_drop(feed, load_id, accepted), "load_audit")
+        if load_id in done:
+            continue
+        store.write_part(audit_drop(feed, load_id, accepted), "load_audit", load_id)
         counts = (limit_drops(feed, only=load_id).dropDuplicates(["file_name", "line_number"])
                   .groupBy("id").count().where("count = 1").select("id"))
         ids = counts if accepted is None else accepted.unionByName(counts).distinct()
         accepted = store.write(ids, "accepted_ids", load_id)
         store.commit(load_id)
-    return store.read_log("load_audit")
+    return store.parts("load_audit")
 
 
 def incremental_batch(feed: DataFrame, load_id: str) -> DataFrame:

@@ -18,6 +18,8 @@ number of files in a drop.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,27 +27,38 @@ from pyspark.sql import types as T
 CORRUPT = "_corrupt_record"
 # A cell value that never occurs in the feed, so that no real cell reads as NULL by accident.
 NO_NULL_TOKEN = "\u0000"
-QUOTED = r'"([^"]|"")*"'
+# A quoted cell; one with doubled quotes inside is seen as several, which leaves the same commas.
+QUOTED = r'"[^"]*"'
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """Column names from the header of the drop's files."""
-    return spark.read.options(header=True, multiLine=True, escape='"', inferSchema=False).csv(path).columns
+def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``path`` by the column names of their headers; only first lines are read."""
+    found: dict[tuple[str, ...], list[str]] = {}
+    for file in sorted(spark.read.text(path).inputFiles()):
+        found.setdefault(tuple(spark.read.options(header=True, escape='"').csv(file).columns), []).append(file)
+    return found
 
 
 def csv_scan(spark: SparkSession, path: str, columns: list[str], file_col: str = "file_name") -> DataFrame:
-    """All-text rows of the CSV files under ``path``, bound to ``columns`` by header name.
+    """All-text rows of the CSV files under ``path``, each file bound to ``columns`` by its own header.
 
+    A column that a file lacks is NULL in its records; one that no file has is left out.
     ``file_col`` is the delivered file of each record: a ``file_name=...`` folder
     level when the drop is laid out that way, otherwise the file's own name.
     """
-    header = [c for c in read_header(spark, path) if c not in (file_col,)]
+    parts = [_scan_files(spark, path, files, list(header), file_col) for header, files in files_by_header(spark, path).items()]
+    out = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return out.select(file_col, *[c for c in columns if c in out.columns])
+
+
+def _scan_files(spark: SparkSession, path: str, files: list[str], header: list[str], file_col: str) -> DataFrame:
+    """The records of files that have the same header."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in header]
                           + [T.StructField(CORRUPT, T.StringType())])
     df = (spark.read.schema(schema)
           .options(header=True, multiLine=True, escape='"', mode="PERMISSIVE", nullValue=NO_NULL_TOKEN,
-                   columnNameOfCorruptRecord=CORRUPT)
-          .csv(path))
+                   columnNameOfCorruptRecord=CORRUPT, basePath=path)
+          .csv(files))
     if file_col not in df.columns:
         df = df.withColumn(file_col, F.col("_metadata.file_name"))
     unquoted = F.regexp_replace(F.col(CORRUPT), QUOTED, "")
@@ -56,5 +69,4 @@ def csv_scan(spark: SparkSession, path: str, columns: list[str], file_col: str =
         present = F.lit(i) < n_cells
         value = F.regexp_replace(F.col(c), "\r\n", "\n")
         cells[c] = F.when(present, F.coalesce(value, F.lit(""))).otherwise(F.lit(None).cast("string"))
-    out = df.select(F.col(file_col), *[cells[c].alias(c) for c in header])
-    return out.select(file_col, *[c for c in columns if c in header])
+    return df.select(F.col(file_col), *[cells[c].alias(c) for c in header])

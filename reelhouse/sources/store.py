@@ -18,10 +18,12 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType([
+    T.StructField("number", T.IntegerType(), False),
     T.StructField("version", T.StringType(), False),
     T.StructField("tables", T.MapType(T.StringType(), T.StringType()), False),
     T.StructField("committed_at", T.TimestampNTZType(), False),
@@ -77,22 +79,29 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
-    def append(self, df: DataFrame, table: str) -> None:
-        """Append rows to an append-only table (audit and quarantine logs)."""
-        df.write.mode("append").parquet(f"{self.root}/{table}")
+    def write_part(self, df: DataFrame, log: str, version: str) -> None:
+        """Add rows to a log such as the quarantine; they show once ``version`` is committed."""
+        self.write(df, f"{log}@{version}", version)
 
-    def read_log(self, table: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/{table}")
-        except Exception:
-            return None
+    def parts(self, log: str) -> DataFrame | None:
+        """All committed rows of a log, or None if it has no part."""
+        paths = {k: p for _, tables in self.commits() for k, p in tables.items() if k.startswith(f"{log}@")}
+        return self.spark.read.parquet(*paths.values()) if paths else None
+
+    def note(self, key: str, value: str) -> None:
+        """Keep a short text with the next commit."""
+        self._staged[f"note@{key}"] = value
+
+    def notes(self) -> dict[str, str]:
+        """The latest committed text of every key."""
+        return {k[5:]: v for _, tables in self.commits() for k, v in tables.items() if k.startswith("note@")}
 
     def commit(self, version: str) -> None:
         """Record ``version`` and the tables staged for it as committed.
 
         The log row is written as one small file, so it appears whole or not at all.
         """
-        row = [(version, dict(self._staged), _now())]
+        row = [(len(self.commits()), version, dict(self._staged), _now())]
         (self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_commits"))
         if self._log is not None:
@@ -107,8 +116,12 @@ class TableStore:
         in memory as they are written.
         """
         if self._log is None:
-            log = self.read_log("_commits")
-            rows = [] if log is None else log.orderBy("committed_at").collect()
+            try:
+                rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits").orderBy("number").collect()
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                rows = []
             self._log = [(r["version"], dict(r["tables"])) for r in rows]
         return list(self._log)
 

@@ -543,7 +543,9 @@ def incremental_batch_select(spark: SparkSession, source_dir: str, load_id: str
     from reelhouse.plans.loads import drop_list, incremental_batch
     w = Warehouse(spark, source_dir)
     drops = drop_list(w.loads)
-    return incremental_batch(w.feed, load_id or drops[min(SIXTH_DROP, len(drops) - 1)])
+    if load_id is None and len(drops) <= SIXTH_DROP:
+        raise ValueError(f"there are only {len(drops)} drops; name the one to process")
+    return incremental_batch(w.feed, load_id or drops[SIXTH_DROP])
 
 
 def cast_links_delete_insert(spark: SparkSession, source_dir: str) -> DataFrame:
