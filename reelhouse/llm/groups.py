@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +11,19 @@ from reelhouse.llm.tables import stored
 COMMON_SHARE = 10_000
 
 
+def connected(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every key of the links (a, b) with the smallest key it is connected to."""
+    keys, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b, label = place[:len(a)], place[len(a):], np.arange(len(keys))
+    while True:
+        least, before = np.minimum(label[a], label[b]), label.copy()
+        np.minimum.at(label, a, least)
+        np.minimum.at(label, b, least)
+        label = label[label]
+        if (label == before).all():
+            return keys, keys[label]
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for every node of ``edges`` (a, b).
 

@@ -3,7 +3,8 @@
 Each document's set of word shingles is reduced to 128 minima.  Bands of five
 minima propose candidates.  Of every minimum only the four low bits are kept;
 the number of equal ones, corrected for chance, estimates the similarity of two
-candidates, and those that may pass are compared on their full sets.
+candidates.  Documents that may be linked form loose groups, in which all links are
+then confirmed on the full sets, block by block.  A loose group is one task's work.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.groups import components, join_common, smallest_ids
+from reelhouse.llm.groups import components, connected, join_common, smallest_ids
 from reelhouse.llm.tables import parts_for, stored
 from reelhouse.llm.words import BASE, batches, mix, sequences
 
@@ -25,8 +26,10 @@ BAND = 5
 BANDS = MINIMA // BAND
 SEEDS = mix(np.arange(1, MINIMA + 1, dtype=np.uint64) * BASE)
 LOW_BITS = np.uint64(0x1111111111111111)
-NEIGHBOURS = 16
 ROWS_PER_TASK = 400_000
+SETS_PER_TASK = 5_000
+#: Full sets are compared in blocks of so many rows, with matrices of at most so many cells.
+BLOCK, CELLS = 2048, 8 << 20
 
 
 def shingle_sets(texts: list[str | None], size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -92,58 +95,63 @@ def _read_bucket_rows(frames: Iterator[pd.DataFrame]) -> tuple[np.ndarray, ...]
         return None
     rows = pd.concat(held, ignore_index=True).sort_values(["bucket", "set_id"])
     signs = np.frombuffer(b"".join(rows["low_bits"]), np.uint64).reshape(-1, MINIMA // 16)
-    label = rows["label"].to_numpy() if "label" in rows else None
-    return rows["bucket"].to_numpy(), rows["set_id"].to_numpy(), signs, label
+    return rows["bucket"].to_numpy(), rows["set_id"].to_numpy(), signs
 
 
-def _closest(least: float):
-    """Of every member of a bucket, the most similar of the members just before it and of the first one."""
-    def closest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _maybe_linked(least: float):
+    """Every member of a bucket with the first one that it may be linked to, directly or through others."""
+    def maybe_linked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if (read := _read_bucket_rows(frames)) is None:
             return
-        bucket, ids, signs, _ = read
-        here = np.arange(len(ids))
-        begin = np.searchsorted(bucket, bucket)
-        best, partner = np.full(len(ids), -1.0), here.copy()
-        for d in range(NEIGHBOURS + 1):
-            other = here - d if d else begin
-            at = np.flatnonzero((other >= begin) & (other < here))
-            like = similarity(signs[at], signs[other[at]])
-            better = like > best[at]
-            best[at[better]], partner[at[better]] = like[better], other[at[better]]
-        keep = best >= least
-        yield pd.DataFrame({"a": ids[keep], "b": ids[partner[keep]], "estimate": best[keep]})
-    return closest
-
-
-def _across(least: float):
-    """All pairs of a bucket that may be similar and are not yet in one component."""
-    def across(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if (read := _read_bucket_rows(frames)) is None:
-            return
-        bucket, ids, signs, label = read
-        at, d = np.arange(len(ids)), 0
+        bucket, ids, signs = read
+        at, d, label = np.arange(len(ids)), 0, np.arange(len(ids))
         while len(at):
             d += 1
             at = at[at >= d]
             at = at[bucket[at] == bucket[at - d]]
             apart = at[label[at] != label[at - d]]
-            like = similarity(signs[apart], signs[apart - d])
-            apart = apart[like >= least]
+            apart = apart[similarity(signs[apart], signs[apart - d]) >= least]
             if len(apart):
-                yield pd.DataFrame({"a": ids[apart], "b": ids[apart - d]})
-    return across
-
-
-def _confirm(share: int):
+                places, first = connected(label[apart], label[apart - d])
+                moved = np.arange(len(ids))
+                moved[places] = first
+                label = moved[label]
+        linked = label != np.arange(len(ids))
+        yield pd.DataFrame({"a": ids[linked], "b": ids[label[linked]]})
+    return maybe_linked
+
+
+def common_counts(sets: list[np.ndarray], begin: int, end: int) -> np.ndarray:
+    """How many elements each of the sets from ``begin`` to ``end`` has in common with every set."""
+    element, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, column, often = np.unique(element, return_inverse=True, return_counts=True)
+    shared = often[column] > 1
+    number = np.cumsum(often > 1) - 1
+    column, owner = number[column[shared]], owner[shared]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    out, width = np.zeros((end - begin, len(sets)), np.float32), max(64, CELLS // len(sets))
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        part = slice(*np.searchsorted(column, [first, first + width]))
+        has = np.zeros((len(sets), min(width, int(column[-1]) + 1 - first)), np.float32)
+        has[owner[part], column[part] - first] = 1
+        out += has[begin:end] @ has.T
+    return out
+
+
+def _confirm(percent: int):
+    """Links between sets that may be linked, found on the full sets; of each linked group only a spanning star is returned."""
     def confirm(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            good = []
-            for x, y in zip(frame["shingles_a"], frame["shingles_b"]):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                good.append(100 * both >= share * (len(x) + len(y) - both))
-            yield frame.loc[good, ["a", "b"]]
+        held = [f for f in frames if len(f)]
+        for _, group in pd.concat(held).groupby("component") if held else ():
+            ids, sets = group["set_id"].to_numpy(), [np.frombuffer(x, np.uint64) for x in group["shingles"]]
+            sizes = np.array([len(x) for x in sets])
+            for begin in range(0, len(sets), BLOCK):
+                end = min(begin + BLOCK, len(sets))
+                both = common_counts(sets, begin, end).astype(np.int64)
+                a, b = np.nonzero(100 * both >= percent * (sizes[begin:end, None] + sizes - both))
+                node, first = connected(ids[a + begin], ids[b])
+                yield pd.DataFrame({"a": node, "b": first})
     return confirm
 
 
@@ -152,6 +160,7 @@ def _full_sets(size: int):
         for frame in frames:
             for first, hashes, bounds in shingle_sets(frame["text"].tolist(), size):
                 yield pd.DataFrame({"set_id": frame["set_id"].iloc[first:first + len(bounds) - 1].array,
+                                    "component": frame["component"].iloc[first:first + len(bounds) - 1].array,
                                     "shingles": [hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]})
     return full_sets
 
@@ -180,27 +189,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         classes.select("set_id", "text_hash"), ["set_id", "text_hash"], "left_semi").dropDuplicates(["set_id"])
     tasks = parts_for(total * BANDS, ROWS_PER_TASK)
     buckets = one.select("set_id", "low_bits", F.explode("bands").alias("bucket"))
-    proposed = buckets.repartition(tasks, "bucket").mapInPandas(_closest(least), "a long, b long, estimate double")
-    nearest = stored(proposed.groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("b")))
-
-    involved = nearest.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = classes.join(involved, "set_id").select("set_id", "text_hash")
-    sets = stored(texts.join(wanted, "text_hash").select("set_id", "text").dropDuplicates(["set_id"])
-                  .mapInPandas(_full_sets(shingle), "set_id long, shingles binary"))
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("shingles_a"))
-        right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("shingles_b"))
-        return pairs.join(left, "a").join(right, "b").mapInPandas(_confirm(percent), "a long, b long")
-
-    links = stored(confirmed(nearest.select("a", "b")))
-    labels = components(links)
-    members = one.join(involved, "set_id").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "set_id", "low_bits", F.coalesce("component", "set_id").alias("label"), F.explode("bands").alias("bucket"))
-    apart = members.repartition(tasks, "bucket").mapInPandas(_across(least), "a long, b long").distinct()
-    apart = apart.join(nearest.select("a", "b"), ["a", "b"], "left_anti")
-    more = stored(confirmed(apart))
-    facts = smallest_ids(classes, links.unionByName(more), "set_id").select("set_id", "members", "component_id")
+    maybe = buckets.repartition(tasks, "bucket").mapInPandas(_maybe_linked(least), "a long, b long")
+    loose = components(maybe).withColumnRenamed("node", "set_id")
+
+    wanted = stored(classes.join(loose, "set_id").select("set_id", "text_hash", "component"))
+    sets = (texts.join(wanted, "text_hash").select("set_id", "component", "text").dropDuplicates(["set_id"])
+            .mapInPandas(_full_sets(shingle), "set_id long, component long, shingles binary"))
+    links = stored(sets.repartition(parts_for(total, SETS_PER_TASK), "component").mapInPandas(_confirm(percent), "a long, b long"))
+    facts = smallest_ids(classes, links, "set_id").select("set_id", "members", "component_id")
     rows = sketches.select("doc_id", "text_hash", "n_shingles", "set_id")
     return join_common(rows, facts, "set_id", total).select(
         "doc_id", "text_hash", "n_shingles",

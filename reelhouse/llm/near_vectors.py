@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.groups import join_common, smallest_ids
+from reelhouse.llm.groups import connected, join_common, smallest_ids
 from reelhouse.llm.small_world import BATCH, DEGREE, SmallWorld
 from reelhouse.llm.tables import parts_for, stored
 from reelhouse.llm.vectors import matrix, usable
@@ -79,19 +79,6 @@ def linked(graph: SmallWorld, queries: np.ndarray, least: float) -> tuple[np.nda
         beam *= 2
 
 
-def _labels(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every key of the links (a, b) with the smallest key it is connected to."""
-    keys, place = np.unique(np.concatenate([a, b]), return_inverse=True)
-    a, b, label = place[:len(a)], place[len(a):], np.arange(len(keys))
-    while True:
-        least, before = np.minimum(label[a], label[b]), label.copy()
-        np.minimum.at(label, a, least)
-        np.minimum.at(label, b, least)
-        label = label[label]
-        if (label == before).all():
-            return keys, keys[label]
-
-
 def _link(least: float):
     def link(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -107,7 +94,7 @@ def _link(least: float):
                 good &= own[q] != keys[s]
                 q, s = q[good], s[good]
                 n = np.bincount(q, members[s], len(own)).astype(np.int64)
-                node, label = _labels(own[q], keys[s])
+                node, label = connected(own[q], keys[s])
                 yield pd.DataFrame({"a": np.concatenate([own[n > 0], node]), "b": np.concatenate([own[n > 0], label]),
                                     "n": np.concatenate([n[n > 0], np.zeros(len(node), np.int64)])})
     return link
