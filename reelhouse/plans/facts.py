@@ -38,18 +38,24 @@ def name_versions(history: DataFrame, kind: str, current_only: bool) -> DataFram
         F.col("valid_from").alias(f"{e}_valid_from"), F.col("valid_to").alias(f"{e}_valid_to"))
 
 
-def fact_movie_performance(stg: DataFrame, history: DataFrame, revenue_floor: float = REVENUE_FLOOR) -> DataFrame:
-    """Money and rating measures of movies with revenue above the floor, for every movie version.
+def movie_measures(stg: DataFrame, revenue_floor: float = REVENUE_FLOOR, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Current money and rating measures of movies with revenue above the floor, next to the ``keep`` columns.
 
-    rating and vote_count are the IMDb figures; rating, vote_count and popularity
-    default to 0.  release_year and release_quarter follow the version's date.
+    rating and vote_count are the IMDb figures; rating, vote_count and popularity default to 0.
     """
-    perf = stg.where(F.col("revenue") > F.lit(revenue_floor)).select(
+    return stg.where(F.col("revenue") > F.lit(revenue_floor)).select(
         F.col("id").alias("movie_id"), "revenue", "budget",
         zero_if_null("imdb_rating").cast(MONEY).alias("rating"),
         zero_if_null("imdb_votes").cast("int").alias("vote_count"),
-        zero_if_null("popularity").cast(MONEY).alias("popularity"), "_load_id")
-    j = perf.join(movie_versions(history, current_only=False), "movie_id")
+        zero_if_null("popularity").cast(MONEY).alias("popularity"), "_load_id", *keep)
+
+
+def fact_movie_performance(stg: DataFrame, history: DataFrame, revenue_floor: float = REVENUE_FLOOR) -> DataFrame:
+    """The measures of :func:`movie_measures` for every movie version.
+
+    release_year and release_quarter follow the version's date.
+    """
+    j = movie_measures(stg, revenue_floor).join(movie_versions(history, current_only=False), "movie_id")
     return j.select(
         F.col("movie_version_sk").alias("movie_performance_sk"), "movie_id", "movie_title", "release_date",
         "movie_version_sk", "movie_valid_from", "movie_valid_to",

@@ -1,21 +1,23 @@
 """Leaderboards and career statistics over the current state of the warehouse.
 
-Only open versions count: older versions repeat a movie's measures by design,
-and counting them would count a movie twice.  A movie is eligible when its
-current performance row has rating > 0 and more than 100 votes.
+A movie counts once, with its current measures, and is eligible when it has a
+rating > 0 and more than 100 votes.  Eligible movies come either straight from
+the typed movies, with the names listed in their own rows, or from stored facts
+and dimensions.
 
-Statistics are aggregated per entity first and only then joined to the
-dimension, so the join sees one row per entity however many movies a hot name
-has.  Top-k uses a distributed ``limit`` and ranks only the k survivors.
+Statistics are aggregated with a map-side combine, so a hot name costs one row
+per mapper.  Top-k uses a distributed ``limit`` and ranks only the k survivors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions.text import prefix_url
+from reelhouse.functions.keys import name_key
+from reelhouse.functions.text import explode_list, prefix_url
 from reelhouse.operators.stats import entity_stats, having_min_count, rank_within_groups, rating_order, top_k
+from reelhouse.plans.facts import movie_measures
 
 MIN_RATING = 0
 MIN_VOTES = 100
@@ -23,16 +25,23 @@ MIN_VOTES = 100
 STAT_COLUMNS = ["years_active", "num_movies", "avg_rating", "total_votes", "first_movie_date", "last_movie_date"]
 
 
-def eligible_performance(performance: DataFrame) -> DataFrame:
-    """Current performance rows with rating > 0 and vote_count > 100."""
-    return performance.where(F.col("movie_valid_to").isNull()
-                             & (F.col("rating") > MIN_RATING) & (F.col("vote_count") > MIN_VOTES))
+def _eligible() -> Column:
+    return (F.col("rating") > MIN_RATING) & (F.col("vote_count") > MIN_VOTES)
+
+
+def current_movies(stg: DataFrame, lists: tuple[str, ...] = ()) -> DataFrame:
+    """One row per eligible movie from the typed movies, next to the comma lists ``lists``.
+
+    Every typed movie has exactly one open version, so the history isn't needed.
+    """
+    return movie_measures(stg, keep=("title", "release_date", "poster_path", *lists)).where(_eligible())
 
 
 def eligible_movies(performance: DataFrame, dim_movies: DataFrame) -> DataFrame:
-    """One row per eligible movie with the dimension's release date and the current measures."""
-    perf = eligible_performance(performance).select("movie_id", "rating", "vote_count", "revenue")
-    return perf.join(dim_movies.select("movie_id", "release_date"), "movie_id")
+    """One row per eligible movie from stored tables: current measures and the dimension's title, date and poster."""
+    perf = performance.where(F.col("movie_valid_to").isNull() & _eligible()).select(
+        "movie_id", "rating", "vote_count", "revenue", "budget", "popularity")
+    return perf.join(dim_movies.select("movie_id", "title", "release_date", "poster_path"), "movie_id")
 
 
 def movie_order() -> list:
@@ -40,15 +49,11 @@ def movie_order() -> list:
     return [F.col("rating").desc(), F.col("vote_count").desc(), F.col("movie_id").asc()]
 
 
-def _ranked_movies(performance: DataFrame, dim_movies: DataFrame) -> DataFrame:
-    perf = eligible_performance(performance).select(
-        "movie_id", "rating", "vote_count", "revenue", "budget", "popularity")
-    dims = dim_movies.where(F.col("poster_path").isNotNull()).select(
-        "movie_id", "title", "release_date", "poster_path")
-    return perf.join(dims, "movie_id").withColumn("release_year", F.year("release_date"))
+def _with_poster(movies: DataFrame) -> DataFrame:
+    return movies.where(F.col("poster_path").isNotNull()).withColumn("release_year", F.year("release_date"))
 
 
-def top10_movies(performance: DataFrame, dim_movies: DataFrame, k: int = 10) -> DataFrame:
+def top10_movies(movies: DataFrame, k: int = 10) -> DataFrame:
     """The k best-rated eligible movies with a poster link and their rank within the release year.
 
     Both ranks use the same order, so every movie that beats a top-k movie in its
@@ -56,7 +61,7 @@ def top10_movies(performance: DataFrame, dim_movies: DataFrame, k: int = 10) ->
     among all eligible movies without a window over the whole table.
     """
     order = movie_order()
-    top = top_k(_ranked_movies(performance, dim_movies), order, k, "rank_overall")
+    top = top_k(_with_poster(movies), order, k, "rank_overall")
     by_year = Window.partitionBy("release_year").orderBy(*order)
     return top.select(
         "movie_id", "title", "release_date", "poster_path", prefix_url("poster_path").alias("poster_url"),
@@ -65,31 +70,32 @@ def top10_movies(performance: DataFrame, dim_movies: DataFrame, k: int = 10) ->
     ).orderBy("rank_overall")
 
 
-def movie_rank_by_year(performance: DataFrame, dim_movies: DataFrame) -> DataFrame:
+def movie_rank_by_year(movies: DataFrame) -> DataFrame:
     """Every eligible movie ranked within its release year (NULL years form one group).
 
     A release year can hold a large share of all movies, so the rank is computed
     over range partitions of (year, order) rather than one window task per year.
     """
-    movies = _ranked_movies(performance, dim_movies).select("movie_id", "release_year", "rating", "vote_count")
-    return rank_within_groups(movies, ["release_year"], movie_order(), "rank_by_year")
+    ranked = _with_poster(movies).select("movie_id", "release_year", "rating", "vote_count")
+    return rank_within_groups(ranked, ["release_year"], movie_order(), "rank_by_year")
+
+
+def listed_rows(movies: DataFrame, list_col: str, name: str) -> DataFrame:
+    """(name, movie) rows of the non-blank names in a comma list of ``movies``."""
+    return explode_list(movies, list_col, name, True, ["release_date", "rating", "vote_count", "revenue"])
 
 
-def person_rows(bridge: DataFrame, name: str, performance: DataFrame, dim_movies: DataFrame,
-                open_cols: list[str]) -> DataFrame:
-    """(name, movie) rows of current bridge links joined to the eligible movies."""
+def linked_rows(bridge: DataFrame, name: str, movies: DataFrame, open_cols: list[str]) -> DataFrame:
+    """(name, movie) rows of a stored bridge's current links joined to the eligible movies."""
     links = bridge
     for c in open_cols:
         links = links.where(F.col(c).isNull())
-    return links.select("movie_id", name).join(eligible_movies(performance, dim_movies), "movie_id")
+    return links.select("movie_id", name).join(movies, "movie_id")
 
 
-def career_stats(rows: DataFrame, name: str, dim: DataFrame, id_name: str, with_revenue: bool = False,
-                 join_key: str | None = None) -> DataFrame:
-    """Statistics per name, joined to its dimension after aggregating."""
-    keys = [join_key] if join_key else [name]
-    stats = entity_stats(rows, keys, with_revenue)
-    return stats.join(dim.select(id_name, name), keys)
+def career_stats(rows: DataFrame, name: str, id_name: str, with_revenue: bool = False) -> DataFrame:
+    """Statistics per name with its dimension's id."""
+    return entity_stats(rows, [name], with_revenue).withColumn(id_name, name_key(name))
 
 
 def person_leaderboard(stats: DataFrame, name: str, id_name: str, min_movies: int, k: int = 10) -> DataFrame:

@@ -17,7 +17,7 @@ from reelhouse.functions.text import explode_list, trim_spaces
 from reelhouse.functions.typing import (
     MONEY, blank_to_date, blank_to_decimal, blank_to_floor_int, date_ok, decimal_ok, floor_int_ok)
 from reelhouse.sources.feed import (
-    CELLS, FEED_COLUMNS, REQUIRED, accepted_records, latest_per_id, limit_drops, required_present)
+    CELLS, FEED_COLUMNS, REQUIRED, accepted_records, latest_in_feed, latest_per_id, limit_drops, required_present)
 
 RENAMES = {"status": "movie_status", "cast": "movie_cast"}
 MOVIES_RAW_COLUMNS = [RENAMES.get(c, c) for c in FEED_COLUMNS] + ["_load_id", "_row_id"]
@@ -61,7 +61,8 @@ def movies_raw(feed: DataFrame, upto: str | None = None) -> DataFrame:
     Per id, the latest accepted record whose required cells are present; the row
     id comes from the first drop that accepted the id at all.
     """
-    return movies_raw_from_accepted(accepted_records(limit_drops(feed, upto=upto)))
+    latest = latest_in_feed(limit_drops(feed, upto=upto), candidate=required_present())
+    return project_rename(latest).select(*MOVIES_RAW_COLUMNS)
 
 
 def movies_raw_from_accepted(accepted: DataFrame) -> DataFrame:
@@ -102,11 +103,11 @@ def parses() -> Column:
     return cond
 
 
-def stg_movies(movies_raw_df: DataFrame) -> DataFrame:
+def stg_movies(movies_raw_df: DataFrame, people: tuple[str, ...] = ()) -> DataFrame:
     """Typed movies: trimmed title, lower-case language, decimals, floored ints and dates.
 
     A row with a typed cell that is neither blank nor clean is left out (it shows
-    up in the quarantine instead).  People columns and the row id are dropped.
+    up in the quarantine instead).  The row id and all people columns but ``people`` are dropped.
     """
     typed = typed_columns()
     cols = []
@@ -119,7 +120,7 @@ def stg_movies(movies_raw_df: DataFrame) -> DataFrame:
             cols.append(typed[c].alias(c))
         else:
             cols.append(F.col(c))
-    return movies_raw_df.where(parses()).select(*cols).withColumns(
+    return movies_raw_df.where(parses()).select(*cols, *people).withColumns(
         {c: F.col(c).cast(MONEY) for c in DECIMAL_COLUMNS})
 
 

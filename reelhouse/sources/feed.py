@@ -89,8 +89,14 @@ def accepted_records(feed: DataFrame) -> DataFrame:
     """Records that enter the warehouse: per drop, ids with exactly one record.
 
     Columns: ``load_id``, ``file_name``, ``line_number`` and the 28 feed cells.
+    All rows of an accepted (load_id, id) are copies of one record, so one
+    aggregation collapses the copies and finds the repeated ids.
     """
-    return accepted_from_records(feed_records(feed))
+    place = F.struct("file_name", "line_number")
+    return (feed.groupBy("load_id", "id")
+            .agg(F.min(place).alias("place"), F.max(place).alias("last"), *[F.first(c).alias(c) for c in CELLS])
+            .where(F.col("place").eqNullSafe(F.col("last")))
+            .select("load_id", "id", "place.*", *CELLS))
 
 
 def required_present() -> Column:
@@ -125,6 +131,27 @@ def latest_per_id(accepted: DataFrame, candidate: Column | None = None) -> DataF
                     row_id("_first_load").alias("_row_id")))
 
 
+def latest_in_feed(feed: DataFrame, candidate: Column) -> DataFrame:
+    """:func:`latest_per_id` of the feed's accepted records, moving the wide cells once.
+
+    A narrow pass finds the place of each id's latest record.  The cells are
+    grouped by that same place, so an id repeated many times in a drop is spread
+    over all tasks, and only the cells that the caller uses are read.  Ids, load
+    ids and places must not be NULL; rows without them are left out.
+    """
+    place = F.struct("load_id", "file_name", "line_number")
+    drops = (feed.groupBy("load_id", "id")
+             .agg(F.min(place).alias("place"), F.max(place).alias("last"), F.max(candidate).alias("candidate"))
+             .where(F.col("place") == F.col("last")))
+    latest = (drops.groupBy("id")
+              .agg(F.max(F.when(F.col("candidate"), F.col("place"))).alias("place"), F.min("load_id").alias("_first_load"))
+              .where(F.col("place").isNotNull()).select("id", "place.*", "_first_load"))
+    record = ["load_id", "id", "file_name", "line_number"]
+    cells = feed.groupBy(*record).agg(*[F.first(c).alias(c) for c in CELLS])
+    return cells.join(latest, record).select(*FEED_COLUMNS, F.col("load_id").alias("_load_id"),
+                                             row_id("_first_load").alias("_row_id"))
+
+
 def raw_table(feed: DataFrame, upto: str | None = None) -> DataFrame:
     """The raw table after drops up to ``upto``: one row per id ever accepted.
 

@@ -67,6 +67,8 @@ class Warehouse:
 
     @cached_property
     def movies_raw(self) -> DataFrame:
+        if not self.shared:
+            return staging.movies_raw(self.feed)
         return staging.movies_raw_from_accepted(self.accepted)
 
     @cached_property
@@ -139,27 +141,17 @@ class Warehouse:
         return facts.fact_movie_bridge(self.stg_movies, self.name_history(kind), self.movie_history, kind)
 
     # statistics over the current state
-    def actor_stats(self) -> DataFrame:
-        rows = leaderboards.person_rows(self.fact_cast, "actor_name", self.performance, self.dim_movies,
-                                        ["movie_valid_to", "actor_valid_to"])
-        return leaderboards.career_stats(rows, "actor_name", self.dim_actors, "actor_id")
-
-    def director_stats(self) -> DataFrame:
-        rows = leaderboards.person_rows(self.fact_directors, "director_name", self.performance,
-                                        self.dim_movies, [])
-        return leaderboards.career_stats(rows, "director_name", self.dim_directors, "director_id")
-
-    def bridge_stats(self, kind: str) -> DataFrame:
-        """Statistics per company, country or language over the current bridge links."""
-        _, name, id_name, _ = history.NAME_DIMENSIONS[kind]
-        dims = {"companies": self.dim_companies, "countries": self.dim_countries, "languages": self.dim_languages}
-        rows = leaderboards.person_rows(self.fact_bridge(kind), name, self.performance, self.dim_movies, [])
-        return leaderboards.career_stats(rows, name, dims[kind], id_name, with_revenue=True)
+    def current_movies(self, *lists: str) -> DataFrame:
+        """Eligible movies with some of their comma lists."""
+        people = tuple(c for c in lists if c in staging.PEOPLE_COLUMNS)
+        return leaderboards.current_movies(staging.stg_movies(self.movies_raw, people), lists)
 
-    def genre_stats(self) -> DataFrame:
-        rows = leaderboards.person_rows(self.fact_genres, "genre_id", self.performance, self.dim_movies, [])
-        return leaderboards.career_stats(rows, "genre_name", self.dim_genres, "genre_id", with_revenue=True,
-                                         join_key="genre_id")
+    def name_stats(self, kind: str, with_revenue: bool = False) -> DataFrame:
+        """Career statistics per name of one dimension (see ``history.NAME_DIMENSIONS``)."""
+        links, name, id_name, _ = history.NAME_DIMENSIONS[kind]
+        list_col = staging.LINK_SPECS[links][0]
+        rows = leaderboards.listed_rows(self.current_movies(list_col), list_col, name)
+        return leaderboards.career_stats(rows, name, id_name, with_revenue)
 
 
 # ---------------------------------------------------------------- staging
@@ -269,42 +261,39 @@ def movie_profit_roi(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top10_movies(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir, shared=True)
-    return leaderboards.top10_movies(w.performance, w.dim_movies)
+    return leaderboards.top10_movies(Warehouse(spark, source_dir).current_movies())
 
 
 def movie_rank_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir, shared=True)
-    return leaderboards.movie_rank_by_year(w.performance, w.dim_movies)
+    return leaderboards.movie_rank_by_year(Warehouse(spark, source_dir).current_movies())
 
 
 def top10_actors(spark: SparkSession, source_dir: str) -> DataFrame:
-    return leaderboards.person_leaderboard(Warehouse(spark, source_dir, shared=True).actor_stats(), "actor_name",
-                                           "actor_id", 3)
+    return leaderboards.person_leaderboard(Warehouse(spark, source_dir).name_stats("actors"), "actor_name", "actor_id", 3)
 
 
 def top10_directors(spark: SparkSession, source_dir: str) -> DataFrame:
-    return leaderboards.person_leaderboard(Warehouse(spark, source_dir, shared=True).director_stats(), "director_name",
+    return leaderboards.person_leaderboard(Warehouse(spark, source_dir).name_stats("directors"), "director_name",
                                            "director_id", 2)
 
 
 def top10_genres(spark: SparkSession, source_dir: str) -> DataFrame:
-    return leaderboards.genre_leaderboard(Warehouse(spark, source_dir, shared=True).genre_stats(), 5)
+    return leaderboards.genre_leaderboard(Warehouse(spark, source_dir).name_stats("genres", True), 5)
 
 
 def actor_career_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir, shared=True).actor_stats().select("actor_id", "actor_name", *leaderboards.STAT_COLUMNS)
+    return Warehouse(spark, source_dir).name_stats("actors").select("actor_id", "actor_name", *leaderboards.STAT_COLUMNS)
 
 
 def director_career_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir, shared=True).director_stats().select("director_id", "director_name",
-                                                                *leaderboards.STAT_COLUMNS)
+    return Warehouse(spark, source_dir).name_stats("directors").select("director_id", "director_name",
+                                                                       *leaderboards.STAT_COLUMNS)
 
 
 def genre_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     s = leaderboards.STAT_COLUMNS
-    return Warehouse(spark, source_dir, shared=True).genre_stats().select("genre_id", "genre_name", *s[:4], "total_revenue",
-                                                             *s[4:])
+    return Warehouse(spark, source_dir).name_stats("genres", True).select("genre_id", "genre_name", *s[:4],
+                                                                          "total_revenue", *s[4:])
 
 
 # ---------------------------------------------------------------- histories
@@ -648,7 +637,7 @@ def movie_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def _bridge_stats(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
     _, name, id_name, _ = history.NAME_DIMENSIONS[kind]
     s = leaderboards.STAT_COLUMNS
-    return Warehouse(spark, source_dir, shared=True).bridge_stats(kind).select(id_name, name, *s[:4], "total_revenue", *s[4:])
+    return Warehouse(spark, source_dir).name_stats(kind, True).select(id_name, name, *s[:4], "total_revenue", *s[4:])
 
 
 def company_stats(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import functions as F
 
 from reelhouse import tasks
-from reelhouse.plans import quality
+from reelhouse.plans import quality, staging
 from reelhouse.sources.csv_feed import csv_scan
+from reelhouse.sources.feed import CELLS, accepted_records
 
 
 def test_report_has_all_rules(spark, sf_small):
@@ -62,3 +63,32 @@ def test_plans_stay_in_the_jvm(spark, sf_small):
 def test_feed_scan_prunes_columns(spark, sf_small):
     plan = _plan(tasks.feed_repeated_ids_check(spark, sf_small))
     assert "ReadSchema: struct<load_id:string,file_name:string,line_number:bigint,id:string>" in plan
+
+
+def test_wide_cells_are_shuffled_once(spark, sf_small):
+    plan = _plan(tasks.stg_movies(spark, sf_small))
+    # The formatted tree names an operator's columns on its own line; an exchange carries those of the line below it.
+    lines = plan.splitlines()
+    carried = [below for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning" in line and "overview" in below]
+    assert len(carried) == 1, plan
+
+
+def test_leaderboards_read_only_their_columns(spark, sf_small):
+    plan = _plan(tasks.top10_actors(spark, sf_small))
+    assert "overview" not in plan and "feed_loads" not in plan
+    assert plan.count("FileScan") == 2
+
+
+def test_repeated_ids_and_copies(spark):
+    # Made-up feed: id 1 repeated in the second drop, id 2 delivered twice as a copy, id 3 without a title in the end.
+    cells = {c: "" for c in CELLS} | {"release_date": "2020-01-01"}
+    rows = [("L1", "a", 1, "1", "one"), ("L2", "b", 1, "1", "uno"), ("L2", "b", 2, "1", "un"),
+            ("L1", "a", 2, "2", "two"), ("L2", "b", 3, "2", "zwei"), ("L2", "b", 3, "2", "zwei"),
+            ("L1", "a", 3, "3", "three"), ("L2", "b", 4, "3", None)]
+    names = [c for c in CELLS if c != "title"]
+    schema = ", ".join(["load_id string", "file_name string", "line_number long", "id string", "title string", *[f"`{c}` string" for c in names]])
+    feed = spark.createDataFrame([(*r, *[cells[c] for c in names]) for r in rows], schema)
+    got = {(r.id, r.title, r._load_id) for r in staging.movies_raw(feed).collect()}
+    assert got == {("1", "one", "L1"), ("2", "zwei", "L2"), ("3", "three", "L1")}
+    same = staging.movies_raw_from_accepted(accepted_records(feed))
+    assert sorted(map(tuple, same.collect())) == sorted(map(tuple, staging.movies_raw(feed).collect()))
