@@ -181,20 +181,23 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         _sketch(shingle),
         "doc_id long, text_hash long, n_shingles long, set_id long, low_bits binary, bands array<long>"))
     least = percent / 100 - 4.5 * (percent / 100 * (1 - percent / 100) / MINIMA) ** 0.5 * 16 / 15
+    # Sets are read from one row each, so that no task has to hold all copies of a text.
+    row = F.struct("doc_id", "text_hash")
     classes = stored(sketches.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("members"), F.min("text_hash").alias("text_hash")))
+        F.min("doc_id").alias("first_id"), F.count("*").alias("members"), F.max(row).alias("row")))
     total = sketches.count()
 
-    one = sketches.select("set_id", "text_hash", "low_bits", "bands").join(
-        classes.select("set_id", "text_hash"), ["set_id", "text_hash"], "left_semi").dropDuplicates(["set_id"])
+    one = sketches.select(row.alias("row"), "set_id", "low_bits", "bands").join(
+        classes.select("row"), "row", "left_semi").dropDuplicates(["row"])
     tasks = parts_for(total * BANDS, ROWS_PER_TASK)
     buckets = one.select("set_id", "low_bits", F.explode("bands").alias("bucket"))
     maybe = buckets.repartition(tasks, "bucket").mapInPandas(_maybe_linked(least), "a long, b long")
     loose = components(maybe).withColumnRenamed("node", "set_id")
 
-    wanted = stored(classes.join(loose, "set_id").select("set_id", "text_hash", "component"))
-    sets = (texts.join(wanted, "text_hash").select("set_id", "component", "text").dropDuplicates(["set_id"])
-            .mapInPandas(_full_sets(shingle), "set_id long, component long, shingles binary"))
+    wanted = stored(classes.join(loose, "set_id").select("row", "set_id", "component"))
+    # A merge join at every size: texts move once, and repeated rows are dropped where they arrive.
+    sets = (texts.select(row.alias("row"), "text").join(wanted.hint("merge"), "row").dropDuplicates(["row"])
+            .select("set_id", "component", "text").mapInPandas(_full_sets(shingle), "set_id long, component long, shingles binary"))
     links = stored(sets.repartition(parts_for(total, SETS_PER_TASK), "component").mapInPandas(_confirm(percent), "a long, b long"))
     facts = smallest_ids(classes, links, "set_id").select("set_id", "members", "component_id")
     rows = sketches.select("doc_id", "text_hash", "n_shingles", "set_id")
