@@ -2,9 +2,8 @@
 
 Every fact joins to versions of the movie history, and bridges also to
 versions of a name history.  Keys are surrogate keys over the business keys and
-version start times.  The joins are equi-joins on the movie id and on the name;
-a name that is linked to a large share of all movies makes one join key hot,
-which adaptive execution splits (``spark.sql.adaptive.skewJoin.enabled``).
+version start times.  Links are joined to names first, while they are narrow, and
+in a way that keeps the links of a very common name spread over many tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.keys import name_key, surrogate_key, ts_text
 from reelhouse.functions.text import split_list
 from reelhouse.functions.typing import MONEY, zero_if_null
+from reelhouse.operators.joins import join_common
 from reelhouse.operators.scd2 import scd2_versions
 from reelhouse.plans.history import NAME_DIMENSIONS
 
@@ -67,8 +67,8 @@ def fact_movie_cast(stg_cast: DataFrame, actor_history: DataFrame, history: Data
     """Every non-blank cast link, times every actor version and every movie version."""
     links = stg_cast.where(F.col("person_name") != "").select("movie_id", F.col("person_name").alias("actor_name"),
                                                              "role_type")
-    j = (links.join(movie_versions(history, current_only=False), "movie_id")
-         .join(name_versions(actor_history, "actors", current_only=False), "actor_name"))
+    j = (join_common(links, name_versions(actor_history, "actors", current_only=False), "actor_name")
+         .join(movie_versions(history, current_only=False), "movie_id"))
     return j.select(
         surrogate_key("movie_id", "actor_name", ts_text("actor_valid_from"), ts_text("movie_valid_from"))
         .alias("movie_cast_sk"),
@@ -79,8 +79,8 @@ def fact_movie_cast(stg_cast: DataFrame, actor_history: DataFrame, history: Data
 def fact_movie_directors(stg_directors: DataFrame, director_history: DataFrame, history: DataFrame) -> DataFrame:
     """Director links over the open movie and director versions."""
     links = stg_directors.select("movie_id", F.col("person_name").alias("director_name"))
-    j = (links.join(movie_versions(history, current_only=True), "movie_id")
-         .join(name_versions(director_history, "directors", current_only=True), "director_name"))
+    j = (join_common(links, name_versions(director_history, "directors", current_only=True), "director_name")
+         .join(movie_versions(history, current_only=True), "movie_id"))
     return j.select(
         surrogate_key("movie_id", "director_name", ts_text("director_valid_from")).alias("movie_director_sk"),
         "movie_id", "movie_title", "release_date", "director_version_sk", "director_id", "director_name",
@@ -98,8 +98,8 @@ def _movie_tokens(stg: DataFrame, list_col: str, name: str) -> DataFrame:
 def fact_movie_genres(stg: DataFrame, genre_history: DataFrame, history: DataFrame) -> DataFrame:
     """Genre links over open versions, with the movie's genre count (a blank token counts)."""
     tokens = _movie_tokens(stg, "genres", "genre_name")
-    j = (tokens.join(movie_versions(history, current_only=True), "movie_id")
-         .join(name_versions(genre_history, "genres", current_only=True), "genre_name"))
+    j = (join_common(tokens, name_versions(genre_history, "genres", current_only=True), "genre_name")
+         .join(movie_versions(history, current_only=True), "movie_id"))
     return j.select(
         surrogate_key("movie_id", "genre_name", ts_text("genre_valid_from")).alias("movie_genre_sk"),
         "movie_id", "movie_title", "release_date", "genre_version_sk", "genre_id", "genre_name",
@@ -116,8 +116,8 @@ def fact_movie_bridge(stg: DataFrame, name_history: DataFrame, history: DataFram
     _, name, id_name, _ = NAME_DIMENSIONS[kind]
     e = name.removesuffix("_name")
     tokens = _movie_tokens(stg, BRIDGE_LISTS[kind], name).drop("_list_size")
-    j = (tokens.join(movie_versions(history, current_only=True), "movie_id")
-         .join(name_versions(name_history, kind, current_only=True), name))
+    j = (join_common(tokens, name_versions(name_history, kind, current_only=True), name)
+         .join(movie_versions(history, current_only=True), "movie_id"))
     return j.select(
         surrogate_key("movie_id", name, ts_text("movie_valid_from"), ts_text(f"{e}_valid_from"))
         .alias(f"movie_{e}_sk"),

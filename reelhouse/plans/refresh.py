@@ -6,13 +6,14 @@ high-water mark or unknown to it), rebuild staging and dimensions from it,
 advance the histories with the new dimension state, rebuild the facts, and run
 the quality rules.  Every table is written under the drop's version and the
 drop is committed last, so readers see either the previous drop's warehouse or
-the new one, never a mix.
+the new one, never a mix.  The serving views then move to the committed tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelhouse.functions.dates import dim_dates
 from reelhouse.operators.merge import incremental_filter, merge_upsert, raw_merge
 from reelhouse.operators.scd2 import scd2_snapshot
 from reelhouse.plans import dimensions, facts, quality, staging
@@ -44,6 +45,9 @@ def refresh_drop(store: TableStore, feed: DataFrame, load_id: str, run_at) -> di
     for kind, build in NAME_BUILDERS.items():
         names[kind] = out[f"dim_{kind}"] = w(build(mr), f"dim_{kind}", load_id)
 
+    if store.current("dim_dates") is None:
+        out["dim_dates"] = w(dim_dates(store.spark, as_of=str(run_at)), "dim_dates", load_id)
+
     movie_hist = out["movies_snapshot"] = w(
         scd2_snapshot(store.current("movies_snapshot"), dim, ["movie_id"], TRACKED, run_at),
         "movies_snapshot", load_id)
@@ -72,14 +76,17 @@ def refresh_drop(store: TableStore, feed: DataFrame, load_id: str, run_at) -> di
 
 
 def refresh_all(spark: SparkSession, store: TableStore, feed: DataFrame, loads: DataFrame) -> dict[str, DataFrame]:
-    """Run the daily job for every drop not yet committed, in load order."""
+    """Run the daily job for every drop not yet committed, in load order, and publish the serving views.
+
+    Returns all tables as they are now, also if there was no new drop.
+    """
     times = {r["load_id"]: r["run_at"] for r in loads.select("load_id", "run_at").collect()}
     done = store.committed_versions()
-    out: dict[str, DataFrame] = {}
     for load_id in drop_list(loads):
         if load_id not in done:
-            out = refresh_drop(store, feed, load_id, times[load_id])
-    return out
+            refresh_drop(store, feed, load_id, times[load_id])
+    publish_views(store)
+    return {name: spark.read.parquet(path) for name, path in store.current_paths().items()}
 
 
 SERVING_TABLES = ["dim_movies", "dim_dates", "dim_genres", "dim_companies", "dim_countries", "dim_languages",
@@ -87,11 +94,14 @@ SERVING_TABLES = ["dim_movies", "dim_dates", "dim_genres", "dim_companies", "dim
                   "fact_movie_companies", "fact_movie_countries", "fact_movie_languages"]
 
 
-def publish_views(tables: dict[str, DataFrame]) -> list[str]:
-    """Publish each table as a read view named ``view_<table>``; returns the view names."""
-    names = []
-    for name, df in tables.items():
-        view = f"view_{name}"
-        df.createOrReplaceTempView(view)
-        names.append(view)
-    return names
+def publish_views(store: TableStore) -> list[str]:
+    """Publish the committed serving tables as read views named ``view_<table>``; returns the view names.
+
+    The views are entries of the session's catalog.  With a shared metastore they
+    outlast the session, and reporting tools see them.
+    """
+    paths = store.current_paths()
+    names = [name for name in SERVING_TABLES if name in paths]
+    for name in names:
+        store.spark.sql(f"CREATE OR REPLACE VIEW view_{name} AS SELECT * FROM parquet.`{paths[name]}`")
+    return [f"view_{name}" for name in names]

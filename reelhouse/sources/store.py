@@ -128,11 +128,13 @@ class TableStore:
     def committed_versions(self) -> set[str]:
         return {v for v, _ in self.commits()}
 
+    def current_paths(self) -> dict[str, str]:
+        """Where the latest committed state of every table lies."""
+        return {k: p for _, tables in self.commits() for k, p in tables.items() if "@" not in k}
+
     def current(self, table: str) -> DataFrame | None:
         """The table as of the latest commit that wrote it, or None if never committed."""
-        path = None
-        for _, tables in self.commits():
-            path = tables.get(table, path)
+        path = self.current_paths().get(table)
         return self.spark.read.parquet(path) if path else None
 
     def staged(self, table: str) -> DataFrame | None:

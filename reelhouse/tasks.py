@@ -561,11 +561,16 @@ def streaming_feed_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
                                                              if c not in ("id", "title", "_load_id", "_row_id")])
 
 
-def warehouse_daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the daily job for every drop; returns the quality report of the last one."""
+def warehouse_daily_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Run the daily job for every new drop; returns the quality report of the last one.
+
+    ``warehouse_dir`` names the stored warehouse to go on with; without it, a new one is begun.
+    """
     from reelhouse.plans.refresh import refresh_all
+    from reelhouse.sources.store import TableStore
     w = Warehouse(spark, source_dir)
-    return refresh_all(spark, _store(spark, "daily"), w.feed, w.loads)["quality_report"]
+    store = TableStore(spark, warehouse_dir) if warehouse_dir else _store(spark, "daily")
+    return refresh_all(spark, store, w.feed, w.loads)["quality_report"]
 
 
 # ---------------------------------------------------------------- serving
@@ -594,14 +599,16 @@ def serving_views_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     from reelhouse.plans.refresh import SERVING_TABLES, publish_views
     w = Warehouse(spark, source_dir, shared=True)
     store = _store(spark, "serving")
-    built = {"dim_movies": w.dim_movies, "dim_dates": dim_dates(spark, as_of="2025-06-08 00:00:00"),
+    built = {"dim_movies": w.dim_movies, "dim_dates": dim_dates(spark),
              "dim_genres": w.dim_genres, "dim_companies": w.dim_companies, "dim_countries": w.dim_countries,
              "dim_languages": w.dim_languages, "fact_movie_performance": w.performance,
              "fact_movie_cast": w.fact_cast, "fact_movie_directors": w.fact_directors,
              "fact_movie_genres": w.fact_genres, "fact_movie_companies": w.fact_bridge("companies"),
              "fact_movie_countries": w.fact_bridge("countries"), "fact_movie_languages": w.fact_bridge("languages")}
-    stored = {name: store.write_once(built[name], name) for name in SERVING_TABLES}
-    views = publish_views(stored)
+    for name in SERVING_TABLES:
+        store.write(built[name], name, "serving")
+    store.commit("serving")
+    views = publish_views(store)
     counts = [spark.table(v).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(v).alias("view_name"), "rows")
               for v in views]
     out = counts[0]

@@ -13,7 +13,7 @@ from reelhouse.operators.merge import raw_merge
 from reelhouse.plans import history
 from reelhouse.plans.loads import StopRequested, drop_list, load_drops
 from reelhouse.sources.feed import landed_drop, raw_table, read_feed, read_loads
-from reelhouse.sources.store import new_store
+from reelhouse.sources.store import TableStore, new_store
 
 HIST = ["movie_id", "title", "movie_status", "runtime", "overview", "tagline", "release_date", "_load_id", "scd_id",
         "valid_from", "valid_to"]
@@ -91,7 +91,8 @@ def test_stale_cast_links_are_kept(spark, sf_small):
 def test_daily_job_equals_rebuild(spark, sf_small):
     from reelhouse.plans.refresh import refresh_all
     feed, loads = read_feed(spark, sf_small), read_loads(spark, sf_small)
-    daily = refresh_all(spark, new_store(spark, "t-daily"), feed, loads)
+    store = new_store(spark, "t-daily")
+    daily = refresh_all(spark, store, feed, loads)
     w = tasks.Warehouse(spark, sf_small)
     pairs = {"raw": w.raw, "movies_raw": w.movies_raw, "stg_movies": w.stg_movies, "dim_movies": w.dim_movies,
              "movies_snapshot": w.movie_history, "actors_snapshot": w.name_history("actors"),
@@ -101,6 +102,13 @@ def test_daily_job_equals_rebuild(spark, sf_small):
         assert rows(daily[name], cols) == rows(rebuilt, cols), name
     assert daily["quality_report"].count() == 53
 
+    reopened = TableStore(spark, store.root)
+    again = refresh_all(spark, reopened, feed, loads)
+    assert reopened.commits() == store.commits() and again.keys() == daily.keys()
+    assert rows(again["quality_report"], ["failures"]) == rows(daily["quality_report"], ["failures"])
+    assert spark.table("view_dim_movies").count() == daily["dim_movies"].count()
+    assert spark.table("view_dim_dates").count() == 55_151
+
 
 def test_stream_restart_neither_loses_nor_repeats(spark, sf_small):
     from reelhouse.streaming.feed_stream import ingest_stream
