@@ -26,7 +26,7 @@ RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe",
 #: Elements that never hold main text.
 ASIDE = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "svg", "canvas", "object",
          "audio", "video", "map", "fieldset", "datalist"}
-#: Parts of class names, ids and roles that mark the same.
+#: Parts of class names, ids and roles that mark the same, unless the main text is inside.
 ASIDE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "adsense", "banner", "breadcrumb", "breadcrumbs", "comment",
     "comments", "consent", "cookie", "cookies", "disqus", "footer", "gdpr", "header", "login", "masthead", "menu", "modal", "nav",
@@ -34,6 +34,8 @@ ASIDE_NAMES = {
     "respond", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
     "alert", "complementary", "contentinfo"}
 CONTAINERS = {"html", "body", "div", "main", "article", "section", "table", "tbody", "tr", "td", "center", "content"}
+#: Elements that mark main text.
+MAIN = {"article", "main"}
 #: Elements that begin and end a block of text; containers and asides do so too.
 BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "dl", "dt", "dd", "blockquote", "pre", "figure", "figcaption",
           "address", "hr", "thead", "tfoot", "th", "caption", "details", "summary", "hgroup", "legend", "option"}
@@ -43,12 +45,13 @@ VOTES = 3
 
 @dataclass
 class Page:
-    """Text blocks with the containers around them, and what each container holds."""
+    """Text blocks with the containers around them, and what each container holds.  Dropped ones are asides."""
 
     blocks: list[tuple[int, str]] = field(default_factory=list)
     parents: list[int] = field(default_factory=lambda: [-1])
     paths: list[str] = field(default_factory=lambda: [WHOLE_PAGE])
     scores: list[float] = field(default_factory=lambda: [0.0])
+    dropped: list[bool] = field(default_factory=lambda: [False])
 
     def within(self, chosen: set[int]) -> str:
         """The blocks inside any of the chosen containers, joined by blank lines."""
@@ -60,11 +63,42 @@ class Page:
     def by_path(self) -> dict[str, float]:
         """The summed score of all containers with the same path."""
         sums: dict[str, float] = {}
-        for path, score in zip(self.paths, self.scores):
-            sums[path] = sums.get(path, 0) + score
+        for path, score, dropped in zip(self.paths, self.scores, self.dropped):
+            if not dropped:
+                sums[path] = sums.get(path, 0) + score
         return sums
 
 
+def _with_inner(parents: list[int], own: list[float]) -> list[float]:
+    """What each container holds, with all containers inside it."""
+    sums = list(own)
+    for i in range(len(sums) - 1, 0, -1):
+        sums[parents[i]] += sums[i]
+    return sums
+
+
+def _asides(parents: list[int], paths: list[str], named: list[bool], own: list[float]) -> list[bool]:
+    """Which containers are asides or inside one, of those that are named like asides.
+
+    A layout may be named after its sidebar and hold the article too.  So containers of one path stay if
+    together they hold more main text than lies beside all that are named so, and half as much as the largest of these.
+    """
+    whole, around = _with_inner(parents, own), [0]
+    beside, held, largest = {0: own[0]}, {}, {}
+    for i in range(1, len(parents)):
+        outer = around[parents[i]]
+        around.append(i if named[i] else outer)
+        beside[around[i]] = beside.get(around[i], 0) + own[i]
+        if named[i]:
+            held[outer, paths[i]] = held.get((outer, paths[i]), 0) + whole[i]
+            largest[outer] = max(largest.get(outer, 0), held[outer, paths[i]])
+    dropped = [False]
+    for i in range(1, len(parents)):
+        outer = around[parents[i]]
+        dropped.append(dropped[parents[i]] or named[i] and not max(beside[outer] + 1, largest[outer] / 2) <= held[outer, paths[i]])
+    return dropped
+
+
 def _name(tag: str, names: str) -> str:
     """A tag with its classes, without digits, so that numbered ones are alike."""
     return ".".join([tag, *sorted(set(re.sub(r"\d+", "", names).lower().split()))])
@@ -74,6 +108,8 @@ def read_page(source: str | None) -> Page:
     """Split a page into blocks; malformed markup is read as far as it goes."""
     page, source = Page(), source or ""
     stack: list[tuple[str, int, bool]] = [("", 0, False)]
+    named, marked = [False], [False]
+    texts: list[tuple[int, str, bool, bool]] = []
     held: list[str] = []
     linked = in_link = at = 0
 
@@ -82,13 +118,7 @@ def read_page(source: str | None) -> Page:
         text = " ".join(html.unescape("".join(held)).split())
         held.clear()
         if text:
-            _, here, aside = stack[-1]
-            if not aside:
-                page.blocks.append((here, text))
-            worth = -2 * len(text) if aside or linked > len(text) / 2 else len(text)
-            while here >= 0:
-                page.scores[here] += worth
-                here = page.parents[here]
+            texts.append((stack[-1][1], text, linked > len(text) / 2, stack[-1][2]))
         linked = 0
 
     while found := TAG.search(source, at):
@@ -113,20 +143,37 @@ def read_page(source: str | None) -> Page:
                         break
             elif tag != "hr" and not found[3].endswith("/"):
                 names = " ".join("".join(x) for x in NAMES.findall(found[3])) if "=" in found[3] else ""
-                aside = stack[-1][2] or tag in ASIDE or (
-                    tag not in ("html", "body") and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower())))
-                if tag in BLOCKS and not aside:
+                _, here, aside = stack[-1]
+                aside = aside or tag in ASIDE
+                like_aside = tag not in ("html", "body") and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower()))
+                if tag in BLOCKS and not aside and not like_aside:
                     continue
-                here = stack[-1][1]
                 if not aside:
                     page.parents.append(here)
                     page.paths.append(f"{page.paths[here]}/{_name(tag, names)}")
-                    page.scores.append(0.0)
+                    named.append(like_aside)
+                    marked.append(marked[here] or tag in MAIN and not like_aside)
                     here = len(page.paths) - 1
                 stack.append((tag, here, aside))
     if at < len(source):
         held.append(source[at:])
     close()
+
+    plain = [(here, len(text)) for here, text, links, aside in texts if not links and not aside]
+    main = [x for x in plain if marked[x[0]]] or plain
+    own = [0.0] * len(page.paths)
+    for here, size in main:
+        own[here] += size
+    page.dropped = _asides(page.parents, page.paths, named, own)
+    scores = [0.0] * len(page.paths)
+    for here, text, links, aside in texts:
+        aside = aside or page.dropped[here]
+        if not aside:
+            page.blocks.append((here, text))
+        while page.dropped[here]:
+            here = page.parents[here]
+        scores[here] += -2 * len(text) if aside or links else len(text)
+    page.scores = _with_inner(page.parents, scores)
     return page
 
 

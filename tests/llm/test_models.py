@@ -65,6 +65,18 @@ def test_main_text_without_what_surrounds_it(spark):
     assert all(r.n_chars == len(r.text) for r in got)
 
 
+def test_a_layout_named_after_its_sidebar_keeps_the_article(spark):
+    text = "<p>A paragraph that is long enough to be the main one.</p>"
+    pages = [f"<body><div class='layout has-sidebar'><article>{text}</article><div class=sidebar>Latest posts</div></div><div>Imprint</div></body>",
+             f"<body><div class=content-sidebar-wrap><div id=header-1>{text}</div><div class=sidebar>Latest posts</div></div></body>",
+             f"<body><div class=search-result>{text}</div><div class=search-result>{text}</div><div class=newsletter>Write to us</div></body>",
+             f"<body><article>{text}</article><div class=related><article>Other</article></div><div class=comments>{text}{text}</div></body>"]
+    rows = [(i, f"http://{i}.example/", page) for i, page in enumerate(pages)]
+    got = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    want = text[3:-4]
+    assert [r.text for r in got] == [want, want, f"{want}\n\n{want}", want]
+
+
 def test_captures_are_judged_by_the_entries_active_then(spark):
     entries = spark.createDataFrame([
         ("spam", "bad.example", "2024-02-01", True), ("spam", "bad.example", "2024-03-01", False), ("spam", "bad.example", "2024-05-01", True),
