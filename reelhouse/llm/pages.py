@@ -2,7 +2,7 @@
 
 Every page scores its containers: text under them counts for, menus, adverts and the
 like count against.  Spark sums the scores by host and generalised path of tags and
-classes, and the text is then taken from the host's winning path.
+classes, and the text is then taken from the host's winning path, widened to main text beside it.
 """
 
 from __future__ import annotations
@@ -52,6 +52,8 @@ class Page:
     paths: list[str] = field(default_factory=lambda: [WHOLE_PAGE])
     scores: list[float] = field(default_factory=lambda: [0.0])
     dropped: list[bool] = field(default_factory=lambda: [False])
+    main: list[float] = field(default_factory=lambda: [0.0])
+    marked: bool = False
 
     def within(self, chosen: set[int]) -> str:
         """The blocks inside any of the chosen containers, joined by blank lines."""
@@ -69,6 +71,21 @@ class Page:
         return sums
 
 
+    def widened(self, path: str) -> set[int]:
+        """The containers with this path, or the nearest ones around them beside which no main text is left.
+
+        Main text is what ``article`` and ``main`` elements hold.  On pages without them a container counts if
+        it adds a tenth to the text so far, so that an imprint does not.
+        """
+        around = wide = {i for i, p in enumerate(self.paths) if p == path}
+        held = sum(self.main[i] for i in wide)
+        while around := {self.parents[i] for i in around} - {-1}:
+            more = sum(self.main[i] for i in around)
+            if more - held > (0 if self.marked else held / 10):
+                wide, held = around, more
+        return wide
+
+
 def _with_inner(parents: list[int], own: list[float]) -> list[float]:
     """What each container holds, with all containers inside it."""
     sums = list(own)
@@ -160,11 +177,13 @@ def read_page(source: str | None) -> Page:
     close()
 
     plain = [(here, len(text)) for here, text, links, aside in texts if not links and not aside]
-    main = [x for x in plain if marked[x[0]]] or plain
+    main = [x for x in plain if marked[x[0]]]
+    page.marked = bool(main)
     own = [0.0] * len(page.paths)
-    for here, size in main:
+    for here, size in main or plain:
         own[here] += size
     page.dropped = _asides(page.parents, page.paths, named, own)
+    page.main = _with_inner(page.parents, [0.0 if gone else size for gone, size in zip(page.dropped, own)])
     scores = [0.0] * len(page.paths)
     for here, text, links, aside in texts:
         aside = aside or page.dropped[here]
@@ -178,12 +197,12 @@ def read_page(source: str | None) -> Page:
 
 
 def main_text(source: str | None, agreed: str | None) -> str:
-    """The text under the host's path; under the page's own best one if that holds less than half as much."""
+    """The text under the host's path, or the page's own best one if that scores twice as much, and main text around it."""
     page = read_page(source)
     scores = page.by_path()
     best = max(scores, key=lambda p: (scores[p], len(p)))
     path = agreed if agreed in scores and scores[agreed] >= scores[best] / 2 else best
-    return page.within({i for i, p in enumerate(page.paths) if p == path})
+    return page.within(page.widened(path))
 
 
 @F.pandas_udf(T.ArrayType(T.StructType().add("path", T.StringType()).add("score", T.DoubleType())))

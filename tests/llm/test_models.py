@@ -77,6 +77,15 @@ def test_a_layout_named_after_its_sidebar_keeps_the_article(spark):
     assert [r.text for r in got] == [want, want, f"{want}\n\n{want}", want]
 
 
+def test_main_text_beside_the_container_of_other_pages_stays(spark):
+    text, more, links = "Main text. " * 60, "More of it. " * 40, "<aside>" + "Other pages " * 60 + "</aside>"
+    rows = [(i, f"http://{kind}.example/{i}", f"<body><{kind}><div class=text>{text}</div>{links}"
+             f"{f'<section class=more>{more}</section>' if i == 5 else ''}</{kind}><div>Imprint</div></body>")
+            for kind in ("article", "div") for i in range(6)]
+    got = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert all(r.text == (f"{text.strip()}\n\n{more.strip()}" if r.page_id == 5 else text.strip()) for r in got)
+
+
 def test_captures_are_judged_by_the_entries_active_then(spark):
     entries = spark.createDataFrame([
         ("spam", "bad.example", "2024-02-01", True), ("spam", "bad.example", "2024-03-01", False), ("spam", "bad.example", "2024-05-01", True),
