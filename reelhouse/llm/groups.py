@@ -59,6 +59,22 @@ def smallest_ids(classes: DataFrame, links: DataFrame, key: str) -> DataFrame:
     return grouped.join(grouped.groupBy("component").agg(F.min("first_id").alias("component_id")), "component").drop("component")
 
 
+def pairs_of_blocks(rows: DataFrame, key: str, member: str, block: int) -> tuple[DataFrame, int]:
+    """``rows`` with ``groups``, the numbers of the groups in which a row meets all others of its ``key``, and how many that makes besides the first.
+
+    A key with up to two blocks of rows is one group.  The rows of larger ones are dealt into blocks by
+    ``member``, and every pair of blocks is a group, so that no group grows with the key.
+    """
+    large = stored(rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 2 * block)
+                   .withColumn("_blocks", F.ceil(F.col("_rows") / block).cast("int")))
+    more = large.agg(F.sum(F.col("_rows") * (F.col("_blocks") - 2))).first()[0] or 0
+    own = F.pmod(F.xxhash64(F.lit(block), member), "_blocks").cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda i: i != F.col("_own"))
+    met = F.transform(others, lambda i: F.xxhash64(key, F.least(i, "_own"), F.greatest(i, "_own")))
+    return (rows.join(F.broadcast(large.drop("_rows")), key, "left").withColumn("_own", own)
+            .withColumn("groups", F.when(F.col("_blocks").isNull(), F.array(key)).otherwise(met)).drop("_blocks", "_own")), more
+
+
 def join_common(rows: DataFrame, facts: DataFrame, key: str, total: int) -> DataFrame:
     """Left join of ``rows`` with ``facts``, one row per ``key`` with ``members``, the key's rows.
 

@@ -4,7 +4,8 @@ Each document's set of word shingles is reduced to 128 minima.  Bands of five
 minima propose candidates.  Of every minimum only the four low bits are kept;
 the number of equal ones, corrected for chance, estimates the similarity of two
 candidates.  Documents that may be linked form loose groups, in which all links are
-then confirmed on the full sets, block by block.  A loose group is one task's work.
+then confirmed on the full sets.  Large bands and loose groups are dealt into blocks, and
+each pair of blocks is compared on its own.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.groups import components, connected, join_common, smallest_ids
+from reelhouse.llm.groups import components, connected, join_common, pairs_of_blocks, smallest_ids
 from reelhouse.llm.tables import parts_for, stored
 from reelhouse.llm.words import BASE, batches, mix, sequences
 
@@ -28,6 +29,8 @@ SEEDS = mix(np.arange(1, MINIMA + 1, dtype=np.uint64) * BASE)
 LOW_BITS = np.uint64(0x1111111111111111)
 ROWS_PER_TASK = 400_000
 SETS_PER_TASK = 5_000
+#: Above two blocks of so many rows, what shares a band or a loose group is compared by pairs of blocks.
+BAND_BLOCK, SET_BLOCK = 8192, 2048
 #: Full sets are compared in blocks of so many rows, with matrices of at most so many cells.
 BLOCK, CELLS = 2048, 8 << 20
 
@@ -139,11 +142,23 @@ def common_counts(sets: list[np.ndarray], begin: int, end: int) -> np.ndarray:
     return out
 
 
+def _one_by_one(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The groups of rows sorted by ``group``; only one is held at a time."""
+    held: list[pd.DataFrame] = []
+    for frame in frames:
+        for number, rows in frame.groupby("group"):
+            if held and held[0]["group"].iloc[0] != number:
+                yield pd.concat(held)
+                held = []
+            held.append(rows)
+    if held:
+        yield pd.concat(held)
+
+
 def _confirm(percent: int):
     """Links between sets that may be linked, found on the full sets; of each linked group only a spanning star is returned."""
     def confirm(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = [f for f in frames if len(f)]
-        for _, group in pd.concat(held).groupby("component") if held else ():
+        for group in _one_by_one(frames):
             ids, sets = group["set_id"].to_numpy(), [np.frombuffer(x, np.uint64) for x in group["shingles"]]
             sizes = np.array([len(x) for x in sets])
             for begin in range(0, len(sets), BLOCK):
@@ -160,7 +175,7 @@ def _full_sets(size: int):
         for frame in frames:
             for first, hashes, bounds in shingle_sets(frame["text"].tolist(), size):
                 yield pd.DataFrame({"set_id": frame["set_id"].iloc[first:first + len(bounds) - 1].array,
-                                    "component": frame["component"].iloc[first:first + len(bounds) - 1].array,
+                                    "groups": frame["groups"].iloc[first:first + len(bounds) - 1].array,
                                     "shingles": [hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]})
     return full_sets
 
@@ -189,16 +204,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 
     one = sketches.select(row.alias("row"), "set_id", "low_bits", "bands").join(
         classes.select("row"), "row", "left_semi").dropDuplicates(["row"])
-    tasks = parts_for(total * BANDS, ROWS_PER_TASK)
-    buckets = one.select("set_id", "low_bits", F.explode("bands").alias("bucket"))
-    maybe = buckets.repartition(tasks, "bucket").mapInPandas(_maybe_linked(least), "a long, b long")
+    buckets, more = pairs_of_blocks(stored(one.select("set_id", "low_bits", "bands")).select(
+        "set_id", "low_bits", F.explode("bands").alias("bucket")), "bucket", "set_id", BAND_BLOCK)
+    buckets = buckets.select("set_id", "low_bits", F.explode("groups").alias("bucket"))
+    maybe = buckets.repartition(parts_for(total * BANDS + more, ROWS_PER_TASK), "bucket").mapInPandas(_maybe_linked(least), "a long, b long")
     loose = components(maybe).withColumnRenamed("node", "set_id")
 
-    wanted = stored(classes.join(loose, "set_id").select("row", "set_id", "component"))
+    wanted, more = pairs_of_blocks(stored(classes.join(loose, "set_id").select("row", "set_id", "component")), "component", "set_id", SET_BLOCK)
     # A merge join at every size: texts move once, and repeated rows are dropped where they arrive.
     sets = (texts.select(row.alias("row"), "text").join(wanted.hint("merge"), "row").dropDuplicates(["row"])
-            .select("set_id", "component", "text").mapInPandas(_full_sets(shingle), "set_id long, component long, shingles binary"))
-    links = stored(sets.repartition(parts_for(total, SETS_PER_TASK), "component").mapInPandas(_confirm(percent), "a long, b long"))
+            .select("set_id", "groups", "text").mapInPandas(_full_sets(shingle), "set_id long, groups array<long>, shingles binary"))
+    links = stored(sets.select("set_id", F.explode("groups").alias("group"), "shingles")
+                   .repartition(parts_for(total + more, SETS_PER_TASK), "group").sortWithinPartitions("group").mapInPandas(_confirm(percent), "a long, b long"))
     facts = smallest_ids(classes, links, "set_id").select("set_id", "members", "component_id")
     rows = sketches.select("doc_id", "text_hash", "n_shingles", "set_id")
     return join_common(rows, facts, "set_id", total).select(

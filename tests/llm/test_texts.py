@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from reelhouse.llm import packing
+from reelhouse.llm import near_text, packing
+from reelhouse.llm.groups import pairs_of_blocks
 from reelhouse.llm.mixing import mix_sources, take_copies
 from reelhouse.llm.near_text import keep_one, near_duplicates
 from reelhouse.llm.packing import pack_sequences
@@ -81,6 +82,25 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(docs, texts, size, perc
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_no_group_grows_with_a_common_key(spark):
+    rows = spark.range(1000).selectExpr("id", "if(id < 900, 7L, id) as key")
+    dealt, more = pairs_of_blocks(rows, "key", "id", 100)
+    groups = {}
+    for r in dealt.collect():
+        for g in r.groups:
+            groups.setdefault(g, set()).add(r.id)
+    assert max(map(len, groups.values())) < 300 and sum(map(len, groups.values())) == 1000 + more
+    assert len({(a, b) for g in groups.values() for a in g for b in g if a < b < 900}) == 900 * 899 // 2
+
+
+def test_pairs_of_blocks_find_the_same_near_duplicates(docs, monkeypatch):
+    found = [Counter(map(tuple, near_duplicates(docs).collect()))]
+    monkeypatch.setattr(near_text, "BAND_BLOCK", 2)
+    monkeypatch.setattr(near_text, "SET_BLOCK", 2)
+    found.append(Counter(map(tuple, near_duplicates(docs).collect())))
+    assert found[0] == found[1]
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = keep_one(docs)
     assert kept.columns == docs.columns
