@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from reelhouse.llm.groups import join_common
 from reelhouse.llm.tables import stored
 
+#: Captures of one address are dealt into so many shares at most.
+MOST_SHARES = 1000
 ADDRESS = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?(?://)?(?:[^/?#@]*@)?([^/:?#]+)(?::\d*)?([^?#]*)"
 
 
@@ -38,6 +40,16 @@ def intervals(entries: DataFrame) -> DataFrame:
         "list", "domain", "path", F.col("dated").alias("since"), "until")
 
 
+def _from_each(labels: Column) -> Column:
+    """A host and all domains above it."""
+    return F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+
+
+def _up_to_each(parts: Column) -> Column:
+    """A path and all paths above it."""
+    return F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, F.lit(1), i), "/"))
+
+
 def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Adds ``lists``, the sorted names of the lists that held a capture's address when it was fetched, and ``kept``, if none did.
 
@@ -46,19 +58,23 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     Captures without a readable host or a fetch time are on no list.  Existing columns of the two names are
     replaced; repeated rows stay.
 
-    Entries are gathered once for each host; hosts with many captures are broadcast.
+    A capture meets only the entries of its own domains and paths.  Those of addresses with many captures are
+    repeated, so that the captures can be dealt to many tasks.
     """
     names = [c for c in captures.columns if c not in ("lists", "kept")]
-    rows = captures.select(F.struct(*names).alias("capture"), host(F.col("url")).alias("host"))
-    hosts = stored(rows.groupBy("host").agg(F.count("*").alias("members")))
-    labels = F.split("host", "\\.")
-    above = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    active = F.struct("list", "path", "since", "until")
-    held = stored(hosts.where("host <> ''").withColumn("domain", F.explode(above)).join(intervals(entries), "domain")
-                  .groupBy("host", "members").agg(F.collect_list(active).alias("entries")))
-    own, at = path(F.col("capture.url")), F.col("capture.fetched_at")
-    holds = lambda e: (((e["path"] == "") | (own == e["path"]) | own.startswith(F.concat(e["path"], F.lit("/"))))
-                       & (e["since"] <= at) & (e["until"].isNull() | (at < e["until"])))
-    lists = F.array_sort(F.array_distinct(F.transform(F.filter(F.coalesce("entries", F.array()), holds), lambda e: e["list"])))
-    return (join_common(rows, held, "host", captures.count()).withColumn("lists", lists)
+    address = F.struct(host(F.col("url")).alias("host"), path(F.col("url")).alias("path"), F.col("fetched_at").alias("at"))
+    rows = captures.select(F.struct(*names).alias("capture"), address.alias("address"))
+    visits = stored(rows.where("address.host <> '' and address.at is not null").groupBy("address").agg(F.count("*").alias("members")))
+    reach = (visits.withColumn("domain", F.explode(_from_each(F.split("address.host", "\\."))))
+             .withColumn("path", F.explode(F.array_union(F.array(F.lit("")), _up_to_each(F.split("address.path", "/"))))))
+    share = max(1, visits.count() // MOST_SHARES)
+    common = stored(reach.groupBy("domain", "path").agg(F.ceil(F.count("*") / share).cast("int").alias("shares")).where("shares > 1"))
+    shares = F.coalesce("shares", F.lit(1))
+    dealt = reach.join(F.broadcast(common), ["domain", "path"], "left").withColumn("share", F.pmod(F.xxhash64("address"), shares).cast("int"))
+    active = (intervals(entries).join(F.broadcast(common), ["domain", "path"], "left")
+              .withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1))).drop("shares"))
+    held = (dealt.drop("shares").join(active, ["domain", "path", "share"])
+            .where("since <= address.at and (until is null or address.at < until)")
+            .groupBy("address", "members").agg(F.array_sort(F.collect_set("list")).alias("lists")))
+    return (join_common(rows, stored(held), "address", captures.count()).withColumn("lists", F.coalesce("lists", F.array().cast("array<string>")))
             .select("capture.*", "lists", (F.size("lists") == 0).alias("kept")))

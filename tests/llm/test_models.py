@@ -3,6 +3,8 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from reelhouse.llm import url_lists
+from reelhouse.llm.groups import join_common
 from reelhouse.llm.language import distinct_words, identify_languages, load_pieces
 from reelhouse.llm.pages import extract_pages
 from reelhouse.llm.quality import score_quality
@@ -99,3 +101,13 @@ def test_captures_are_judged_by_the_entries_active_then(spark):
     got = filter_captures(captures.withColumn("fetched_at", F.col("fetched_at").cast("timestamp")), dated).orderBy("id").collect()
     assert [r.lists for r in got] == [x for _, _, x in cases] and all(r.kept == (not r.lists) for r in got)
     assert filter_captures(captures.limit(0), dated.limit(0)).count() == 0
+
+
+def test_captures_meet_only_entries_of_their_own_paths(spark, monkeypatch):
+    joined = []
+    monkeypatch.setattr(url_lists, "join_common", lambda rows, facts, *more: joined.append(facts) or join_common(rows, facts, *more))
+    pages = spark.range(3000).selectExpr("id", "concat('http://one.example/a/', id) as url", "timestamp'2024-06-01' as fetched_at")
+    entries = pages.selectExpr("if(id % 2 = 0, 'even', 'odd') as list", "url as address", "timestamp'2024-01-01' as dated", "true as listed")
+    got = filter_captures(pages, entries.unionByName(entries.limit(1).selectExpr("'all' as list", "'one.example/a' as address", "dated", "listed")))
+    assert all(r.lists == ["all", "odd" if r.id % 2 else "even"] for r in got.collect())
+    assert joined[0].agg(F.max(F.size(joined[0].columns[-1]))).first()[0] == 2
