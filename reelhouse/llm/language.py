@@ -229,5 +229,10 @@ def identify_languages(docs: DataFrame, learn_from: Column, vocabulary: str | No
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the texts in which no language can be told; learns from all rows with a ``lang``."""
+    """``docs`` without the texts in which no language can be told; learns from all rows with a ``lang``.
+
+    Without any such row, all texts with a letter stay.
+    """
+    if docs.where("lang is not null").isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return identify_languages(docs, F.lit(True)).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)

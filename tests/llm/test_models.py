@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm import url_lists
 from reelhouse.llm.groups import join_common
-from reelhouse.llm.language import distinct_words, identify_languages, load_pieces
+from reelhouse.llm.language import distinct_words, identify_languages, keep_identified, load_pieces
 from reelhouse.llm.pages import extract_pages
 from reelhouse.llm.quality import score_quality
 from reelhouse.llm.queries import document_languages, document_quality
@@ -44,6 +44,11 @@ def test_texts_without_letters_have_no_language(spark):
     assert {r.lang_pred for r in identify_languages(rows, F.lit(False)).collect()} == {"und"}
 
 
+def test_texts_with_letters_stay_if_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "Tea", None), (2, "12 %", None), (3, None, None), (4, "чай", None)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in keep_identified(docs).collect()) == [1, 4]
+
+
 def test_quality_of_documents_held_out(spark, sf_mid):
     rows = document_quality(spark, sf_mid).join(spark.read.parquet(f"{sf_mid}/labels.parquet"), "doc_id").where("held_out")
     shares = rows.groupBy("quality").agg(F.avg((F.col("quality") == F.col("predicted")).cast("int")).alias("right")).collect()
