@@ -296,6 +296,50 @@ def genre_stats(spark: SparkSession, source_dir: str) -> DataFrame:
                                                                           "total_revenue", *s[4:])
 
 
+# ---------------------------------------------------------------- resolving and tracing
+
+
+def duplicate_movies_resolve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One master id for every movie stored under several ids."""
+    from reelhouse.plans.resolve import duplicate_movies
+    return duplicate_movies(Warehouse(spark, source_dir).stg_movies, _store(spark, "duplicate_movies"))
+
+
+def name_variants_resolve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One preferred spelling for every person, genre, company, country or language spelled in several ways."""
+    from reelhouse.plans.resolve import name_variants
+    return name_variants(Warehouse(spark, source_dir).movies_raw, _store(spark, "name_variants"))
+
+
+def actor_network_influence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Influence of every actor in the network of co-actors."""
+    from reelhouse.plans.network import actor_influence
+    return actor_influence(Warehouse(spark, source_dir).stg_links("cast"), _store(spark, "actor_network"))
+
+
+def movie_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every movie value that a drop changed, appended drop by drop."""
+    from reelhouse.plans.changes import log_changes
+    w = Warehouse(spark, source_dir)
+    return log_changes(_store(spark, "movie_changes"), w.feed, w.loads)
+
+
+def late_export_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Movies whose newer values were overwritten by an older export; the whole repaired raw table is written."""
+    from reelhouse.plans.repair import repaired_raw
+    w = Warehouse(spark, source_dir)
+    repaired = _store(spark, "repaired").write_once(repaired_raw(w.feed, w.loads), "raw")
+    return repaired.where("stale_load_id <> _load_id").select(
+        "id", "stale_load_id", F.col("_load_id").alias("load_id"), "title", "status", "vote_average", "vote_count", "revenue",
+        "genres", "imdb_rating", "imdb_votes")
+
+
+def release_season_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Box office, profit and ratings by release year and season."""
+    from reelhouse.plans.reports import season_report
+    return season_report(Warehouse(spark, source_dir, shared=True).performance)
+
+
 # ---------------------------------------------------------------- histories
 
 
