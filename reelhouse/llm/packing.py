@@ -2,7 +2,7 @@
 
 Documents are dealt into buckets.  In each bucket, every source is a queue, and
 deficit round robin fills one sequence after another: each sequence adds every
-source's share of its tokens to the source's deficit, and the sources in the largest deficit are
+source's share of the whole corpus to the source's deficit, and the sources in the largest deficit are
 served.  Deficits carry over from sequence to sequence and from bucket to bucket.
 """
 
@@ -14,7 +14,6 @@ from collections import deque
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,32 +26,20 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SPECIAL, SPECIAL_ID = "<|endoftext|>", 50256
 END_ID = 1
 BUCKET_BYTES = 4 << 20
-REMEMBERED = 100_000
 #: A source is served at least this many tokens at a time, if it has them.
 QUANTUM = 256
 
 
-class Tokens(dict):
-    """Token ids of text pieces as little-endian 32-bit numbers, remembered for the most recent ones."""
+class Tokens:
+    """Token ids of whole texts as little-endian 32-bit numbers."""
 
     def __init__(self, path: str) -> None:
-        super().__init__()
-        self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=load_tiktoken_bpe(path), special_tokens={})
-        self.find = regex.compile(PATTERN).findall
-        self.special = np.array([SPECIAL_ID], "<u4").tobytes()
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.encoding.encode_ordinary(piece), "<u4").tobytes()
-        if len(self) >= REMEMBERED:
-            self.clear()
-        if len(piece) <= 64:
-            self[piece] = ids
-        return ids
+        self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=load_tiktoken_bpe(path), special_tokens={SPECIAL: SPECIAL_ID})
 
     def encode(self, text: str | None) -> bytes:
         """All ids of a whole text; the special token's name in a text is that token."""
-        parts = ((text or "").encode("utf-8", "replace").decode()).split(SPECIAL)
-        return self.special.join(b"".join(map(self.__getitem__, self.find(part))) for part in parts)
+        text = (text or "").encode("utf-8", "replace").decode()
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 
 _LOADED: dict[str, Tokens] = {}
@@ -66,15 +53,14 @@ def tokens(folder: str | None) -> Tokens:
     return _LOADED[path]
 
 
-def fill(queues: list[list[tuple[int, int]]], deficits: np.ndarray, length: int) -> list[tuple[int, int, int, int, int]]:
+def fill(queues: list[list[tuple[int, int]]], share: np.ndarray, deficits: np.ndarray, length: int) -> list[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, sequence, offset) that fill sequences from queues of (document, tokens).
 
-    ``deficits`` holds the tokens that each queue is owed before the first sequence.
-    A queue's share of every sequence is its share of all tokens here.
+    ``share`` is each queue's target part of every sequence, and ``deficits`` holds the
+    tokens that it is owed before the first one.
     """
     waiting = [deque(q) for q in queues]
     left = np.array([sum(n for _, n in q) for q in queues], float)
-    share = left / max(left.sum(), 1)
     owed, at, out, sequence = deficits.astype(float), [0] * len(queues), [], 0
     while left.sum() > 0:
         owed += share * length
@@ -113,11 +99,10 @@ def _pack(length: int, folder: str | None, with_ids: bool):
         queues = {s: [] for s in names}
         for i, source in enumerate(sources):
             queues[source].append((i, sizes[i]))
-        debt = dict(zip(owed["owed_source"].to_pylist(), owed["owed"].to_pylist()))
+        debt = {source: (share, due) for source, share, due in zip(*(owed[c].to_pylist() for c in ("owed_source", "share", "owed")))}
         per_byte = sum(sizes) / max(1, sum(docs["size"].to_pylist()))
-        limit = length * len(names)
-        deficits = np.clip([per_byte * (debt.get(s) or 0) for s in names], -limit, limit)
-        row, start, n, sequence, offset = np.array(fill(list(queues.values()), deficits, length), np.int64).T
+        share, deficits = np.array([debt[s] for s in names]).T
+        row, start, n, sequence, offset = np.array(fill(list(queues.values()), share, per_byte * deficits, length), np.int64).T
         pieces = [ids[i][4 * a:4 * (a + b)] for i, a, b in zip(row, start, n)]
         first = docs["bucket"][0].as_py() << 32
         return pa.table([docs["doc_id"].take(pa.array(row)), start, n, [zlib.crc32(p) for p in pieces], np.array(sizes)[row],
@@ -148,7 +133,7 @@ def pack_sequences(docs: DataFrame, length: int = 2048, vocabulary: str | None =
     owed = (sums.withColumn("served", F.sum("size").over(earlier("source")))
             .join(totals.select("bucket", "before"), "bucket")
             .join(shares.select(F.col("source").alias("name"), share.alias("share")), F.col("source").eqNullSafe(F.col("name")))
-            .select(F.col("bucket").alias("owed_bucket"), F.col("source").alias("owed_source"), (F.col("share") * F.col("before") - F.col("served")).alias("owed")))
+            .select(F.col("bucket").alias("owed_bucket"), F.col("source").alias("owed_source"), "share", (F.col("share") * F.col("before") - F.col("served")).alias("owed")))
     return rows.groupBy("bucket").cogroup(owed.groupBy("owed_bucket")).applyInArrow(
         _pack(length, vocabulary, with_ids),
         "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary")

@@ -12,9 +12,12 @@ from reelhouse.llm.near_vectors import near_vectors
 from reelhouse.llm.packing import pack_sequences
 from reelhouse.llm.pages import extract_pages
 from reelhouse.llm.passages import remove_repeats
+from reelhouse.llm.prefix_trie import prefix_trie
 from reelhouse.llm.quality import score_quality
+from reelhouse.llm.ranked_search import best_documents
 from reelhouse.llm.tables import stored, table
 from reelhouse.llm.top_scores import top_scores
+from reelhouse.llm.toxicity import score_toxicity
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -73,3 +76,18 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_pages(table(spark, sf_dir, "pages"))
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels of three quarters of them."""
+    return score_toxicity(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"), ~_held_out(4, 2))
+
+
+def conversation_prefixes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every distinct start of a conversation, with what storing it once saves."""
+    return prefix_trie(table(spark, sf_dir, "conversations"))
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return best_documents(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"), k=20)
