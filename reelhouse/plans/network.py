@@ -9,8 +9,8 @@ from reelhouse.operators.joins import COMMON_KEYS
 from reelhouse.sources.store import TableStore
 
 DAMPING = 0.85
-#: Steps end when no value has changed by more than this share of itself.
-TOLERANCE = 1e-4
+#: Steps end when none would change a value by more than this share of it; errors are at most about seven times as large.
+TOLERANCE = 5e-4
 
 
 def co_actors(cast: DataFrame) -> DataFrame:
@@ -21,19 +21,19 @@ def co_actors(cast: DataFrame) -> DataFrame:
 
 
 def _step(links: DataFrame, common: DataFrame, state: DataFrame, base: float, damping: float) -> DataFrame:
-    """One step of influence from every actor to all co-actors.
+    """``state`` with ``flow``, what every actor gets from all co-actors in one step.
 
     An actor gives each shared movie the same part of its influence.  A movie's
     parts go to everyone in it but their giver, so a step needs the links of movies
     and actors only, not the pairs of actors.
     """
-    given = state.select("actor_name", "movies", "weight", (F.col("influence") / F.col("weight")).alias("part"))
+    given = state.select("actor_name", "weight", "before", (F.col("influence") / F.col("weight")).alias("part"))
     few = F.broadcast(given.join(F.broadcast(common), "actor_name", "left_semi"))
     parts = links.where("common").join(few, "actor_name").unionByName(links.where("not common").join(given, "actor_name"))
     received = F.sum("part").over(Window.partitionBy("movie_id")) - F.col("part")
     return (parts.withColumn("received", received).groupBy("actor_name")
-            .agg(F.first("movies").alias("movies"), F.first("weight").alias("weight"),
-                 (base + damping * F.sum("received")).alias("influence")))
+            .agg(F.first("weight").alias("weight"), F.first("before").alias("before"),
+                 F.first(F.col("part") * F.col("weight")).alias("influence"), (base + damping * F.sum("received")).alias("flow")))
 
 
 def actor_influence(stg_cast: DataFrame, store: TableStore, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
@@ -41,8 +41,8 @@ def actor_influence(stg_cast: DataFrame, store: TableStore, damping: float = DAM
 
     An actor passes ``damping`` of its influence on to its co-actors, in
     proportion to the movies they share; everyone gets an equal part of the rest.
-    Influence is found by repeated steps from the share of all movie links, which
-    is where it would settle without that rest.  The pairs of co-actors are written
+    Sharing movies is mutual, so steps can be accelerated by Chebyshev's method: a
+    dozen of them do what forty plain ones would.  The pairs of co-actors are written
     to ``store`` as the table ``co_actors``.  The links of very common actors stay spread.
     """
     cast = stg_cast.where("person_name <> ''").select("movie_id", F.col("person_name").alias("actor_name")).distinct()
@@ -59,11 +59,13 @@ def actor_influence(stg_cast: DataFrame, store: TableStore, damping: float = DAM
     n, total = actors.agg(F.count(F.lit(1)), F.sum("weight")).first()
     if not n:
         return known.withColumn("influence", F.lit(0.0))
-    state = store.write_once(actors.withColumn("influence", F.col("weight") / F.lit(float(total))), "influence")
+    start = F.col("weight") / F.lit(float(total))
+    state = store.write_once(actors.select("actor_name", "weight", start.alias("influence"), start.alias("before")), "influence")
+    pace = 1.0
     while True:
-        after = store.write_once(_step(links, common, state, (1 - damping) / n, damping), "influence")
-        change = after.join(state.select("actor_name", F.col("influence").alias("before")), "actor_name").agg(
-            F.max(F.abs(F.col("influence") / F.col("before") - 1))).first()[0]
-        state = after
-        if change <= tolerance:
-            return known.join(state.select("actor_name", "influence"), "actor_name")
+        step = store.write_once(_step(links, common, state, (1 - damping) / n, damping), "influence")
+        if step.agg(F.max(F.abs(F.col("influence") / F.col("flow") - 1))).first()[0] <= tolerance:
+            return known.join(step.select("actor_name", F.col("flow").alias("influence")), "actor_name")
+        state = step.select("actor_name", "weight", (F.col("before") + pace * (F.col("flow") - F.col("before"))).alias("influence"),
+                            F.col("influence").alias("before"))
+        pace = 1 / (1 - damping ** 2 / (2 if pace == 1 else 4 / pace))
