@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tiktoken.load import load_tiktoken_bpe
 
+from reelhouse.functions.typing import zero_if_null
 from reelhouse.llm.tables import parts_for, text_bytes
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -133,7 +134,7 @@ def pack_sequences(docs: DataFrame, length: int = 2048, vocabulary: str | None =
     owed = (sums.withColumn("served", F.sum("size").over(earlier("source")))
             .join(totals.select("bucket", "before"), "bucket")
             .join(shares.select(F.col("source").alias("name"), share.alias("share")), F.col("source").eqNullSafe(F.col("name")))
-            .select(F.col("bucket").alias("owed_bucket"), F.col("source").alias("owed_source"), "share", (F.col("share") * F.col("before") - F.col("served")).alias("owed")))
+            .select(F.col("bucket").alias("owed_bucket"), F.col("source").alias("owed_source"), "share", (F.col("share") * zero_if_null("before") - zero_if_null("served")).alias("owed")))
     return rows.groupBy("bucket").cogroup(owed.groupBy("owed_bucket")).applyInArrow(
         _pack(length, vocabulary, with_ids),
         "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary")
