@@ -23,7 +23,7 @@ WINDOW, STEP = 32, 24
 WORD_SIZE, STATE, ATTENTION = 8, 8, 8
 WORDS, PIECES = 20_000, 1 << 16
 #: The network learns from up to this many texts of each class, none above ``LEARN_BYTES``.
-LEARN_TEXTS, LEARN_BYTES = 1500, 32_768
+LEARN_TEXTS, LEARN_BYTES = 1000, 32_768
 #: Words and pieces in fewer of these texts say nothing.
 LEAST_TEXTS = 5
 #: Each round takes at least ``STEPS`` steps, so that a few texts suffice.
@@ -248,10 +248,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, thres
     """
     known = (labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id")
              .agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("_most")).where("toxic = _most").select("doc_id", "toxic"))
-    usable = docs.where(learn_from & F.col("text").isNotNull() & (F.octet_length("text") <= LEARN_BYTES)).select("doc_id", "text")
-    labelled = usable.join(known, "doc_id")
-    rows = [r for value in (0, 1) for r in labelled.where(F.col("toxic") == value)
-            .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(LEARN_TEXTS).collect()]
+    usable = docs.where(learn_from & F.col("text").isNotNull() & (F.octet_length("text") <= LEARN_BYTES))
+    labelled = usable.select("doc_id").join(known, "doc_id")
+    drawn = [labelled.where(F.col("toxic") == value).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(LEARN_TEXTS) for value in (0, 1)]
+    rows = usable.select("doc_id", "text").join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id").orderBy("doc_id", "text").limit(
+        2 * LEARN_TEXTS).collect()
     rows = [r for r in rows if any(len(p.hashes) for p in terms([r["text"]]))]
     toxic = np.array([r["toxic"] == 1 for r in rows], bool)
     net = train([r["text"] for r in rows], toxic) if 0 < toxic.sum() < len(toxic) else None
