@@ -3,8 +3,8 @@
 Two ways to get the same history:
 
 * **drop by drop** (``*_by_drop``): the daily job's form.  Each drop's source
-  state is applied with :func:`scd2_snapshot` and the history is written after
-  every drop, which also cuts the lineage between drops.
+  state is applied with :func:`scd2_snapshot` to the versions it can change, and
+  only those are written.
 * **rebuild** (``*_history``): the whole history computed from the feed in one
   pass.  A movie's dimension row only changes on a drop that delivers it, so
   versions can only open at its deliveries; a window over each movie's (few)
@@ -22,6 +22,7 @@ from reelhouse.functions.keys import name_key
 from reelhouse.operators.scd2 import META, first_seen_history, scd2_rebuild, scd2_snapshot
 from reelhouse.plans import dimensions, staging
 from reelhouse.sources.feed import drop_sequence
+from reelhouse.sources.ledger import Ledger
 from reelhouse.sources.store import TableStore
 
 # Columns whose change opens a new movie version; the rest freeze at the version's start.
@@ -105,7 +106,7 @@ def _drops(loads: DataFrame) -> list[tuple[str, object]]:
 
 def movies_snapshot_by_drop(feed: DataFrame, loads: DataFrame, store: TableStore, table: str,
                             hard_deletes: bool = False, start: DataFrame | None = None) -> DataFrame:
-    """Apply the drops one by one to the movie history, writing it after each drop.
+    """Apply the drops one by one to the movie history, writing what changes after each drop.
 
     The source of a drop is the movies that drop delivers, typed.  Without hard
     deletes this is the same as the whole dimension after the drop: a movie the
@@ -113,17 +114,27 @@ def movies_snapshot_by_drop(feed: DataFrame, loads: DataFrame, store: TableStore
     deletes it is exactly the drop's source: undelivered movies are closed.
     ``start`` continues an existing history.
     """
-    history = start
+    ledger = Ledger(store, {table: ("movies", "movie_id")})
+    if start is not None:
+        ledger.begin("start")
+        ledger.add(table, start)
     for load_id, run_at in _drops(loads):
-        source = movie_deliveries(feed, only=load_id)
-        history = scd2_snapshot(history, source, ["movie_id"], TRACKED, run_at, hard_deletes=hard_deletes)
-        history = store.write(history, table, load_id)
+        ledger.begin(load_id)
+        source, before = store.write_once(movie_deliveries(feed, only=load_id), "delivered"), ledger.read(table)
+        if before is not None:
+            touched = source.select("movie_id")
+            if hard_deletes:
+                touched = touched.unionByName(before.where("valid_to is null").select("movie_id"))
+            before = before.join(touched, "movie_id", "left_semi")
+        part = ledger.add(table, scd2_snapshot(before, source, ["movie_id"], TRACKED, run_at, hard_deletes=hard_deletes))
+        if before is not None:
+            ledger.touch("movies", part.select("movie_id"))
         store.commit(load_id)
-    return history
+    return ledger.read(table)
 
 
 def names_snapshot_by_drop(feed: DataFrame, loads: DataFrame, store: TableStore, kind: str) -> DataFrame:
-    """Apply the drops one by one to a name history, writing it after each drop.
+    """Apply the drops one by one to a name history, writing each drop's new names.
 
     The key is the only checked column and names never close, so a drop can only
     open versions for names it lists.  A name first listed in drop L has all its
@@ -131,14 +142,15 @@ def names_snapshot_by_drop(feed: DataFrame, loads: DataFrame, store: TableStore,
     carries the same values for it as the whole dimension after L.  Each step thus
     reads one drop, not every drop before it.
     """
-    name = NAME_DIMENSIONS[kind][1]
-    history = None
+    name, table = NAME_DIMENSIONS[kind][1], f"{kind}_snapshot"
+    ledger = Ledger(store, {})
     for load_id, run_at in _drops(loads):
-        source = name_dimension_of(staging.movie_candidates(feed, only=load_id), kind)
-        history = scd2_snapshot(history, source, [name], [name], run_at)
-        history = store.write(history, f"{kind}_snapshot", load_id)
+        ledger.begin(load_id)
+        source, known = name_dimension_of(staging.movie_candidates(feed, only=load_id), kind), ledger.read(table)
+        new = source if known is None else source.join(known.select(name), name, "left_anti")
+        ledger.add(table, scd2_snapshot(None, new, [name], [name], run_at))
         store.commit(load_id)
-    return history
+    return ledger.read(table)
 
 
 def inherited_history(versions: DataFrame) -> DataFrame:

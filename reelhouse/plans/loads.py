@@ -183,10 +183,10 @@ def upsert_dim_movies(store: TableStore, feed: DataFrame, load_id: str) -> DataF
     earlier = feed.where(F.col("load_id") < F.lit(load_id))
     target = store.write(dim_movies(staging.stg_movies(staging.movies_raw(earlier))), "dim_movies", "before")
     store.commit("before")
-    now = staging.stg_movies(staging.movies_raw(feed.where(F.col("load_id") <= F.lit(load_id))))
-    delta = dim_movies(now.where(F.col("_load_id") == F.lit(load_id)))
+    delivered = store.write_once(staging.movie_candidates(feed, only=load_id), "delivered")
+    delta = dim_movies(staging.stg_movies(delivered))
     # movies whose latest row no longer types cleanly leave the dimension
-    delivered = staging.movie_candidates(feed, only=load_id).select(F.col("id").alias("movie_id"))
+    delivered = delivered.select(F.col("id").alias("movie_id"))
     kept_target = target.join(delivered, "movie_id", "left_anti")
     upserted = merge_upsert(kept_target, delta, ["movie_sk"])
     out = store.write(upserted, "dim_movies", load_id)

@@ -1,78 +1,112 @@
 """The daily job: apply one drop through every layer of the warehouse.
 
-Per drop, in order: land and merge the drop into the raw table, bring
-``movies_raw`` up to date incrementally (only raw rows newer than its
-high-water mark or unknown to it), rebuild staging and dimensions from it,
-advance the histories with the new dimension state, rebuild the facts, and run
-the quality rules.  Every table is written under the drop's version and the
-drop is committed last, so readers see either the previous drop's warehouse or
-the new one, never a mix.  The serving views then move to the committed tables.
+A drop can only change what the warehouse says about the movies it delivers and
+the names they list.  So each layer is computed for those alone and stored as one
+part of its table (:mod:`reelhouse.sources.ledger`): the rows written follow the
+size of the drop, not that of the warehouse.  The drop is committed last, so
+readers see either the previous drop's warehouse or the new one, never a mix.
+The serving views then move to the committed parts in one step.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import dim_dates
-from reelhouse.operators.merge import incremental_filter, merge_upsert, raw_merge
 from reelhouse.operators.scd2 import scd2_snapshot
 from reelhouse.plans import dimensions, facts, quality, staging
-from reelhouse.plans.history import NAME_BUILDERS, NAME_DIMENSIONS, TRACKED
+from reelhouse.plans.history import NAME_DIMENSIONS, TRACKED
 from reelhouse.plans.loads import drop_list, land
+from reelhouse.sources.ledger import Ledger
 from reelhouse.sources.store import TableStore
 
+FACTS = ["performance", "cast", "directors", "genres", "companies", "countries", "languages"]
+# name kind -> how its dimension is built from the links
+NAME_TABLES = {"actors": dimensions.dim_actors, "directors": dimensions.dim_directors,
+               "genres": lambda links: dimensions.dim_genres(staging.genre_names(links)), "companies": dimensions.dim_companies,
+               "countries": dimensions.dim_countries, "languages": dimensions.dim_languages}
+# table -> its scope and key; tables of one scope change together
+KEYS = ({"raw": ("raw", "id"), "movies_raw": ("movies", "id"), "stg_movies": ("movies", "id"), "dim_movies": ("movies", "movie_id"),
+         "movies_snapshot": ("movies", "movie_id")}
+        | {f"fact_movie_{fact}": ("movies", "movie_id") for fact in FACTS}
+        | {f"stg_{link}": ("movies", "movie_id") for link in staging.LINK_SPECS}
+        | {f"dim_{kind}": (kind, NAME_DIMENSIONS[kind][1]) for kind in NAME_TABLES})
+
+
+def _only(rows: DataFrame | None, key: str, keys: DataFrame) -> DataFrame | None:
+    """The rows of ``keys`` (one column)."""
+    return rows if rows is None else rows.join(keys.toDF(key), key, "left_semi")
+
+
+def _land_raw(ledger: Ledger, landed: DataFrame) -> DataFrame:
+    """The drop's rows of the raw table; known ids keep the row id of their first insert."""
+    known = ledger.read("raw")
+    if known is not None:
+        first = known.select("id", F.col("_row_id").alias("_first"))
+        landed = landed.join(first, "id", "left").withColumn("_row_id", F.coalesce("_first", "_row_id")).drop("_first")
+        ledger.touch("raw", landed.select("id"))
+    return ledger.add("raw", landed)
+
+
+def _refresh_names(ledger: Ledger, kind: str, movies: DataFrame, run_at) -> DataFrame:
+    """Replace the links of ``movies`` and bring the names they list, or used to, up to date; returns these links."""
+    link, name, _, _ = NAME_DIMENSIONS[kind]
+    column, build, before = staging.LINK_SPECS[link][1], NAME_TABLES[kind], ledger.read(f"stg_{link}")
+    links = ledger.add(f"stg_{link}", getattr(staging, f"stg_{link}")(movies) if link != "genres" else staging.links(movies, link))
+    current = ledger.read(f"stg_{link}")
+    if before is not None:
+        old = _only(before, "movie_id", movies.select("id"))
+        ledger.touch(kind, old.select(column).unionByName(links.select(column)))
+        current = _only(current, column, links.select(column).unionByName(old.select(column)).distinct())
+    ledger.add(f"dim_{kind}", build(current))
+    known, listed = ledger.read(f"{kind}_snapshot"), build(links)
+    new = listed if known is None else listed.join(known.select(name), name, "left_anti")
+    ledger.add(f"{kind}_snapshot", scd2_snapshot(None, new, [name], [name], run_at))
+    return links
+
 
 def refresh_drop(store: TableStore, feed: DataFrame, load_id: str, run_at) -> dict[str, DataFrame]:
-    """Apply drop ``load_id`` (history time ``run_at``) to every layer; returns the stored tables."""
-    w = store.write
-    out: dict[str, DataFrame] = {}
-    landed = land(store, feed, load_id)
-    raw = out["raw"] = w(raw_merge(store.current("raw"), landed), "raw", load_id)
-
-    prev_mr = store.current("movies_raw")
-    delta = incremental_filter(staging.movies_raw_from_raw(raw), prev_mr, ["id"])
-    mr = out["movies_raw"] = w(merge_upsert(prev_mr, delta, ["id"]), "movies_raw", load_id)
-
-    stg = out["stg_movies"] = w(staging.stg_movies(mr), "stg_movies", load_id)
-    for kind, build in [("cast", staging.stg_cast), ("directors", staging.stg_directors),
-                        ("companies", staging.stg_companies), ("countries", staging.stg_countries),
-                        ("languages", staging.stg_languages)]:
-        out[f"stg_{kind}"] = w(build(mr), f"stg_{kind}", load_id)
-    out["stg_genres"] = w(staging.stg_genres(mr), "stg_genres", load_id)
-
-    dim = out["dim_movies"] = w(dimensions.dim_movies(stg), "dim_movies", load_id)
-    names = {}
-    for kind, build in NAME_BUILDERS.items():
-        names[kind] = out[f"dim_{kind}"] = w(build(mr), f"dim_{kind}", load_id)
+    """Apply drop ``load_id`` (history time ``run_at``) to every layer; returns all tables as they are then."""
+    ledger = Ledger(store, KEYS)
+    ledger.begin(load_id)
+    raw = _land_raw(ledger, land(store, feed, load_id))
+
+    earlier = ledger.read("movies_snapshot")
+    movies = ledger.add("movies_raw", staging.movies_raw_from_raw(raw))
+    if earlier is not None:
+        ledger.touch("movies", movies.select("id"))
+    stg = ledger.add("stg_movies", staging.stg_movies(movies))
+    dim = ledger.add("dim_movies", dimensions.dim_movies(stg))
+    versions = ledger.add("movies_snapshot", scd2_snapshot(
+        _only(earlier, "movie_id", movies.select("id")), dim, ["movie_id"], TRACKED, run_at))
+    links = {kind: _refresh_names(ledger, kind, movies, run_at) for kind in NAME_TABLES}
+    names = {kind: ledger.read(f"{kind}_snapshot") for kind in NAME_TABLES}
+
+    ledger.add("fact_movie_performance", facts.fact_movie_performance(stg, versions))
+    ledger.add("fact_movie_cast", facts.fact_movie_cast(links["actors"], names["actors"], versions))
+    ledger.add("fact_movie_directors", facts.fact_movie_directors(links["directors"], names["directors"], versions))
+    ledger.add("fact_movie_genres", facts.fact_movie_genres(stg, names["genres"], versions))
+    for kind in facts.BRIDGE_LISTS:
+        ledger.add(f"fact_movie_{kind}", facts.fact_movie_bridge(stg, names[kind], versions, kind))
 
     if store.current("dim_dates") is None:
-        out["dim_dates"] = w(dim_dates(store.spark, as_of=str(run_at)), "dim_dates", load_id)
-
-    movie_hist = out["movies_snapshot"] = w(
-        scd2_snapshot(store.current("movies_snapshot"), dim, ["movie_id"], TRACKED, run_at),
-        "movies_snapshot", load_id)
-    hist = {}
-    for kind in NAME_BUILDERS:
-        key = NAME_DIMENSIONS[kind][1]
-        hist[kind] = out[f"{kind}_snapshot"] = w(
-            scd2_snapshot(store.current(f"{kind}_snapshot"), names[kind], [key], [key], run_at),
-            f"{kind}_snapshot", load_id)
-
-    perf = out["fact_movie_performance"] = w(facts.fact_movie_performance(stg, movie_hist),
-                                             "fact_movie_performance", load_id)
-    fcast = out["fact_movie_cast"] = w(facts.fact_movie_cast(out["stg_cast"], hist["actors"], movie_hist),
-                                       "fact_movie_cast", load_id)
-    out["fact_movie_directors"] = w(facts.fact_movie_directors(out["stg_directors"], hist["directors"],
-                                                               movie_hist), "fact_movie_directors", load_id)
-    fgen = out["fact_movie_genres"] = w(facts.fact_movie_genres(stg, hist["genres"], movie_hist),
-                                        "fact_movie_genres", load_id)
-    for kind in ["companies", "countries", "languages"]:
-        out[f"fact_movie_{kind}"] = w(facts.fact_movie_bridge(stg, hist[kind], movie_hist, kind),
-                                      f"fact_movie_{kind}", load_id)
-    out["quality_report"] = w(quality.quality_report(raw, mr, stg, dim, names["actors"], names["genres"],
-                                                     fcast, fgen, perf), "quality_report", load_id)
+        store.write(dim_dates(store.spark, as_of=str(run_at)), "dim_dates", load_id)
+    now = {name: ledger.read(name) for name in ledger.parts if not name.endswith(".keys")}
+    store.write(quality.quality_report(*[now[name] for name in (
+        "raw", "movies_raw", "stg_movies", "dim_movies", "dim_actors", "dim_genres", "fact_movie_cast", "fact_movie_genres",
+        "fact_movie_performance")]), "quality_report", load_id)
     store.commit(load_id)
-    return out
+    return warehouse_tables(store)
+
+
+def warehouse_tables(store: TableStore) -> dict[str, DataFrame]:
+    """Every committed table of a warehouse as it is now."""
+    ledger = Ledger(store, KEYS)
+    return ({name: store.spark.read.parquet(path) for name, path in store.current_paths().items()}
+            | {name: ledger.read(name) for name in ledger.parts if not name.endswith(".keys")})
 
 
 def refresh_all(spark: SparkSession, store: TableStore, feed: DataFrame, loads: DataFrame) -> dict[str, DataFrame]:
@@ -86,7 +120,7 @@ def refresh_all(spark: SparkSession, store: TableStore, feed: DataFrame, loads:
         if load_id not in done:
             refresh_drop(store, feed, load_id, times[load_id])
     publish_views(store)
-    return {name: spark.read.parquet(path) for name, path in store.current_paths().items()}
+    return warehouse_tables(store)
 
 
 SERVING_TABLES = ["dim_movies", "dim_dates", "dim_genres", "dim_companies", "dim_countries", "dim_languages",
@@ -94,14 +128,37 @@ SERVING_TABLES = ["dim_movies", "dim_dates", "dim_genres", "dim_companies", "dim
                   "fact_movie_companies", "fact_movie_countries", "fact_movie_languages"]
 
 
+PARTS_VIEW = "serving_parts"
+
+
+def _view_text(store: TableStore, name: str, columns: list[str]) -> str:
+    """What a serving view selects: the rows of its current parts, without those that later parts replace."""
+    current = lambda table: f"a IN (SELECT part FROM {PARTS_VIEW} WHERE table_name = '{table}')"
+    rows = f"SELECT {', '.join(columns)} FROM parquet.`{store.root}/{name}` WHERE {current(name)}"
+    scope, key = KEYS.get(name, ("", ""))
+    if f"{scope}.keys" not in Ledger(store, KEYS).parts:
+        return rows
+    return (f"SELECT {', '.join(columns)} FROM ({rows.replace(' FROM', ', _part FROM', 1)}) LEFT JOIN "
+            f"(SELECT key, max(_part) AS _last FROM parquet.`{store.root}/{scope}.keys` WHERE {current(f'{scope}.keys')} GROUP BY key) "
+            f"ON {key} <=> key WHERE _last IS NULL OR _part >= _last")
+
+
 def publish_views(store: TableStore) -> list[str]:
     """Publish the committed serving tables as read views named ``view_<table>``; returns the view names.
 
-    The views are entries of the session's catalog.  With a shared metastore they
-    outlast the session, and reporting tools see them.
+    The views read the parts that the view ``serving_parts`` lists.  Once they
+    exist, replacing that one view moves all of them to a new drop at once, so a
+    reader never sees old tables beside new ones.  They are entries of the
+    session's catalog: with a shared metastore they outlast the session.
     """
-    paths = store.current_paths()
-    names = [name for name in SERVING_TABLES if name in paths]
+    spark, tables = store.spark, warehouse_tables(store)
+    names = [name for name in SERVING_TABLES if name in tables]
+    parts = Ledger(store, KEYS).parts | {name: [path] for name, path in store.current_paths().items()}
+    rows = ", ".join(f"('{name}', '{path.rsplit('a=', 1)[1]}')" for name, paths in parts.items() for path in paths)
+    spark.sql(f"CREATE OR REPLACE VIEW {PARTS_VIEW} AS SELECT * FROM VALUES {rows} AS t(table_name, part)")
     for name in names:
-        store.spark.sql(f"CREATE OR REPLACE VIEW view_{name} AS SELECT * FROM parquet.`{paths[name]}`")
+        text = _view_text(store, name, tables[name].columns)
+        mark = hashlib.md5(text.encode()).hexdigest()
+        if not spark.catalog.tableExists(f"view_{name}") or spark.catalog.getTable(f"view_{name}").description != mark:
+            spark.sql(f"CREATE OR REPLACE VIEW view_{name} COMMENT '{mark}' AS {text}")
     return [f"view_{name}" for name in names]

@@ -167,10 +167,14 @@ def stg_languages(movies_raw_df: DataFrame) -> DataFrame:
     return links(movies_raw_df, "languages")
 
 
-def stg_genres(movies_raw_df: DataFrame) -> DataFrame:
-    """Distinct non-blank genre names with the greatest load id of a movie listing each.
+def genre_names(genre_links: DataFrame) -> DataFrame:
+    """Distinct genre names with the greatest load id of a movie listing each.
 
     A partial aggregation per genre keeps the shuffle at one row per genre and mapper.
     """
-    return (links(movies_raw_df, "genres").groupBy("genre_name")
-            .agg(F.max("_load_id").alias("_load_id")))
+    return genre_links.groupBy("genre_name").agg(F.max("_load_id").alias("_load_id"))
+
+
+def stg_genres(movies_raw_df: DataFrame) -> DataFrame:
+    """Distinct non-blank genre names with the greatest load id of a movie listing each."""
+    return genre_names(links(movies_raw_df, "genres"))

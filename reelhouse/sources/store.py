@@ -68,7 +68,7 @@ class TableStore:
         The written table is staged: it becomes current for readers of the commit
         log only when :meth:`commit` records the version.
         """
-        path = self.path(table, version, uuid.uuid4().hex[:8])
+        path = self.path(table, version, f"x{uuid.uuid4().hex[:12]}")
         df.write.mode("errorifexists").parquet(path)
         self._staged[table] = path
         return self.spark.read.parquet(path)
