@@ -7,7 +7,7 @@ work is one shuffle of the target and the delta by key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,18 +90,37 @@ def delete_insert(target: DataFrame | None, delta: DataFrame, keys: list[str]) -
     return kept.unionByName(delta.select(*target.columns))
 
 
+def converted(column: str, have: T.DataType, want: T.DataType) -> Column:
+    """A stored value in another type, or NULL if it can't be written in it; ``'120.0'`` is the whole number 120."""
+    value = F.col(column)
+    if isinstance(have, T.StringType) and isinstance(want, T.IntegralType):
+        number = F.trim(value).try_cast("decimal(38,6)")
+        return F.when(number == F.floor(number), number).try_cast(want)
+    return value.try_cast(want)
+
+
 def schema_sync(target: DataFrame, schema: T.StructType) -> DataFrame:
     """Align a stored table to a new shape.
 
     Columns of ``schema`` missing from the target are added as NULL, columns the
-    schema no longer has are dropped, and kept columns are cast to their new type
-    (a stored value that does not convert becomes NULL).
+    schema no longer has are dropped, and kept columns are converted to their new type.
+    A stored value that does not convert becomes NULL; :func:`unconverted` lists them.
+    """
+    have = {f.name: f.dataType for f in target.schema.fields}
+    return target.select(*[(converted(f.name, have[f.name], f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
+                           for f in schema.fields])
+
+
+def unconverted(target: DataFrame, schema: T.StructType, key: str) -> DataFrame:
+    """Every stored value that :func:`schema_sync` can't convert: the row's ``key``, ``column_name``, ``value`` and ``wanted_type``.
+
+    Blank cells mean "unknown" in any type, so they are no loss.
     """
-    have = set(target.columns)
-    out = []
-    for f in schema.fields:
-        if f.name in have:
-            out.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
-        else:
-            out.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return target.select(*out)
+    have = {f.name: f.dataType for f in target.schema.fields}
+    lost = [F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("value"), F.lit(f.dataType.simpleString()).alias("wanted_type"),
+                     converted(f.name, have[f.name], f.dataType).isNull().alias("lost"))
+            for f in schema.fields if f.name in have and have[f.name] != f.dataType]
+    if not lost:
+        return target.limit(0).select(key, *[F.lit("").alias(c) for c in ("column_name", "value", "wanted_type")])
+    return (target.select(key, F.explode(F.array(*lost)).alias("cell")).where("cell.lost and trim(cell.value) <> ''")
+            .select(key, "cell.column_name", "cell.value", "cell.wanted_type"))

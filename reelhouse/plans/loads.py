@@ -14,7 +14,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.merge import delete_insert, incremental_filter, merge_upsert, raw_merge
+from reelhouse.functions.keys import surrogate_key
+from reelhouse.operators.merge import delete_insert, incremental_filter, merge_upsert, raw_merge, schema_sync, unconverted
 from reelhouse.plans import staging
 from reelhouse.plans.dimensions import dim_movies
 from reelhouse.plans.quality import validation_reasons
@@ -199,11 +200,23 @@ def quarantine_invalid(store: TableStore, feed: DataFrame) -> DataFrame:
     return store.write_once(validation_reasons(feed), "quarantine")
 
 
-def evolve_and_merge(target: DataFrame, batch: DataFrame) -> DataFrame:
+def landed_as_delivered(records: DataFrame, load_id: str) -> DataFrame:
+    """One drop of any shape as the landing table holds it: copies collapsed, repeated ids rejected, rows stamped."""
+    place, given = F.struct("file_name", "line_number"), ("load_id", "file_name", "line_number", "id")
+    cells = [c for c in records.columns if c not in given]
+    return (records.groupBy("id").agg(F.min(place).alias("place"), F.max(place).alias("last"), *[F.first(c).alias(c) for c in cells])
+            .where("place = last").select("id", *cells, F.lit(load_id).alias("_load_id"), surrogate_key(F.col("id"), F.lit(load_id)).alias("_row_id")))
+
+
+def evolve_and_merge(store: TableStore, target: DataFrame, batch: DataFrame, load_id: str) -> DataFrame:
     """Merge a batch whose columns changed: align the stored table to the batch's shape, then merge.
 
     New columns are NULL for stored rows, dropped columns disappear and retyped
-    columns are cast to their new type.
+    columns are converted.  Stored values that don't convert are written to the
+    quarantine ``unconverted`` before they are lost, unless the batch replaces their row anyway.
     """
-    from reelhouse.operators.merge import schema_sync
-    return raw_merge(schema_sync(target, batch.schema), batch)
+    kept = target.join(batch.select("id"), "id", "left_anti")
+    store.write_part(unconverted(kept, batch.schema, "id"), "unconverted", load_id)
+    merged = store.write(raw_merge(schema_sync(target, batch.schema), batch), "raw", load_id)
+    store.commit(load_id)
+    return merged

@@ -92,14 +92,15 @@ def refresh_drop(store: TableStore, feed: DataFrame, load_id: str, run_at) -> di
     for kind in facts.BRIDGE_LISTS:
         ledger.add(f"fact_movie_{kind}", facts.fact_movie_bridge(stg, names[kind], versions, kind))
 
-    if store.current("dim_dates") is None:
-        store.write(dim_dates(store.spark, as_of=str(run_at)), "dim_dates", load_id)
+    dates = store.current("dim_dates")
+    if dates is None:
+        dates = store.write(dim_dates(store.spark, as_of=str(run_at)), "dim_dates", load_id)
     now = {name: ledger.read(name) for name in ledger.parts if not name.endswith(".keys")}
-    store.write(quality.quality_report(*[now[name] for name in (
+    report = store.write(quality.quality_report(*[now[name] for name in (
         "raw", "movies_raw", "stg_movies", "dim_movies", "dim_actors", "dim_genres", "fact_movie_cast", "fact_movie_genres",
         "fact_movie_performance")]), "quality_report", load_id)
     store.commit(load_id)
-    return warehouse_tables(store)
+    return now | {"dim_dates": dates, "quality_report": report}
 
 
 def warehouse_tables(store: TableStore) -> dict[str, DataFrame]:

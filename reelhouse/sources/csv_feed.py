@@ -18,7 +18,9 @@ number of files in a drop.
 
 from __future__ import annotations
 
+import csv
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +34,14 @@ QUOTED = r'"[^"]*"'
 
 
 def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The files under ``path`` by the column names of their headers; only first lines are read."""
+    """The files under ``path`` by the column names of their headers, found in one job; files without a line are left out."""
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    first = (lines.withColumn("place", F.monotonically_increasing_id()).where("start = 0 and value <> ''").groupBy("file")
+             .agg(F.min_by("value", "place").alias("header")))
     found: dict[tuple[str, ...], list[str]] = {}
-    for file in sorted(spark.read.text(path).inputFiles()):
-        found.setdefault(tuple(spark.read.options(header=True, escape='"').csv(file).columns), []).append(file)
+    for row in first.orderBy("file").collect():
+        header = next(csv.reader([row["header"].removeprefix("\ufeff")]))
+        found.setdefault(tuple(header), []).append(unquote(row["file"]))
     return found
 
 
@@ -60,7 +66,7 @@ def _scan_files(spark: SparkSession, path: str, files: list[str], header: list[s
                    columnNameOfCorruptRecord=CORRUPT, basePath=path)
           .csv(files))
     if file_col not in df.columns:
-        df = df.withColumn(file_col, F.col("_metadata.file_name"))
+        df = df.withColumn(file_col, F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))))
     unquoted = F.regexp_replace(F.col(CORRUPT), QUOTED, "")
     n_cells = F.when(F.col(CORRUPT).isNull(), F.lit(len(header))).otherwise(
         F.size(F.split(unquoted, ",")))

@@ -36,6 +36,8 @@ REQUIRED = ["id", "title", "release_date"]
 FEED_TABLE = "movie_feed"
 LOADS_TABLE = "feed_loads"
 VERSIONS_TABLE = "movie_versions"
+# A later drop, delivered with other columns and types.
+RESHAPED_TABLE = "feed_reshaped"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

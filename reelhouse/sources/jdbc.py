@@ -13,12 +13,12 @@ def jdbc_sink(df: DataFrame, url: str, table: str, mode: str = "overwrite",
               properties: dict[str, str] | None = None, connections: int = MAX_CONNECTIONS) -> None:
     """Write ``df`` into ``table`` of the database at ``url``.
 
-    The frame is coalesced to at most ``connections`` partitions (never more than
-    it has) so a large table does not open thousands of database connections at once.
+    The rows are dealt out to ``connections`` partitions, so a large table does not
+    open thousands of database connections at once.  The work before the write keeps all its tasks.
     """
     props = {"batchsize": str(BATCH_SIZE)}
     props.update(properties or {})
-    df.coalesce(connections).write.jdbc(url=url, table=table, mode=mode, properties=props)
+    df.repartition(connections).write.jdbc(url=url, table=table, mode=mode, properties=props)
 
 
 def export_tables(tables: dict[str, DataFrame], url: str, properties: dict[str, str] | None = None,

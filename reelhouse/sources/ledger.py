@@ -10,10 +10,12 @@ again.  After ``COMPACT_AFTER`` drops the parts of a scope are merged into one.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelhouse.sources.store import TableStore
 
@@ -32,6 +34,7 @@ class Ledger:
         notes = store.notes()
         self.drops = int(notes.get("drops", 0))
         self.parts = {k.removeprefix("parts:"): v.split("\n") for k, v in notes.items() if k.startswith("parts:") and v}
+        self.schemas = {k.removeprefix("schema:"): StructType.fromJson(json.loads(v)) for k, v in notes.items() if k.startswith("schema:")}
         self.version = ""
 
     def begin(self, version: str) -> None:
@@ -54,14 +57,22 @@ class Ledger:
 
     def _write(self, table: str, rows: DataFrame) -> str:
         path = self.store.path(table, self.version, f"x{uuid.uuid4().hex[:12]}")
-        rows.withColumn("_part", F.lit(self.drops)).write.mode("errorifexists").parquet(path)
+        rows = rows.withColumn("_part", F.lit(self.drops))
+        rows.write.mode("errorifexists").parquet(path)
+        if table not in self.schemas:
+            self.schemas[table] = rows.schema
+            self.store.note(f"schema:{table}", rows.schema.json())
         return path
 
+    def _files(self, table: str, paths: list[str]) -> DataFrame:
+        """Parts as they are stored; their columns are known, so no file is opened to find them."""
+        return self.store.spark.read.schema(self.schemas[table]).parquet(*paths)
+
     def add(self, table: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as the running drop's part of ``table``; returns them as stored."""
         path = self._write(table, rows)
         self._keep(table, [*self.parts.get(table, []), path])
-        return self.store.spark.read.parquet(path).drop("_part")
+        return self._files(table, [path]).drop("_part")
 
     def touch(self, scope: str, keys: DataFrame) -> None:
         """Let the running drop's parts replace all older rows of ``keys`` (one column) in the tables of ``scope``."""
@@ -71,11 +82,11 @@ class Ledger:
         """The table as it is now, parts of the running drop included; None if it has no part."""
         if not self.parts.get(table):
             return None
-        rows = self.store.spark.read.parquet(*self.parts[table])
+        rows = self._files(table, self.parts[table])
         scope, key = self.keys.get(table, ("", ""))
         touched = self.parts.get(f"{scope}.keys")
         if not touched:
             return rows.drop("_part")
-        last = self.store.spark.read.parquet(*touched).groupBy("key").agg(F.max("_part").alias("_last"))
+        last = self._files(f"{scope}.keys", touched).groupBy("key").agg(F.max("_part").alias("_last"))
         return (rows.join(last, rows[key].eqNullSafe(last["key"]), "left")
                 .where(F.col("_last").isNull() | (F.col("_part") >= F.col("_last"))).drop("key", "_last", "_part"))

@@ -71,13 +71,13 @@ class TableStore:
         path = self.path(table, version, f"x{uuid.uuid4().hex[:12]}")
         df.write.mode("errorifexists").parquet(path)
         self._staged[table] = path
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def write_once(self, df: DataFrame, table: str) -> DataFrame:
         """Write a table that has a single state (no versions, no commit needed)."""
         path = f"{self.root}/{table}/a={uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def write_part(self, df: DataFrame, log: str, version: str) -> None:
         """Add rows to a log such as the quarantine; they show once ``version`` is committed."""

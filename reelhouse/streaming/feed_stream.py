@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.plans.loads import merge_drop
-from reelhouse.sources.feed import raw_table
+from reelhouse.sources.feed import limit_drops, raw_table, rejected_records
 from reelhouse.sources.store import TableStore
 
 
@@ -24,7 +24,7 @@ def merge_arrivals(store: TableStore, arrived: DataFrame) -> None:
     """Merge the drops that are new or have new records.
 
     New drops after the last merged one are merged in order.  If records of an earlier drop come
-    late, the raw table is rebuilt from all records, as if they had come in time.
+    late, the raw table is rebuilt from all records, as if they had come in time, and so is the drop's quarantine.
     """
     counts = arrived.groupBy("load_id").agg(F.count_distinct("file_name", "line_number").alias("n"))
     records = {r["load_id"]: str(r["n"]) for r in counts.orderBy("load_id").collect()}
@@ -34,6 +34,8 @@ def merge_arrivals(store: TableStore, arrived: DataFrame) -> None:
         store.write(raw_table(arrived), "raw", f"late-{len(store.commits())}")
         for load_id in changed:
             store.note(load_id, records[load_id])
+            rejected = rejected_records(limit_drops(arrived, only=load_id)).withColumn("reason", F.lit("repeated_id"))
+            store.write_part(rejected, "quarantine", load_id)
         store.commit(f"late-{len(store.commits())}")
         return
     for load_id in changed:

@@ -595,6 +595,15 @@ def dim_movies_upsert(spark: SparkSession, source_dir: str, load_id: str | None
     return upsert_dim_movies(_store(spark, "dim_movies_upsert"), w.feed, load_id or _last_drop(w))
 
 
+def schema_evolution_sync(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw table of all drops aligned to the shape of a later one and merged with it; lost values are quarantined."""
+    from reelhouse.plans.loads import evolve_and_merge, landed_as_delivered
+    store, drop = _store(spark, "reshaped"), feed_source.read_table(spark, source_dir, feed_source.RESHAPED_TABLE)
+    load_id = drop.agg(F.max("load_id")).first()[0]
+    target = store.write_once(Warehouse(spark, source_dir).raw, "before")
+    return evolve_and_merge(store, target, landed_as_delivered(drop, load_id), load_id)
+
+
 def streaming_feed_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw table kept current from the feed read as a stream, with a restartable checkpoint."""
     from reelhouse.streaming.feed_stream import ingest_stream
