@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,10 @@ UNDETERMINED = "und"
 LEAST = 1e-5
 #: Anything in ASCII but a letter separates words.
 TO_LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
-HAS_LETTER = re.compile(r"[^\W\d_]")
+HAS_LETTER = regex.compile(r"\p{L}")
+#: A text goes if it is this much likelier, as a logarithm, to be letter noise than language.
+EVIDENCE = 20.0
+TYPICAL_TEXTS, TYPICAL_BYTES = 400, 32_768
 LONG_WORD = re.compile(rb"([^ ]{%d})(?=[^ ])" % WORD_BYTES)
 
 
@@ -169,18 +173,29 @@ class LanguageModel:
     chances: np.ndarray
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
-        scores = np.zeros((len(texts), len(self.languages)))
+        """Each text's language, how sure that is, its log probability in that language and how many bytes of words that covers."""
+        scores, size = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         for first, bounds, number, words in distinct_words(texts, self.pieces):
             if len(number):
                 log = np.log(np.maximum(words.forward(self.chances)[words.starts + words.lengths], 1e-300))
                 sums = np.concatenate([np.zeros((1, log.shape[1])), np.cumsum(log[number], 0)])
                 scores[first:first + len(bounds) - 1] = sums[bounds[1:]] - sums[bounds[:-1]]
+                read = np.concatenate([[0], np.cumsum(words.lengths[number])])
+                size[first:first + len(bounds) - 1] = read[bounds[1:]] - read[bounds[:-1]]
+        likely = scores.max(1)
         scores += self.prior
         best = scores.argmax(1)
         sure = 1 / np.exp(scores - scores.max(1, keepdims=True)).sum(1)
         has = np.array([bool(t and HAS_LETTER.search(t)) for t in texts], bool)
         return pd.DataFrame({"lang_pred": np.where(has, np.array(self.languages, object)[best], UNDETERMINED),
-                             "score": np.where(has, sure, 0.0)})
+                             "score": np.where(has, sure, 0.0), "likely": likely, "size": size})
+
+    def noise_limit(self, texts: list[str]) -> float:
+        """The log probability per byte halfway between ``texts`` and words of random letters."""
+        letters = np.random.default_rng(1).integers(97, 123, (2000, 6), np.uint8)
+        found = self.predict([b" ".join(x.tobytes() for x in letters).decode(), *texts])
+        rate = found["likely"] / found["size"].clip(lower=1)
+        return float(rate[0] + rate[1:].median()) / 2
 
 
 def learn_languages(docs: DataFrame, per_language: int = 1500, rounds: int = 2, vocabulary: str | None = None) -> LanguageModel | None:
@@ -208,6 +223,14 @@ def learn_languages(docs: DataFrame, per_language: int = 1500, rounds: int = 2,
     return LanguageModel(languages, np.log(np.array([counts[k] for k in languages]) / sum(counts.values())), pieces, chances)
 
 
+def _predicted(model: LanguageModel) -> Column:
+    """What the model says about ``text``."""
+    @F.pandas_udf("lang_pred string, score double, likely double, size double")
+    def predict(text: pd.Series) -> pd.DataFrame:
+        return model.predict(text.tolist())
+    return predict("text")
+
+
 def identify_languages(docs: DataFrame, learn_from: Column, vocabulary: str | None = None) -> DataFrame:
     """Adds ``lang_pred`` and ``score``, the language of each whole text and its probability from 0 to 1.
 
@@ -220,19 +243,23 @@ def identify_languages(docs: DataFrame, learn_from: Column, vocabulary: str | No
     if model is None:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(text: pd.Series) -> pd.DataFrame:
-        return model.predict(text.tolist())
-
     names = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.select(*names, predict("text").alias("_found")).select(*names, "_found.lang_pred", "_found.score")
+    return docs.select(*names, _predicted(model).alias("_found")).select(*names, "_found.lang_pred", "_found.score")
 
 
-def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the texts in which no language can be told; learns from all rows with a ``lang``.
+def keep_identified(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """``docs`` without the texts that are in no language, be they null, without a letter or letter noise.
 
-    Without any such row, all texts with a letter stay.
+    Learns from all rows with a ``lang``.  A text is noise if its words are far less likely
+    in every learned language than halfway between typical texts and random letters; short texts
+    give too little evidence for that and stay.  Without any row to learn from, all texts with a letter stay.
+    Repeated rows are judged alike, and an empty table stays empty.
     """
-    if docs.where("lang is not null").isEmpty():
+    model = learn_languages(docs, vocabulary=vocabulary)
+    if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identify_languages(docs, F.lit(True)).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    typical = (docs.where(F.col("lang").isNotNull() & (F.octet_length("text") <= TYPICAL_BYTES) & F.col("text").rlike(r"\p{L}"))
+               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TYPICAL_TEXTS).select("text").collect())
+    limit = model.noise_limit([r["text"] for r in typical]) if typical else float("-inf")
+    language = (F.col("_found.lang_pred") != UNDETERMINED) & (F.col("_found.likely") > limit * F.col("_found.size") - EVIDENCE)
+    return docs.select("*", _predicted(model).alias("_found")).where(language).select(*docs.columns)

@@ -7,6 +7,7 @@ classes, and the text is then taken from the host's winning path, widened to mai
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from dataclasses import dataclass, field
@@ -23,8 +24,8 @@ TAG = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements whose content is no markup; it ends at their closing tag.
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp", "noembed", "noframes"}
-#: Elements that never hold main text.
-ASIDE = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "svg", "canvas", "object",
+#: Elements that never hold main text.  One that is never closed is ignored, since it would hold the rest of the page.
+ASIDE = {"head", "nav", "header", "footer", "aside", "button", "select", "menu", "dialog", "svg", "canvas", "object",
          "audio", "video", "map", "fieldset", "datalist"}
 #: Parts of class names, ids and roles that mark the same, unless the main text is inside.
 ASIDE_NAMES = {
@@ -34,7 +35,9 @@ ASIDE_NAMES = {
     "respond", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
     "alert", "complementary", "contentinfo"}
 CONTAINERS = {"html", "body", "div", "main", "article", "section", "table", "tbody", "tr", "td", "center", "content"}
-#: Elements that mark main text.
+#: Elements that hold no main text unless a whole page is wrapped in one.
+WRAPPERS = {"form"}
+#: Elements that mark main text; their headers hold its title.
 MAIN = {"article", "main"}
 #: Elements that begin and end a block of text; containers and asides do so too.
 BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "dl", "dt", "dd", "blockquote", "pre", "figure", "figcaption",
@@ -116,6 +119,12 @@ def _asides(parents: list[int], paths: list[str], named: list[bool], own: list[f
     return dropped
 
 
+def _path(outer: str, name: str) -> str:
+    """A container's path as its depth and a hash of all names from the page down, so that deep pages stay small."""
+    depth = int(outer[:6] or 0) + 1
+    return f"{depth:06d}{hashlib.blake2b(f'{outer}/{name}'.encode('utf-8', 'replace'), digest_size=8).hexdigest()}"
+
+
 def _name(tag: str, names: str) -> str:
     """A tag with its classes, without digits, so that numbered ones are alike."""
     return ".".join([tag, *sorted(set(re.sub(r"\d+", "", names).lower().split()))])
@@ -129,6 +138,8 @@ def read_page(source: str | None) -> Page:
     texts: list[tuple[int, str, bool, bool]] = []
     held: list[str] = []
     linked = in_link = at = 0
+    lower = source.lower()
+    closed = {tag: lower.rfind(f"</{tag}") for tag in ASIDE | WRAPPERS}
 
     def close() -> None:
         nonlocal linked
@@ -150,7 +161,7 @@ def read_page(source: str | None) -> Page:
             in_link = not found[1]
         elif tag in ("br", "img"):
             held.append(" ")
-        elif tag in BLOCKS or tag in CONTAINERS or tag in ASIDE:
+        elif tag in BLOCKS or tag in CONTAINERS or tag in closed:
             close()
             in_link = 0
             if found[1]:
@@ -158,16 +169,16 @@ def read_page(source: str | None) -> Page:
                     if stack[k][0] == tag:
                         del stack[k:]
                         break
-            elif tag != "hr" and not found[3].endswith("/"):
+            elif tag != "hr" and not found[3].endswith("/") and at <= closed.get(tag, at):
                 names = " ".join("".join(x) for x in NAMES.findall(found[3])) if "=" in found[3] else ""
                 _, here, aside = stack[-1]
-                aside = aside or tag in ASIDE
-                like_aside = tag not in ("html", "body") and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower()))
+                aside = aside or tag in ASIDE and not (tag == "header" and marked[here])
+                like_aside = tag in WRAPPERS or tag not in ("html", "body") and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower()))
                 if tag in BLOCKS and not aside and not like_aside:
                     continue
                 if not aside:
                     page.parents.append(here)
-                    page.paths.append(f"{page.paths[here]}/{_name(tag, names)}")
+                    page.paths.append(_path(page.paths[here], _name(tag, names)))
                     named.append(like_aside)
                     marked.append(marked[here] or tag in MAIN and not like_aside)
                     here = len(page.paths) - 1
@@ -200,7 +211,7 @@ def main_text(source: str | None, agreed: str | None) -> str:
     """The text under the host's path, or the page's own best one if that scores twice as much, and main text around it."""
     page = read_page(source)
     scores = page.by_path()
-    best = max(scores, key=lambda p: (scores[p], len(p)))
+    best = max(scores, key=lambda p: (scores[p], p))
     path = agreed if agreed in scores and scores[agreed] >= scores[best] / 2 else best
     return page.within(page.widened(path))
 
@@ -211,7 +222,7 @@ def _votes(source: pd.Series) -> pd.Series:
     for text in source:
         scores = read_page(text).by_path()
         total = sum(s for s in scores.values() if s > 0)
-        top = sorted(scores, key=lambda p: (-scores[p], -len(p), p))[:VOTES]
+        top = sorted(scores, key=lambda p: (scores[p], p), reverse=True)[:VOTES]
         out.append([{"path": p, "score": scores[p] / total} for p in top if scores[p] > 0])
     return pd.Series(out, dtype=object)
 
@@ -231,7 +242,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1)), F.lit(""))
     votes = (pages.select(host.alias("host"), F.explode(_votes("html")).alias("vote"))
              .groupBy("host", "vote.path").agg(F.sum("vote.score").alias("score")))
-    agreed = stored(votes.groupBy("host").agg(F.max_by("path", F.struct("score", F.length("path"), "path")).alias("path")))
+    agreed = stored(votes.groupBy("host").agg(F.max_by("path", F.struct("score", "path")).alias("path")))
     text = pages.select("page_id", "url", "html", host.alias("host")).join(agreed, "host", "left").select(
         "page_id", "url", _extract("html", "path").alias("text"))
     return text.withColumn("n_chars", F.length("text").cast("long"))

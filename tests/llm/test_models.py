@@ -9,6 +9,7 @@ from reelhouse.llm.language import distinct_words, identify_languages, keep_iden
 from reelhouse.llm.pages import extract_pages
 from reelhouse.llm.quality import score_quality
 from reelhouse.llm.queries import document_languages, document_quality
+from reelhouse.llm.tables import table
 from reelhouse.llm.url_lists import filter_captures
 
 
@@ -84,6 +85,27 @@ def test_a_layout_named_after_its_sidebar_keeps_the_article(spark):
     assert [r.text for r in got] == [want, want, f"{want}\n\n{want}", want]
 
 
+def test_wrapped_unclosed_and_deep_pages_keep_their_text(spark):
+    text = "<p>A paragraph that is long enough to be the main one.</p>"
+    pages = [f"<body><form action=x><div>{text}</div><form><input><button>Go</button></form></form></body>", f"<body><nav><a href=x>Home</a><div class=post>{text}</div></body>",
+             f"<body><header>Site</header><article><header><h1>Title</h1></header>{text}</article><form>Your name</form></body>",
+             f"<body>{text}{'<div>' * 50_000}</body>"]
+    rows = [(i, f"http://{i}.example/", page, 0) for i, page in enumerate(pages)]
+    got = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string, n_chars int")).orderBy("page_id").collect()
+    assert [r.text.removeprefix("Home\n\n") for r in got] == [text[3:-4], text[3:-4], f"Title\n\n{text[3:-4]}", text[3:-4]]
+    assert extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_letter_noise_goes_and_clean_texts_stay(spark, sf_mid):
+    docs = table(spark, sf_mid, "documents")
+    draw = np.random.default_rng(2)
+    noise = [(-i, " ".join("".join(map(chr, draw.integers(97, 123, 7))) for _ in range(60))) for i in range(1, 9)] + [(-20, "\u00bd \u00b2"), (-21, None)]
+    rows = docs.select("doc_id", "text", "lang").unionByName(spark.createDataFrame(noise, "doc_id long, text string").selectExpr("*", "string(null) as lang"))
+    kept = {r.doc_id for r in keep_identified(rows).collect()}
+    clean = {r.doc_id for r in docs.where("lang is not null and length(text) > 20").collect()}
+    assert min(kept) >= 0 and len(clean - kept) <= len(clean) / 200
+
+
 def test_main_text_beside_the_container_of_other_pages_stays(spark):
     text, more, links = "Main text. " * 60, "More of it. " * 40, "<aside>" + "Other pages " * 60 + "</aside>"
     rows = [(i, f"http://{kind}.example/{i}", f"<body><{kind}><div class=text>{text}</div>{links}"
