@@ -340,6 +340,13 @@ def release_season_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return season_report(Warehouse(spark, source_dir, shared=True).performance)
 
 
+def box_office_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Box office by release year, genre and country with all subtotals."""
+    from reelhouse.plans.reports import box_office_cube as cube
+    w = Warehouse(spark, source_dir, shared=True)
+    return cube(w.performance, w.stg_movies)
+
+
 # ---------------------------------------------------------------- histories
 
 

@@ -92,3 +92,11 @@ def test_a_resent_record_without_changes_gives_no_row(spark, sf_small):
     feed, loads = read_feed(spark, sf_small), read_loads(spark, sf_small)
     states = movie_states(feed, loads.orderBy("load_id").first().load_id)
     assert changed_values(states, states, "next").count() == 0
+
+
+def test_every_choice_of_subtotals_adds_up_to_all_revenue(spark, sf_small):
+    cube = tasks.box_office_cube(spark, sf_small)
+    sums = cube.groupBy("all_years", "all_genres", "all_countries").agg(F.sum("revenue").alias("revenue"), F.sum("movies").alias("movies")).collect()
+    total = tasks.movie_profit_roi(spark, sf_small).agg(F.sum("revenue").cast("double"), F.count(F.lit(1))).first()
+    assert len(sums) == 8 and all(abs(r.revenue / total[0] - 1) < 1e-9 for r in sums)
+    assert {r.movies for r in sums if r.all_genres and r.all_countries} == {total[1]}
