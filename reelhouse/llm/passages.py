@@ -1,10 +1,11 @@
 """Removal of passages that repeat across a corpus.
 
 Every window of words has one characteristic phrase, the one with the smallest
-hash among its runs of ``PHRASE`` words.  Phrases that occur twice in the corpus
-are confirmed by a count, then delivered to the shards of documents that hold
-them.  Each shard compiles its phrases into an Aho-Corasick automaton and streams
-its documents through it.  Only windows around located phrases are compared
+hash among its runs of ``PHRASE`` words.  A phrase is written in one number, from
+which its characters can be read again.  Phrases that occur twice in the corpus are
+confirmed by a count, then delivered to the shards of documents that hold them.
+Each shard compiles what it gets into an Aho-Corasick automaton, which alone
+finds the places of the phrases as the shard's documents stream through it.  Only windows around located phrases are compared
 across shards, by the hash of all their words, to find each sequence's first start.
 """
 
@@ -22,17 +23,35 @@ from reelhouse.llm.words import IS_SPACE, batches, mix, sequences, word_hashes
 
 PHRASE = 12
 SHARD_BYTES = 8 << 20
-#: An automaton steps from word to word, each seen as one of 32 characters; a phrase of 12 words has 60 bits of them.
-FIRST_CHARACTER, CHARACTERS = 64, 32
+#: An automaton steps from word to word, each seen as one of 32 characters; 12 of them fit into one number.
+FIRST_CHARACTER, BITS = 64, 5
 VARIANTS = 24
 NO_ID = (1 << 63) - 1
 
 
 def _phrases(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word characters, the hash of the phrase at each word, and for each window its phrase's place."""
-    characters = words % np.uint64(CHARACTERS) + np.uint64(FIRST_CHARACTER)
-    phrases = sequences(mix(characters), min(PHRASE, window))
-    return characters, phrases, _least(phrases, window - min(PHRASE, window) + 1)
+    """The character of every word, the phrase that begins at each word, and for each window its phrase's place."""
+    length = min(PHRASE, window)
+    characters = words & np.uint64((1 << BITS) - 1)
+    phrases = np.zeros(len(words) - length + 1, np.uint64)
+    for i in range(length):
+        phrases |= characters[i:i + len(phrases)] << np.uint64(BITS * i)
+    return characters, phrases, _least(mix(phrases), window - length + 1)
+
+
+def _line(characters: np.ndarray) -> str:
+    """Characters as the text that automata read."""
+    return (characters.astype(np.uint8) + np.uint8(FIRST_CHARACTER)).tobytes().decode("latin-1")
+
+
+def _automaton(phrases: np.ndarray, length: int) -> ahocorasick.Automaton:
+    """An automaton that finds ``phrases`` of ``length`` words."""
+    every = _line((phrases[:, None] >> (np.uint64(BITS) * np.arange(length, dtype=np.uint64))) & np.uint64((1 << BITS) - 1))
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for at in range(0, len(every), length):
+        automaton.add_word(every[at:at + length])
+    automaton.make_automaton()
+    return automaton
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -73,31 +92,19 @@ def _ordered(docs: pa.Table, key: str, text: str) -> tuple[np.ndarray, np.ndarra
 def _locate(window: int, key: str, text: str):
     def locate(docs: pa.Table, phrases: pa.Table) -> pa.Table:
         _, ids, texts, variant = _ordered(docs, key, text)
-        wanted = np.sort(phrases["phrase"].to_numpy().view(np.uint64)) if len(phrases) else np.empty(0, np.uint64)
-        held, automaton, known = [], ahocorasick.Automaton(ahocorasick.STORE_LENGTH), set()
-        for first, words, bounds in batches(texts) if len(wanted) else ():
-            for i in np.flatnonzero(np.diff(bounds) >= window):
-                own = words[bounds[i]:bounds[i + 1]]
-                characters, hashes, place = _phrases(own, window)
-                line = characters.astype(np.uint8).tobytes().decode("latin-1")
-                used = np.unique(place)
-                at = np.searchsorted(wanted, hashes[used])
-                at[at == len(wanted)] = 0
-                for j in used[wanted[at] == hashes[used]]:
-                    if (h := hashes[j]) not in known:
-                        known.add(h)
-                        automaton.add_word(line[j:j + PHRASE])
-                held.append((first + i, line, place, sequences(own, window)))
         rows, starts, windows = [], [], []
-        if known:
-            automaton.make_automaton()
-            for row, line, place, hashes in held:
-                located = np.zeros(len(line), bool)
-                located[[end - n + 1 for end, n in automaton.iter(line)]] = True
-                at = np.flatnonzero(located[place])
-                rows.append(np.full(len(at), row))
-                starts.append(at)
-                windows.append(hashes[at])
+        if len(phrases):
+            automaton = _automaton(phrases["phrase"].to_numpy().view(np.uint64), min(PHRASE, window))
+            for first, words, bounds in batches(texts):
+                for i in np.flatnonzero(np.diff(bounds) >= window):
+                    own = words[bounds[i]:bounds[i + 1]]
+                    characters, _, place = _phrases(own, window)
+                    located = np.zeros(len(own), bool)
+                    located[[end - n + 1 for end, n in automaton.iter(_line(characters))]] = True
+                    at = np.flatnonzero(located[place])
+                    rows.append(np.full(len(at), first + i))
+                    starts.append(at)
+                    windows.append(sequences(own, window)[at])
         if not rows:
             return LOCATED.empty_table()
         row, start, hashes = np.concatenate(rows), np.concatenate(starts), np.concatenate(windows)
@@ -173,7 +180,8 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     located = (rows.groupBy("shard").cogroup(phrases.groupBy("shard"))
                .applyInArrow(_locate(window, key, text), "window long, id long, start long, n int"))
     place = F.struct("id", F.shiftright("start", VARIANTS).alias("start"))
-    same = Window.partitionBy("window", F.col("n") > 0)
+    # Windows known to be later ones need no comparison; their documents' ids keep them spread.
+    same = Window.partitionBy("window", F.when(F.col("n") > 0, F.col("id")))
     later = (located.withColumn("first", F.min(place).over(same)).where((F.col("n") > 0) | (F.col("first") < place))
              .select("id", "start", "n", shard(F.col("id")).alias("shard")))
 
