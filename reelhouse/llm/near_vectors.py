@@ -1,8 +1,9 @@
 """Near-duplicate vectors by cosine, found with small-world graphs.
 
 Vectors are dealt into shards with one graph each.  Every vector queries every shard.
-A beam full of links is widened to the whole shard, and all beams of a task double until
-a sample compared with a full scan finds at least 99% of its links.
+Every graph is audited with queries made for it: sampled vectors, each turned until its cosine to
+what it was is just the limit.  The graph's beam doubles until 99% of them find where they came
+from.  So an audit has links to find however rare they are.  A beam full of links is widened to the whole shard.
 """
 
 from __future__ import annotations
@@ -21,9 +22,10 @@ from reelhouse.llm.vectors import matrix, usable
 
 SHARD_ROWS = 100_000
 LEAST_SHARDS = 8
-QUERIES_PER_TASK = 4096
+#: A graph is sent once for so many queries, which then take about as much room as the graph.
+QUERIES_PER_TASK = 32_768
 BEAM = 16
-AUDITED = 64
+AUDITED = 512
 RECALL = 0.99
 #: Single-precision cosines may be off by this much; what is near the limit is verified in double precision.
 MARGIN = 1e-4
@@ -34,49 +36,57 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _build(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    held = [f for f in frames if len(f)]
-    if held:
-        for shard, rows in pd.concat(held).groupby("shard"):
-            rows = rows.sort_values("key")
-            vectors = _unit(matrix(rows["vector"]))
-            graph = SmallWorld.build(vectors.astype(np.float32))
-            yield pd.DataFrame({
-                "shard": [shard], "keys": [rows["key"].to_numpy(np.int64).tobytes()], "members": [rows["members"].to_numpy(np.int64).tobytes()],
-                "vectors": [vectors.tobytes()], "layers": [[x.tobytes() for x in graph.layers]]})
+def _build(least: float):
+    def build(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = [f for f in frames if len(f)]
+        if held:
+            for shard, rows in pd.concat(held).groupby("shard"):
+                rows = rows.sort_values("key")
+                vectors = _unit(matrix(rows["vector"]))
+                graph = SmallWorld.build(vectors.astype(np.float32))
+                yield pd.DataFrame({
+                    "shard": [shard], "beam": [audited_beam(graph, least)],
+                    "keys": [rows["key"].to_numpy(np.int64).tobytes()], "members": [rows["members"].to_numpy(np.int64).tobytes()],
+                    "vectors": [vectors.tobytes()], "layers": [[x.tobytes() for x in graph.layers]]})
+    return build
 
 
 def _scan(graph: SmallWorld, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     return np.nonzero(queries @ graph.vectors.T >= least - MARGIN)
 
 
-def linked(graph: SmallWorld, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a query and a vector of the graph whose cosine may reach ``least``."""
-    sample = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
-    audit = set(zip(*(x.tolist() for x in _scan(graph, queries[sample], least))))
+def audited_beam(graph: SmallWorld, least: float) -> int:
+    """The beam at which ``RECALL`` of the vectors with a cosine of ``least`` to a query are found."""
+    size, width = graph.vectors.shape
+    wanted = np.unique(np.linspace(0, size - 1, AUDITED).astype(int))
+    own = graph.vectors[wanted]
+    turn = np.random.default_rng(size).normal(size=own.shape)
+    turn -= np.einsum("ij,ij->i", turn, own)[:, None] * own
+    turn /= np.maximum(np.linalg.norm(turn, axis=1, keepdims=True), 1e-9)
+    queries = (least * own + (1 - least ** 2) ** 0.5 * turn).astype(np.float32)
     beam = BEAM
-    while True:
-        rows, found = [], []
-        for at in range(0, len(queries), BATCH):
-            own = queries[at:at + BATCH]
-            if beam < len(graph.vectors):
-                ids, like = graph.search(own, beam)
-                full = np.flatnonzero(like[:, -1] >= least - MARGIN)
-                like[full] = -1
-                r, c = np.nonzero(like >= least - MARGIN)
-                rows.append(r + at)
-                found.append(ids[r, c])
-            else:
-                full = np.arange(len(own))
-            r, c = _scan(graph, own[full], least)
-            rows.append(full[r] + at)
-            found.append(c)
-        row, other = np.concatenate(rows), np.concatenate(found)
-        audited = np.isin(row, sample)
-        got = set(zip(np.searchsorted(sample, row[audited]).tolist(), other[audited].tolist()))
-        if beam >= len(graph.vectors) or len(got & audit) >= RECALL * len(audit):
-            return row, other
+    while beam < size and (graph.search(queries, beam)[0] == wanted[:, None]).any(1).mean() < RECALL:
         beam *= 2
+    return beam
+
+
+def linked(graph: SmallWorld, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query and a vector of the graph whose cosine may reach ``least``."""
+    rows, found = [], []
+    for at in range(0, len(queries), BATCH):
+        own = queries[at:at + BATCH]
+        full = np.arange(len(own))
+        if beam < len(graph.vectors):
+            ids, like = graph.search(own, beam)
+            full = np.flatnonzero(like[:, -1] >= least - MARGIN)
+            like[full] = -1
+            r, c = np.nonzero(like >= least - MARGIN)
+            rows.append(r + at)
+            found.append(ids[r, c])
+        r, c = _scan(graph, own[full], least)
+        rows.append(full[r] + at)
+        found.append(c)
+    return np.concatenate(rows), np.concatenate(found)
 
 
 def _link(least: float):
@@ -88,7 +98,7 @@ def _link(least: float):
                 graph = SmallWorld(vectors.astype(np.float32), [np.frombuffer(x, np.int32).reshape(-1, 2 * DEGREE) for x in row.layers])
                 own, queries = np.array(row.query_keys, np.int64), _unit(matrix(pd.Series(row.query_vectors)))
                 width = min(queries.shape[1], vectors.shape[1])
-                q, s = linked(graph, np.pad(queries[:, :width], ((0, 0), (0, vectors.shape[1] - width))).astype(np.float32), least)
+                q, s = linked(graph, np.pad(queries[:, :width], ((0, 0), (0, vectors.shape[1] - width))).astype(np.float32), least, row.beam)
                 good = np.concatenate([np.einsum("ij,ij->i", queries[q[i:i + 100_000], :width], vectors[s[i:i + 100_000], :width]) >= least
                                        for i in range(0, len(q), 100_000)] or [np.empty(0, bool)])
                 good &= own[q] != keys[s]
@@ -116,7 +126,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     shards, groups = max(LEAST_SHARDS, parts_for(total, SHARD_ROWS)), parts_for(total, QUERIES_PER_TASK)
     deal = lambda n: F.pmod(F.xxhash64("key"), F.lit(n)).cast("int")
     graphs = stored(classes.withColumn("shard", deal(shards)).repartition(shards, "shard").select("shard", "key", "members", "vector")
-                    .mapInPandas(_build, "shard int, keys binary, members binary, vectors binary, layers array<binary>"))
+                    .mapInPandas(_build(least), "shard int, beam int, keys binary, members binary, vectors binary, layers array<binary>"))
     queries = stored(classes.groupBy(deal(groups).alias("group")).agg(F.collect_list(F.struct("key", "vector")).alias("q")).select(
         "group", F.col("q.key").alias("query_keys"), F.col("q.vector").alias("query_vectors")))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))

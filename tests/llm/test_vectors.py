@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from reelhouse.llm.near_vectors import near_vectors
+from reelhouse.llm.near_vectors import audited_beam, linked, near_vectors
+from reelhouse.llm.small_world import SmallWorld
 from reelhouse.llm.top_scores import top_scores
 
 SCHEMA = "vec_id long, embedding array<float>, kept string"
@@ -37,6 +38,22 @@ def test_links_and_groups_equal_a_comparison_of_all_pairs(table, vectors):
     assert (rows.kept == (rows.vec_id == rows.component_id)).all()
 
 
+def test_rare_links_are_found_at_the_audited_beam():
+    chance = np.random.default_rng(8)
+    base = chance.normal(size=(8000, 48))
+    base[:300] = base[300:600] + 0.3 * chance.normal(size=(300, 48))
+    unit = chance.permutation(base / np.linalg.norm(base, axis=1, keepdims=True)).astype(np.float32)
+    graph = SmallWorld.build(unit)
+    true = set(zip(*np.nonzero(unit @ unit.T >= 0.95)))
+    assert len(true) > len(unit) + 300
+    found = set(zip(*linked(graph, unit, 0.95, audited_beam(graph, 0.95))))
+    missed = {(a, b) for a, b in true - found if a != b}
+    assert len(missed) <= 0.01 * (len(true) - len(unit))
+    # Without its lowest links a graph can't be searched, and the audit widens the beam to the whole of it.
+    graph.layers[0][:] = -1
+    assert audited_beam(graph, 0.95) >= len(unit)
+
+
 def test_top_scores_are_exact_with_ties_to_the_smaller_id(table, vectors):
     whole = np.floor(64 * vectors.astype(float)).astype(int)
     rows = top_scores(table, table.vec_id % 20 == 0, k=7).where("query_id < 1000 and vec_id < 1000").collect()
