@@ -324,6 +324,15 @@ def movie_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return log_changes(_store(spark, "movie_changes"), w.feed, w.loads)
 
 
+def movie_performance_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Money and rating measures of every movie as they stood over time, extended drop by drop."""
+    from reelhouse.plans.performance import MEASURES, performance_history
+    w = Warehouse(spark, source_dir)
+    key, *measures = MEASURES
+    return performance_history(_store(spark, "performance_history"), w.feed, w.loads).select(
+        "movie_id", key, "movie_title", *measures, "valid_from", "valid_to")
+
+
 def late_export_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     """Movies whose newer values were overwritten by an older export; the whole repaired raw table is written."""
     from reelhouse.plans.repair import repaired_raw

@@ -9,7 +9,8 @@ from tests.compare import compare_with_reference, diff, duckdb_for
 # Jobs that apply the drops one by one and write after each drop take longer; they run on the smallest tables.
 BY_DROP = {"actors_snapshot", "directors_snapshot", "genres_snapshot", "companies_snapshot", "countries_snapshot",
            "languages_snapshot", "movies_snapshot", "raw_replay_all_loads", "warehouse_restart_after_stop",
-           "streaming_feed_ingest", "load_audit", "cast_links_delete_insert", "movies_snapshot_hard_delete", "movie_change_log"}
+           "streaming_feed_ingest", "load_audit", "cast_links_delete_insert", "movies_snapshot_hard_delete", "movie_change_log",
+           "movie_performance_history"}
 NAMES = reference_names()
 
 
