@@ -317,6 +317,12 @@ def actor_network_influence(spark: SparkSession, source_dir: str) -> DataFrame:
     return actor_influence(Warehouse(spark, source_dir).stg_links("cast"), _store(spark, "actor_network"))
 
 
+def similar_movies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most similar movies of every movie, by shared people, genres and companies."""
+    from reelhouse.plans.similar import similar_movies as similar
+    return similar(Warehouse(spark, source_dir).movies_raw, _store(spark, "similar_movies"))
+
+
 def movie_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every movie value that a drop changed, appended drop by drop."""
     from reelhouse.plans.changes import log_changes
