@@ -74,6 +74,10 @@ class Ledger:
         self._keep(table, [*self.parts.get(table, []), path])
         return self._files(table, [path]).drop("_part")
 
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Write ``rows`` as the whole table, instead of all its parts."""
+        self._keep(table, [self._write(table, rows)])
+
     def touch(self, scope: str, keys: DataFrame) -> None:
         """Let the running drop's parts replace all older rows of ``keys`` (one column) in the tables of ``scope``."""
         self.add(f"{scope}.keys", keys.toDF("key").distinct())

@@ -96,11 +96,12 @@ class TableStore:
         """The latest committed text of every key."""
         return {k[5:]: v for _, tables in self.commits() for k, v in tables.items() if k.startswith("note@")}
 
-    def commit(self, version: str) -> None:
-        """Record ``version`` and the tables staged for it as committed.
+    def commit(self, *versions: str) -> None:
+        """Record ``versions`` (mostly one) and the tables staged for them as committed.
 
         The log row is written as one small file, so it appears whole or not at all.
         """
+        version = "\n".join(versions)
         row = [(len(self.commits()), version, dict(self._staged), _now())]
         (self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_commits"))
@@ -126,7 +127,7 @@ class TableStore:
         return list(self._log)
 
     def committed_versions(self) -> set[str]:
-        return {v for v, _ in self.commits()}
+        return {v for versions, _ in self.commits() for v in versions.split("\n")}
 
     def current_paths(self) -> dict[str, str]:
         """Where the latest committed state of every table lies."""

@@ -648,6 +648,18 @@ def warehouse_daily_refresh(spark: SparkSession, source_dir: str, warehouse_dir:
     return refresh_all(spark, store, w.feed, w.loads)["quality_report"]
 
 
+def drop_withdraw(spark: SparkSession, source_dir: str, load_id: str | None = None) -> DataFrame:
+    """Take a faulty drop (the sixth one, unless named) back out of a warehouse that has all drops.
+
+    Returns how many rows of each table were added, changed and removed.
+    """
+    from reelhouse.plans.withdraw import build_warehouse, withdraw_drop
+    w, store = Warehouse(spark, source_dir), _store(spark, "withdraw")
+    build_warehouse(store, w.feed, w.loads)
+    load_id = load_id or w.loads.select("load_id").orderBy("load_id").limit(6).agg(F.max("load_id")).first()[0]
+    return withdraw_drop(store, w.feed, w.loads, load_id)
+
+
 # ---------------------------------------------------------------- serving
 
 
