@@ -8,6 +8,7 @@ then selected from the highest score bit downwards.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +21,9 @@ from reelhouse.llm.tables import parts_for, stored
 from reelhouse.llm.vectors import matrix, usable
 
 BLOCK_ROWS = 16_384
-QUERIES_PER_TASK = 512
-MOST_TASKS = 20_000
+QUERIES_PER_GROUP = 512
+#: Spark's driver keeps the state of every task, so their number is bounded however large the table is.
+MOST_TASKS = 2_000
 
 
 def slice_bits(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,6 +121,12 @@ def _search(scale: float, k: int):
     return search
 
 
+def strips(blocks: int, groups: int) -> tuple[int, int]:
+    """Into how many strips blocks and groups of queries are dealt, so that their pairs are at most ``MOST_TASKS``."""
+    across = min(groups, max(math.isqrt(MOST_TASKS), MOST_TASKS // blocks))
+    return min(blocks, MOST_TASKS // across), across
+
+
 def top_scores(vectors: DataFrame, is_query: Column, k: int = 20, scale: float = 64.0) -> DataFrame:
     """The ``k`` rows with the highest integer inner product for every query row.
 
@@ -129,21 +137,23 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 20, scale: float =
     it, and a repeated id asks once.  Shorter vectors end in zeros.
 
     Queries meet the index block by block, 512 at a time.  Each block returns its own
-    best ``k``, so no task holds more than one block and one group of queries.
+    best ``k``.  Blocks and groups of queries are dealt into strips, and every pair of strips
+    is one task, which takes its blocks and groups one pair after another.
     """
     rows = vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
     blocks = parts_for(rows.count(), BLOCK_ROWS)
     index = stored(rows.select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector")).repartition(blocks).mapInPandas(
         _index(scale), "block int, ids binary, low binary, bits int, slices binary"))
     asked = rows.where(is_query).select("vec_id", "embedding").dropDuplicates(["vec_id"])
-    groups = parts_for(asked.count(), QUERIES_PER_TASK)
+    groups = parts_for(asked.count(), QUERIES_PER_GROUP)
     queries = stored(asked.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int").alias("group")).agg(
         F.collect_list(F.struct("vec_id", "embedding")).alias("q")).select(
             "group", F.col("q.vec_id").alias("query_ids"), F.col("q.embedding").alias("vectors")))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    tasks = min(MOST_TASKS, blocks * groups)
-    met = (index.withColumn("group", every(groups)).repartition(tasks, "block", "group")
-           .join(queries.withColumn("block", every(blocks)), ["block", "group"]))
+    down, across = strips(blocks, groups)
+    # Each strip is repeated for its pairs, which Spark's size estimates leave out, so the tables must not be broadcast.
+    met = (index.select("*", (F.col("block") % down).alias("down"), every(across).alias("across")).repartition(down * across, "down", "across")
+           .join(queries.select("*", (F.col("group") % across).alias("across"), every(down).alias("down")).hint("merge"), ["down", "across"]))
     found = met.mapInPandas(_search(scale, k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

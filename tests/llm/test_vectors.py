@@ -5,7 +5,7 @@ import pytest
 
 from reelhouse.llm.near_vectors import audited_beam, linked, near_vectors
 from reelhouse.llm.small_world import SmallWorld
-from reelhouse.llm.top_scores import top_scores
+from reelhouse.llm.top_scores import strips, top_scores
 
 SCHEMA = "vec_id long, embedding array<float>, kept string"
 
@@ -64,6 +64,18 @@ def test_top_scores_are_exact_with_ties_to_the_smaller_id(table, vectors):
         assert [got[q, k + 1] for k in range(7)] == [(i, scores[i]) for i in best]
 
 
+def test_repeated_strips_are_not_broadcast_and_tasks_stay_few(table, vectors, monkeypatch):
+    for name, value in (("BLOCK_ROWS", 64), ("QUERIES_PER_GROUP", 4), ("MOST_TASKS", 9)):
+        monkeypatch.setattr(f"reelhouse.llm.top_scores.{name}", value)
+    found = top_scores(table, table.vec_id % 20 == 0, k=3)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert all(down * across <= 9 for down, across in (strips(b, g) for b in (1, 5, 900) for g in (1, 7, 1500)))
+    whole = np.floor(64 * vectors.astype(float)).astype(int)
+    got = {(r.query_id, r["rank"]): r.score for r in found.where("query_id < 400").collect()}
+    for q in range(0, 400, 20):
+        assert got[q, 1] >= np.delete(whole @ whole[q], q).max()
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_vectors(none).count() == 0 and top_scores(none, none.vec_id > 0).count() == 0
