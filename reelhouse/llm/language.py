@@ -33,7 +33,6 @@ TO_LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256)
 HAS_LETTER = regex.compile(r"\p{L}")
 #: A text goes if it is this much likelier, as a logarithm, to be letter noise than language.
 EVIDENCE = 20.0
-TYPICAL_TEXTS, TYPICAL_BYTES = 400, 32_768
 LONG_WORD = re.compile(rb"([^ ]{%d})(?=[^ ])" % WORD_BYTES)
 
 
@@ -144,14 +143,18 @@ def _cut(line: bytes, starts: np.ndarray) -> list[bytes]:
 
 def _expected(pieces: Pieces, chances: np.ndarray, languages: list[str]):
     def expected(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((len(languages), len(pieces.numbers) + 1))
+        total, likely, read = np.zeros((len(languages), len(pieces.numbers) + 1)), 0.0, 0.0
         for frame in frames:
             for language, own in frame.groupby("lang"):
                 k = languages.index(language)
                 chance = chances[:, [k]]
-                for _, _, number, words in distinct_words(own["text"].tolist(), pieces):
+                times = own["n"].to_numpy(np.float64)
+                for first, bounds, number, words in distinct_words(own["word"].tolist(), pieces):
                     before, after = words.forward(chance)[:, 0], words.backward(chance)[:, 0]
-                    often = np.bincount(number, minlength=len(words.starts)) / np.maximum(before[words.starts + words.lengths], 1e-300)
+                    count = np.bincount(number, np.repeat(times[first:first + len(bounds) - 1], np.diff(bounds)), len(words.starts))
+                    whole = np.maximum(before[words.starts + words.lengths], 1e-300)
+                    likely, read = likely + count @ np.log(whole), read + count @ words.lengths
+                    often = count / whole
                     weight = np.repeat(np.append(often, 0), np.append(words.lengths + 1, 0))[:words.pieces.shape[1]]
                     for size in range(1, PIECE_BYTES + 1):
                         end = np.arange(size, words.pieces.shape[1] + 1)
@@ -159,18 +162,22 @@ def _expected(pieces: Pieces, chances: np.ndarray, languages: list[str]):
                         share = before[end - size] * chance[found, 0] * after[end] * weight[end - 1]
                         total[k] += np.bincount(found, share, len(total[k]))
         k, piece = np.nonzero(total[:, :-1])
-        yield pd.DataFrame({"k": k, "piece": piece, "n": total[k, piece]})
+        yield pd.DataFrame({"k": [*k, -1, -1], "piece": [*piece, 0, 1], "n": [*total[k, piece], likely, read]})
     return expected
 
 
 @dataclass
 class LanguageModel:
-    """Piece probabilities by language; ``chances`` has a last row of zeros for what is no piece."""
+    """Piece probabilities by language; ``chances`` has a last row of zeros for what is no piece.
+
+    ``typical`` is the log probability per byte of all learned texts, each in its own language.
+    """
 
     languages: list[str]
     prior: np.ndarray
     pieces: Pieces
     chances: np.ndarray
+    typical: float
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
         """Each text's language, how sure that is, its log probability in that language and how many bytes of words that covers."""
@@ -190,17 +197,23 @@ class LanguageModel:
         return pd.DataFrame({"lang_pred": np.where(has, np.array(self.languages, object)[best], UNDETERMINED),
                              "score": np.where(has, sure, 0.0), "likely": likely, "size": size})
 
-    def noise_limit(self, texts: list[str]) -> float:
-        """The log probability per byte halfway between ``texts`` and words of random letters."""
+    def noise_limit(self) -> float:
+        """The log probability per byte halfway between the learned texts and words of random letters."""
         letters = np.random.default_rng(1).integers(97, 123, (2000, 6), np.uint8)
-        found = self.predict([b" ".join(x.tobytes() for x in letters).decode(), *texts])
-        rate = found["likely"] / found["size"].clip(lower=1)
-        return float(rate[0] + rate[1:].median()) / 2
+        noise = self.predict([b" ".join(x.tobytes() for x in letters).decode()]).iloc[0]
+        return (noise["likely"] / noise["size"] + self.typical) / 2
+
+
+def counted_words(docs: DataFrame) -> DataFrame:
+    """How often (``n``) each ``word`` stands in all texts of each ``lang``; anything in ASCII but a letter separates words."""
+    words = F.explode(F.split(F.lower("text"), r"[\x00-\x60\x7B-\x7F]+")).alias("word")
+    return docs.select("lang", words).where("word <> ''").groupBy("lang", "word").agg(F.count("*").alias("n"))
 
 
-def learn_languages(docs: DataFrame, per_language: int = 1500, rounds: int = 2, vocabulary: str | None = None) -> LanguageModel | None:
-    """A model of every language in ``lang``, from about ``per_language`` whole texts of each, chosen by a hash of the id.
+def learn_languages(docs: DataFrame, rounds: int = 2, vocabulary: str | None = None) -> LanguageModel | None:
+    """A model of every language in ``lang``, from all words of all its texts.
 
+    The words are counted first, so that each round takes a distinct word once, however often it occurs.
     The driver gets one number for each piece and language.  None without labelled texts.
     """
     labelled = docs.where("lang is not null")
@@ -208,19 +221,24 @@ def learn_languages(docs: DataFrame, per_language: int = 1500, rounds: int = 2,
     if not counts:
         return None
     languages, pieces = sorted(counts), load_pieces(vocabulary)
-    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_language / n))])
-    sample = stored(labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) <= share[F.col("lang")] * (1 << 20)).select("lang", "text"))
+    words = stored(counted_words(labelled))
     chances = np.full((len(pieces.numbers) + 1, len(languages)), 1 / len(pieces.numbers))
     chances[-1] = 0
-    for _ in range(rounds):
-        found = sample.mapInPandas(_expected(pieces, chances, languages), "k int, piece int, n double")
+    for again in range(rounds + 1):
+        found = words.mapInPandas(_expected(pieces, chances, languages), "k int, piece int, n double")
+        if again == rounds:
+            found = found.where("k < 0")
         sums = found.groupBy("k", "piece").agg(F.sum("n").alias("n")).toPandas()
+        total, sums = sums[sums["k"] < 0].set_index("piece")["n"], sums[sums["k"] >= 0]
+        if again == rounds:
+            break
         counted = np.full((len(pieces.numbers), len(languages)), 0.01)
         counted[sums["piece"], sums["k"]] += sums["n"]
         chances[:-1] = counted / counted.sum(0)
         single = pieces.numbers < 256
         chances[:-1][single] = np.maximum(chances[:-1][single], LEAST)
-    return LanguageModel(languages, np.log(np.array([counts[k] for k in languages]) / sum(counts.values())), pieces, chances)
+    typical = total.get(0, 0.0) / total.get(1, 0.0) if total.get(1, 0.0) else float("-inf")
+    return LanguageModel(languages, np.log(np.array([counts[k] for k in languages]) / sum(counts.values())), pieces, chances, typical)
 
 
 def _predicted(model: LanguageModel) -> Column:
@@ -251,15 +269,13 @@ def keep_identified(docs: DataFrame, vocabulary: str | None = None) -> DataFrame
     """``docs`` without the texts that are in no language, be they null, without a letter or letter noise.
 
     Learns from all rows with a ``lang``.  A text is noise if its words are far less likely
-    in every learned language than halfway between typical texts and random letters; short texts
+    in every learned language than halfway between all labelled texts and random letters; short texts
     give too little evidence for that and stay.  Without any row to learn from, all texts with a letter stay.
     Repeated rows are judged alike, and an empty table stays empty.
     """
     model = learn_languages(docs, vocabulary=vocabulary)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    typical = (docs.where(F.col("lang").isNotNull() & (F.octet_length("text") <= TYPICAL_BYTES) & F.col("text").rlike(r"\p{L}"))
-               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TYPICAL_TEXTS).select("text").collect())
-    limit = model.noise_limit([r["text"] for r in typical]) if typical else float("-inf")
+    limit = model.noise_limit()
     language = (F.col("_found.lang_pred") != UNDETERMINED) & (F.col("_found.likely") > limit * F.col("_found.size") - EVIDENCE)
     return docs.select("*", _predicted(model).alias("_found")).where(language).select(*docs.columns)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm import url_lists
 from reelhouse.llm.groups import join_common
-from reelhouse.llm.language import distinct_words, identify_languages, keep_identified, load_pieces
+from reelhouse.llm.language import counted_words, distinct_words, identify_languages, keep_identified, learn_languages, load_pieces
 from reelhouse.llm.pages import extract_pages
 from reelhouse.llm.quality import score_quality
 from reelhouse.llm.queries import document_languages, document_quality
@@ -50,6 +50,15 @@ def test_texts_with_letters_stay_if_no_language_is_known(spark):
     assert sorted(r.doc_id for r in keep_identified(docs).collect()) == [1, 4]
 
 
+def test_languages_are_learned_from_every_text(spark):
+    texts = [(i, "tea and milk, tea", "en") for i in range(3000)] + [(5000, "Zyzzyva", "en"), (5001, "thé", "fr"), (5002, None, "fr"), (5003, "left out", None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    counts = {(r.lang, r.word): r.n for r in counted_words(docs.where("lang is not null")).collect()}
+    assert counts == {("en", "tea"): 6000, ("en", "and"): 3000, ("en", "milk"): 3000, ("en", "zyzzyva"): 1, ("fr", "thé"): 1}
+    shares = [learn_languages(docs.where(f"doc_id <> {i}")).chances for i in (-1, 5000)]
+    assert not np.array_equal(*shares)
+
+
 def test_quality_of_documents_held_out(spark, sf_mid):
     rows = document_quality(spark, sf_mid).join(spark.read.parquet(f"{sf_mid}/labels.parquet"), "doc_id").where("held_out")
     shares = rows.groupBy("quality").agg(F.avg((F.col("quality") == F.col("predicted")).cast("int")).alias("right")).collect()
