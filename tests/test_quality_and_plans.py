@@ -6,6 +6,7 @@ from reelhouse import tasks
 from reelhouse.plans import quality, staging
 from reelhouse.sources.csv_feed import csv_scan
 from reelhouse.sources.feed import CELLS, accepted_records
+from reelhouse.tasks import Warehouse
 
 
 def test_report_has_all_rules(spark, sf_small):
@@ -92,3 +93,11 @@ def test_repeated_ids_and_copies(spark):
     assert got == {("1", "one", "L1"), ("2", "zwei", "L2"), ("3", "three", "L1")}
     same = staging.movies_raw_from_accepted(accepted_records(feed))
     assert sorted(map(tuple, same.collect())) == sorted(map(tuple, staging.movies_raw(feed).collect()))
+
+
+def test_facts_of_a_stored_warehouse_leave_wide_cells_alone(spark, sf_small):
+    plain, stored = Warehouse(spark, sf_small, shared=True), Warehouse(spark, sf_small, shared=True, stored=True)
+    for build in (lambda w: w.performance, lambda w: w.fact_cast, lambda w: w.fact_bridge("countries")):
+        rows = build(stored)
+        assert "overview" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert rows.exceptAll(build(plain)).isEmpty() and build(plain).exceptAll(rows).isEmpty()
