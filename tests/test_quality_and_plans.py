@@ -101,3 +101,8 @@ def test_facts_of_a_stored_warehouse_leave_wide_cells_alone(spark, sf_small):
         rows = build(stored)
         assert "overview" not in rows._jdf.queryExecution().executedPlan().toString()
         assert rows.exceptAll(build(plain)).isEmpty() and build(plain).exceptAll(rows).isEmpty()
+
+
+def test_rules_and_facts_read_the_same_stored_movies(spark, sf_small):
+    w = Warehouse(spark, sf_small, shared=True, stored=True)
+    assert tasks._stored_inputs(spark, w, "rules")["movies_raw"].inputFiles() == w.movies_raw.inputFiles()
