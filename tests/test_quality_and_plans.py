@@ -106,3 +106,10 @@ def test_facts_of_a_stored_warehouse_leave_wide_cells_alone(spark, sf_small):
 def test_rules_and_facts_read_the_same_stored_movies(spark, sf_small):
     w = Warehouse(spark, sf_small, shared=True, stored=True)
     assert tasks._stored_inputs(spark, w, "rules")["movies_raw"].inputFiles() == w.movies_raw.inputFiles()
+
+
+def test_orphans_are_looked_up_in_tables_stored_once(spark, sf_small, monkeypatch):
+    build, used = tasks._stored_inputs, []
+    monkeypatch.setattr(tasks, "_stored_inputs", lambda session, w, name: used.append(w) or build(session, w, name))
+    tasks.fact_orphan_check(spark, sf_small)
+    assert used[0].stored
