@@ -15,10 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.plans.loads import merge_drop
+from reelhouse.plans.loads import RAW_KEYS, merge_drop
 from reelhouse.sources.feed import limit_drops, raw_table, rejected_records
+from reelhouse.sources.ledger import Ledger
 from reelhouse.sources.store import TableStore
 
+# Notes of how many records of a drop were merged start with this.
+MERGED = "merged:"
+
 
 def merge_arrivals(store: TableStore, arrived: DataFrame) -> None:
     """Merge the drops that are new or have new records.
@@ -28,18 +32,20 @@ def merge_arrivals(store: TableStore, arrived: DataFrame) -> None:
     """
     counts = arrived.groupBy("load_id").agg(F.count_distinct("file_name", "line_number").alias("n"))
     records = {r["load_id"]: str(r["n"]) for r in counts.orderBy("load_id").collect()}
-    merged = store.notes()
+    merged = {k.removeprefix(MERGED): n for k, n in store.notes().items() if k.startswith(MERGED)}
     changed = [load_id for load_id, n in records.items() if merged.get(load_id) != n]
     if changed and merged and changed[0] <= max(merged):
-        store.write(raw_table(arrived), "raw", f"late-{len(store.commits())}")
+        ledger = Ledger(store, RAW_KEYS)
+        ledger.begin(f"late-{len(store.commits())}")
+        ledger.replace("raw", raw_table(arrived))
         for load_id in changed:
-            store.note(load_id, records[load_id])
+            store.note(f"{MERGED}{load_id}", records[load_id])
             rejected = rejected_records(limit_drops(arrived, only=load_id)).withColumn("reason", F.lit("repeated_id"))
             store.write_part(rejected, "quarantine", load_id)
         store.commit(f"late-{len(store.commits())}")
         return
     for load_id in changed:
-        store.note(load_id, records[load_id])
+        store.note(f"{MERGED}{load_id}", records[load_id])
         merge_drop(store, arrived, load_id)
 
 
@@ -61,4 +67,4 @@ def ingest_stream(spark: SparkSession, folder: str, pattern: str, store: TableSt
              .start())
     query.awaitTermination()
     merge_arrivals(store, spark.read.parquet(arrivals))
-    return store.current("raw")
+    return Ledger(store, RAW_KEYS).read("raw")

@@ -10,7 +10,7 @@ from reelhouse.functions.typing import blank_to_date, blank_to_decimal
 from reelhouse.operators.stats import rank_within_groups
 from reelhouse.plans.loads import StopRequested, load_drops
 from reelhouse.sources.csv_feed import csv_scan
-from reelhouse.sources.feed import raw_table, read_feed, read_loads
+from reelhouse.sources.feed import accepted_records, raw_table, read_feed, read_loads
 from reelhouse.sources.store import TableStore, new_store
 from reelhouse.streaming.feed_stream import ingest_stream
 
@@ -55,3 +55,10 @@ def test_csv_files_bind_by_their_own_headers_and_long_short_records_are_read(spa
 def test_a_line_break_makes_text_no_number_or_date(spark):
     row = spark.sql("select '12\\n' as n, '2024-01-02\\n' as d").select(blank_to_decimal("n"), blank_to_date("d")).first()
     assert tuple(row) == (None, None)
+
+
+def test_a_drop_writes_only_the_rows_that_it_delivers(spark, sf_small):
+    feed, loads, store = read_feed(spark, sf_small), read_loads(spark, sf_small).orderBy("load_id").limit(3), new_store(spark, "t-parts-only")
+    load_drops(store, feed, loads)
+    delivered = accepted_records(feed.join(loads, "load_id", "left_semi")).count()
+    assert spark.read.option("recursiveFileLookup", "true").schema("id string").parquet(f"{store.root}/raw").count() == delivered
