@@ -140,3 +140,10 @@ def test_serving_views_are_published(spark, sf_small):
     assert len(out) == 13 and all(v.startswith("view_") for v in out)
     assert out["view_dim_dates"] == 55_151
     assert spark.table("view_fact_movie_cast").count() == out["view_fact_movie_cast"] > 0
+
+
+def test_a_version_is_written_once_though_a_later_drop_closes_it(spark, sf_small):
+    feed, loads, store = read_feed(spark, sf_small), read_loads(spark, sf_small).orderBy("load_id").limit(3), new_store(spark, "t-once")
+    versions = history.movies_snapshot_by_drop(feed, loads, store, "versions", hard_deletes=True)
+    written = spark.read.option("recursiveFileLookup", "true").schema("movie_id string").parquet(f"{store.root}/versions")
+    assert written.count() == versions.count() > versions.where("valid_to is null").count()
