@@ -12,7 +12,7 @@ from reelhouse import tasks
 from reelhouse.operators.merge import raw_merge
 from reelhouse.plans import history
 from reelhouse.plans.loads import StopRequested, drop_list, load_drops
-from reelhouse.sources.feed import landed_drop, raw_table, read_feed, read_loads
+from reelhouse.sources.feed import landed_drop, raw_table, read_feed, read_loads, read_table
 from reelhouse.sources.store import TableStore, new_store
 
 HIST = ["movie_id", "title", "movie_status", "runtime", "overview", "tagline", "release_date", "_load_id", "scd_id",
@@ -147,3 +147,14 @@ def test_a_version_is_written_once_though_a_later_drop_closes_it(spark, sf_small
     versions = history.movies_snapshot_by_drop(feed, loads, store, "versions", hard_deletes=True)
     written = spark.read.option("recursiveFileLookup", "true").schema("movie_id string").parquet(f"{store.root}/versions")
     assert written.count() == versions.count() > versions.where("valid_to is null").count()
+
+
+def test_inherited_versions_are_written_once_and_repeats_count_once(spark, sf_small):
+    feed, loads, store = read_feed(spark, sf_small), read_loads(spark, sf_small).orderBy("load_id").limit(2), new_store(spark, "t-inherited")
+    inherited = read_table(spark, sf_small, "movie_versions")
+    start = history.inherited_history(inherited.unionByName(inherited), store)
+    versions = history.movies_snapshot_by_drop(feed, loads, store, "versions", start=start)
+    written = spark.read.option("recursiveFileLookup", "true").schema("movie_id string, valid_from timestamp_ntz").parquet(f"{store.root}/versions")
+    first = loads.agg(F.min("run_at")).first()[0]
+    assert written.count() == versions.count()
+    assert written.where(F.col("valid_from") < F.lit(first)).count() == inherited.distinct().where(F.col("valid_from") < F.lit(first)).count()
