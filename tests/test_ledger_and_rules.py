@@ -36,6 +36,23 @@ def test_later_parts_replace_touched_keys_through_merging(spark, monkeypatch):
     assert len(ledger.parts["t"]) <= 3
 
 
+def test_tables_of_a_drop_are_written_at_the_same_time(spark, sf_small, monkeypatch):
+    add, running, most = Ledger.add, [], []
+
+    def counted(ledger, table, rows):
+        running.append(table)
+        most.append(len(running))
+        try:
+            return add(ledger, table, rows)
+        finally:
+            running.remove(table)
+
+    monkeypatch.setattr(Ledger, "add", counted)
+    load_id, run_at = read_loads(spark, sf_small).select("load_id", "run_at").orderBy("load_id").first()
+    refresh.refresh_drop(new_store(spark, "t-together"), read_feed(spark, sf_small), load_id, run_at)
+    assert max(most) > 3
+
+
 def test_a_drop_writes_rows_of_its_own_movies_and_a_stopped_publication_shows_one_state(spark, sf_small, monkeypatch):
     feed, loads, store = read_feed(spark, sf_small), read_loads(spark, sf_small), new_store(spark, "t-follow")
     times = {r.load_id: r.run_at for r in loads.collect()}
