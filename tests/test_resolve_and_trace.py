@@ -46,6 +46,15 @@ def exact_influence(links: list[tuple[str, str]]) -> dict[str, float]:
     return dict(zip(actors, np.linalg.solve(np.eye(n) - 0.85 * weight / weight.sum(0), np.full(n, 0.15 / n))))
 
 
+def test_steps_of_influence_move_numbers_instead_of_names(spark):
+    store = new_store(spark, "t-links")
+    cast = [("1", "Ann"), ("1", "Bo"), ("2", "Bo"), ("2", "Cy"), ("2", "Ann")]
+    actor_influence(spark.createDataFrame(cast, "movie_id string, person_name string"), store)
+    assert dict(spark.read.parquet(f"{store.root}/links").drop("a").dtypes) == {"movie_id": "string", "actor": "bigint", "common": "boolean"}
+    pairs = {tuple(r) for r in spark.read.parquet(f"{store.root}/co_actors").select("actor_name", "co_actor", "movies").collect()}
+    assert pairs == {("Ann", "Bo", 2), ("Bo", "Ann", 2), ("Ann", "Cy", 1), ("Cy", "Ann", 1), ("Bo", "Cy", 1), ("Cy", "Bo", 1)}
+
+
 def test_influence_solves_its_equations(spark):
     draw = np.random.default_rng(1)
     links = {(f"m{m}", f"a{int(a)}") for m in range(60) for a in draw.zipf(1.4, 5) % 40} | {(f"m{m}", "everywhere") for m in range(30)}
