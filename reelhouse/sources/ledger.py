@@ -82,12 +82,18 @@ class Ledger:
         """Let the running drop's parts replace all older rows of ``keys`` (one column) in the tables of ``scope``."""
         self.add(f"{scope}.keys", keys.toDF("key").distinct())
 
-    def read(self, table: str) -> DataFrame | None:
-        """The table as it is now, parts of the running drop included; None if it has no part."""
+    def read(self, table: str, only: DataFrame | None = None) -> DataFrame | None:
+        """The table as it is now, parts of the running drop included; None if it has no part.
+
+        ``only`` may name the keys (one column) whose rows are wanted; NULL finds none.  All others are left
+        out first, so that looking up a drop's keys moves few rows, however long the table is.
+        """
         if not self.parts.get(table):
             return None
         rows = self._files(table, self.parts[table])
         scope, key = self.keys.get(table, ("", ""))
+        if only is not None:
+            rows = rows.join(only.toDF(key), key, "left_semi")
         touched = self.parts.get(f"{scope}.keys")
         if not touched:
             return rows.drop("_part")

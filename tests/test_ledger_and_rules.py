@@ -11,6 +11,7 @@ from reelhouse import tasks
 from reelhouse.operators.merge import schema_sync, unconverted
 from reelhouse.plans import quality, refresh
 from reelhouse.plans.loads import drop_list
+from reelhouse.plans.performance import performance_history
 from reelhouse.sources import ledger as parts
 from reelhouse.sources.csv_feed import csv_scan
 from reelhouse.sources.feed import raw_table, read_feed, read_loads, rejected_records
@@ -32,6 +33,8 @@ def test_later_parts_replace_touched_keys_through_merging(spark, monkeypatch):
             ledger.touch("k", spark.createDataFrame([(i,) for i in touched], "id long"))
         ledger.add("t", spark.createDataFrame(rows, "id long, drop int"))
         assert Counter(map(tuple, ledger.read("t").collect())) == Counter({(i, d): n for i, (d, n) in want.items()})
+        some = ledger.read("t", only=spark.createDataFrame([(i,) for i in range(0, 40, 7)], "i long"))
+        assert Counter(map(tuple, some.collect())) == Counter({(i, d): n for i, (d, n) in want.items() if i % 7 == 0})
         ledger.store.commit(str(drop))
     assert len(ledger.parts["t"]) <= 3
 
@@ -53,6 +56,13 @@ def test_tables_of_a_drop_are_written_at_the_same_time(spark, sf_small, monkeypa
     assert max(most) > 3
 
 
+def test_measures_are_kept_without_long_texts(spark, sf_small):
+    store = new_store(spark, "t-measures")
+    performance_history(store, read_feed(spark, sf_small), read_loads(spark, sf_small).orderBy("load_id").limit(2))
+    versions = Ledger(store, {}).read("movie_history")
+    assert versions.where("length(overview) > 32 or length(tagline) > 32").isEmpty() and not versions.where("overview is not null").isEmpty()
+
+
 def test_a_drop_writes_rows_of_its_own_movies_and_a_stopped_publication_shows_one_state(spark, sf_small, monkeypatch):
     feed, loads, store = read_feed(spark, sf_small), read_loads(spark, sf_small), new_store(spark, "t-follow")
     times = {r.load_id: r.run_at for r in loads.collect()}
