@@ -51,9 +51,9 @@ def land(store: TableStore, feed: DataFrame, load_id: str) -> DataFrame:
 
 def merge_landed(ledger: Ledger, landed: DataFrame) -> DataFrame:
     """Add a landed drop to the raw table and return its rows there; known ids keep the row id of their first insert."""
-    known = ledger.read("raw")
+    known = ledger.read("raw", only=landed.select("id"))
     if known is not None:
-        first = known.select("id", F.col("_row_id").alias("_first"))
+        first = ledger.store.write_once(known.select("id", F.col("_row_id").alias("_first")), "known")
         landed = landed.join(first, "id", "left").withColumn("_row_id", F.coalesce("_first", "_row_id")).drop("_first")
         ledger.touch("raw", landed.select("id"))
     return ledger.add("raw", landed)
@@ -86,7 +86,7 @@ def load_drops(store: TableStore, feed: DataFrame, loads: DataFrame, stop_inside
         if load_id in done:
             continue
         merge_drop(store, feed, load_id, stop_before_commit=(load_id == stop_inside))
-    return Ledger(store, RAW_KEYS).read("raw")
+    return Ledger(store, RAW_KEYS).read_in_place("raw")
 
 
 def replay_raw(store: TableStore, feed: DataFrame, loads: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 from reelhouse.sources.store import TableStore
 
 COMPACT_AFTER = 10
+#: Rows that one bitmap marks; ``bitmap_construct_agg`` makes bitmaps of this many bits.
+BLOCK = 32768
 
 
 class Ledger:
@@ -100,3 +102,24 @@ class Ledger:
         last = self._files(f"{scope}.keys", touched).groupBy("key").agg(F.max("_part").alias("_last"))
         return (rows.join(last, rows[key].eqNullSafe(last["key"]), "left")
                 .where(F.col("_last").isNull() | (F.col("_part") >= F.col("_last"))).drop("key", "_last", "_part"))
+
+    def read_in_place(self, table: str) -> DataFrame | None:
+        """:meth:`read` for wide tables of which most rows are wanted.
+
+        Only keys are compared.  They tell which rows of which file are out of date, and those are
+        marked in bitmaps, one bit for each row, that every task gets.  So no other cell is shuffled.
+        """
+        scope, key = self.keys.get(table, ("", ""))
+        touched = self.parts.get(f"{scope}.keys")
+        if not touched or not self.parts.get(table):
+            return self.read(table)
+        block, bit = F.floor(F.col("_metadata.row_index") / BLOCK), (F.col("_metadata.row_index") % BLOCK).cast("int")
+        rows = self._files(table, self.parts[table])
+        rows = rows.select("*", F.col("_metadata.file_name").alias("_file"), block.alias("_block"), bit.alias("_bit"))
+        last = self._files(f"{scope}.keys", touched).groupBy("key").agg(F.max("_part").alias("_last"))
+        old = rows.select(key, "_part", "_file", "_block", "_bit").join(last, F.col(key).eqNullSafe(F.col("key"))).where("_part < _last")
+        marks = old.groupBy("_file", "_block").agg(F.bitmap_construct_agg("_bit").alias("_old"))
+        byte = F.conv(F.hex(F.substring("_old", F.floor(F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+        marked = F.coalesce(F.getbit(byte, F.col("_bit") % 8), F.lit(0))
+        return (rows.join(F.broadcast(marks), ["_file", "_block"], "left").where(marked == 0)
+                .drop("_part", "_file", "_block", "_bit", "_old"))

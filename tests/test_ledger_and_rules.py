@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from reelhouse import tasks
 from reelhouse.operators.merge import schema_sync, unconverted
 from reelhouse.plans import quality, refresh
-from reelhouse.plans.loads import drop_list
+from reelhouse.plans.loads import drop_list, load_drops
 from reelhouse.plans.performance import performance_history
 from reelhouse.sources import ledger as parts
 from reelhouse.sources.csv_feed import csv_scan
-from reelhouse.sources.feed import raw_table, read_feed, read_loads, rejected_records
+from reelhouse.sources.feed import CELLS, raw_table, read_feed, read_loads, rejected_records
 from reelhouse.sources.ledger import Ledger
 from reelhouse.sources.store import TableStore, new_store
 from reelhouse.streaming.feed_stream import ingest_stream
@@ -33,12 +33,49 @@ def test_later_parts_replace_touched_keys_through_merging(spark, monkeypatch):
             ledger.touch("k", spark.createDataFrame([(i,) for i in touched], "id long"))
         ledger.add("t", spark.createDataFrame(rows, "id long, drop int"))
         assert Counter(map(tuple, ledger.read("t").collect())) == Counter({(i, d): n for i, (d, n) in want.items()})
+        assert Counter(map(tuple, ledger.read_in_place("t").collect())) == Counter({(i, d): n for i, (d, n) in want.items()})
         some = ledger.read("t", only=spark.createDataFrame([(i,) for i in range(0, 40, 7)], "i long"))
         assert Counter(map(tuple, some.collect())) == Counter({(i, d): n for i, (d, n) in want.items() if i % 7 == 0})
         ledger.store.commit(str(drop))
     assert len(ledger.parts["t"]) <= 3
 
 
+def _shuffled(df, capsys) -> str:
+    """The columns that shuffles of a plan take in."""
+    capsys.readouterr()
+    df.explain("formatted")
+    return " ".join(re.findall(r"\) Exchange\nInput[^\n]*", capsys.readouterr().out))
+
+
+@pytest.mark.parametrize("streamed", [False])
+def test_texts_stay_where_they_are_when_raw_rows_are_replaced(spark, capsys, tmp_path, streamed):
+    cells = ", ".join(f"{c} string" for c in CELLS if c != "overview")
+    feed = spark.createDataFrame(
+        [(load_id, "f" + load_id, n, None if n == 3 else str(n), f"text {load_id}", *[""] * (len(CELLS) - 1))
+         for load_id, ids in (("1", range(40)), ("2", range(0, 40, 3)), ("3", range(30, 50))) for n in ids],
+        f"load_id string, file_name string, line_number long, id string, overview string, {cells}")
+    loads = spark.createDataFrame([("1",), ("2",), ("3",)], "load_id string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        store = new_store(spark, "t-in-place")
+        if streamed:
+            feed.write.parquet(f"{tmp_path}/feed.parquet")
+            raw = ingest_stream(spark, str(tmp_path), "feed*.parquet", store, f"{store.root}/checkpoint")
+        else:
+            raw = load_drops(store, feed, loads)
+        assert "id" in _shuffled(raw, capsys) and "overview" not in _shuffled(raw, capsys)
+        assert Counter(map(tuple, raw.select("id", "overview").collect())) == Counter(map(tuple, raw_table(feed).select("id", "overview").collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_measures_are_kept_without_long_texts(spark, sf_small):
+    store = new_store(spark, "t-measures")
+    performance_history(store, read_feed(spark, sf_small), read_loads(spark, sf_small).orderBy("load_id").limit(2))
+    versions = Ledger(store, {}).read("movie_history")
+    assert versions.where("length(overview) > 32 or length(tagline) > 32").isEmpty() and not versions.where("overview is not null").isEmpty()
+
+
 def test_tables_of_a_drop_are_written_at_the_same_time(spark, sf_small, monkeypatch):
     add, running, most = Ledger.add, [], []
 
@@ -56,13 +93,6 @@ def test_tables_of_a_drop_are_written_at_the_same_time(spark, sf_small, monkeypa
     assert max(most) > 3
 
 
-def test_measures_are_kept_without_long_texts(spark, sf_small):
-    store = new_store(spark, "t-measures")
-    performance_history(store, read_feed(spark, sf_small), read_loads(spark, sf_small).orderBy("load_id").limit(2))
-    versions = Ledger(store, {}).read("movie_history")
-    assert versions.where("length(overview) > 32 or length(tagline) > 32").isEmpty() and not versions.where("overview is not null").isEmpty()
-
-
 def test_a_drop_writes_rows_of_its_own_movies_and_a_stopped_publication_shows_one_state(spark, sf_small, monkeypatch):
     feed, loads, store = read_feed(spark, sf_small), read_loads(spark, sf_small), new_store(spark, "t-follow")
     times = {r.load_id: r.run_at for r in loads.collect()}
