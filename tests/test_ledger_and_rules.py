@@ -47,7 +47,7 @@ def _shuffled(df, capsys) -> str:
     return " ".join(re.findall(r"\) Exchange\nInput[^\n]*", capsys.readouterr().out))
 
 
-@pytest.mark.parametrize("streamed", [False])
+@pytest.mark.parametrize("streamed", [False, True])
 def test_texts_stay_where_they_are_when_raw_rows_are_replaced(spark, capsys, tmp_path, streamed):
     cells = ", ".join(f"{c} string" for c in CELLS if c != "overview")
     feed = spark.createDataFrame(
