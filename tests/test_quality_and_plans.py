@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from reelhouse import tasks
 from reelhouse.plans import quality, staging
 from reelhouse.sources.csv_feed import csv_scan
-from reelhouse.sources.feed import CELLS, accepted_records
+from reelhouse.sources.feed import CELLS, accepted_records, latest_per_id
+from reelhouse.sources.store import new_store
 from reelhouse.tasks import Warehouse
 
 
@@ -113,3 +114,37 @@ def test_orphans_are_looked_up_in_tables_stored_once(spark, sf_small, monkeypatc
     monkeypatch.setattr(tasks, "_stored_inputs", lambda session, w, name: used.append(w) or build(session, w, name))
     tasks.fact_orphan_check(spark, sf_small)
     assert used[0].stored
+
+
+def test_typed_movies_are_stored_once(spark, sf_small):
+    w = Warehouse(spark, sf_small, shared=True, stored=True)
+    stored = tasks._stored_inputs(spark, w, "typed")
+    assert stored["stg_movies"].inputFiles() == w.stg_movies.inputFiles()
+    assert not any("/movies_raw/" in f for f in w.fact_genres.inputFiles())
+
+
+def test_current_movies_beside_the_raw_table(spark):
+    # Made-up records: id 2 lost its title in the last drop, id 3 never had one, id 4 has an empty one, one id is missing.
+    rows = [("L1", "1", "one"), ("L2", "1", "uno"), ("L1", "2", "two"), ("L2", "2", None), ("L1", "3", None), ("L2", "4", ""), ("L2", None, "none")]
+    cells = [c for c in CELLS if c != "title"]
+    schema = ", ".join(["load_id string", "id string", "title string", *[f"`{c}` string" for c in cells]])
+    accepted = spark.createDataFrame([(*r, *["2020-01-01" if c == "release_date" else None for c in cells]) for r in rows], schema)
+    want = sorted(map(tuple, staging.movies_raw_from_accepted(accepted).collect()))
+    got = staging.movies_raw_beside_raw(new_store(spark, "t-beside"), latest_per_id(accepted), accepted)
+    assert sorted(map(tuple, got.collect())) == want and {r[0]: r[1] for r in want} == {"1": "uno", "2": "two", "4": ""}
+
+
+def test_orphans_come_from_one_pass_over_each_fact(spark, tmp_path):
+    # Made-up keys, some of them missing, repeated or in no dimension.
+    rows = {"cast": ("movie_id string, actor_id string", [("1", "a"), ("1", "a"), ("2", None), ("9", "z"), (None, "a")]),
+            "genres": ("movie_id string, genre_id string", [("9", "g"), ("1", "a"), ("2", "g")]), "performance": ("movie_id string", [("9",), ("8",), (None,)]),
+            "movies": ("movie_id string", [("1",), ("2",), ("2",), (None,)]), "actors": ("actor_id string", [("a",)]), "genre_names": ("genre_id string", [("g",)])}
+    for name, (schema, values) in rows.items():
+        spark.createDataFrame(values, schema).write.parquet(f"{tmp_path}/{name}")
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for tables too large to broadcast
+    orphans = quality.fact_orphans(*[spark.read.parquet(f"{tmp_path}/{name}") for name in rows])
+    assert sorted(map(tuple, orphans.collect())) == [
+        ("fact_movie_cast", "actor_id", "z"), ("fact_movie_cast", "movie_id", "9"), ("fact_movie_genres", "genre_id", "a"),
+        ("fact_movie_genres", "movie_id", "9"), ("fact_movie_performance", "movie_id", "8"), ("fact_movie_performance", "movie_id", "9")]
+    assert orphans._jdf.queryExecution().optimizedPlan().collectLeaves().size() == len(rows)
