fact_movie_genres: read and shuffle current movies once for all uses

Symptom: The genre bridge read the accepted records twice and shuffled all cells of current movies twice: once to count the most common genres, once to join them.
Evidence: Only the join with movie versions dropped movies without an id, so the two reads differed in one filter and Spark could not share their shuffle. Each moved 194 MB on 0.09 GB.
Fix: Movies without an id, which never join a version, are left out where the lists are split, so all uses ask for the same rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 628 -> 592 s, shuffle 6.93 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 1.84 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 2862 -> 2076 s, shuffle 42.16 -> 19.88 GB, spill 0.00 -> 0.00 GB, read 25.35 -> 11.00 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 377 -> 377 MB; with hot keys, at 1 GB of input CPU 772 -> 652 s, shuffle 6.92 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 1.83 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 310 -> 310 MB.

@@ -88,8 +88,12 @@ def fact_movie_directors(stg_directors: DataFrame, director_history: DataFrame,
 
 
 def _movie_tokens(stg: DataFrame, list_col: str, name: str) -> DataFrame:
-    """(movie_id, name, list size) from a list column of the typed movies; blanks dropped after counting."""
-    src = stg.where(F.col(list_col).isNotNull() & (F.col(list_col) != "")).select(
+    """(movie_id, name, list size) from a list column of the typed movies; blanks dropped after counting.
+
+    Movies without an id, which have no version to join, are left out at once.  All uses of
+    the rows then ask for the same movies, so these are read and shuffled only once.
+    """
+    src = stg.where(F.col("id").isNotNull() & F.col(list_col).isNotNull() & (F.col(list_col) != "")).select(
         F.col("id").alias("movie_id"), split_list(list_col).alias("_tokens"))
     return src.select("movie_id", F.size("_tokens").cast("long").alias("_list_size"),
                       F.explode(F.filter("_tokens", lambda t: t != "")).alias(name))

@@ -148,3 +148,12 @@ def test_orphans_come_from_one_pass_over_each_fact(spark, tmp_path):
         ("fact_movie_cast", "actor_id", "z"), ("fact_movie_cast", "movie_id", "9"), ("fact_movie_genres", "genre_id", "a"),
         ("fact_movie_genres", "movie_id", "9"), ("fact_movie_performance", "movie_id", "8"), ("fact_movie_performance", "movie_id", "9")]
     assert orphans._jdf.queryExecution().optimizedPlan().collectLeaves().size() == len(rows)
+
+
+def test_bridges_read_current_movies_once(spark, sf_small):
+    for build in (lambda w: w.fact_genres, lambda w: w.fact_bridge("companies")):
+        rows = build(Warehouse(spark, sf_small, shared=True))
+        rows.collect()
+        # What ran in the end: the accepted records for current movies, for names and for versions.
+        ran = _plan(rows).split("== Initial Plan ==")[0]
+        assert sum("FileScan" in line and "production_companies" in line or "FileScan" in line and "genres" in line for line in ran.splitlines()) == 2, ran
