fact_movie_companies: move only the cells in use to find latest records

Symptom: To find each movie's latest record, the company bridge shuffled all 28 cells of every record, although it needs the company list and the typed cells.
Evidence: The latest record was the maximum of one value holding all cells, which Spark cannot trim; of 515 MB shuffled on 0.09 GB, about 190 MB were these cells.
Fix: Records of an id are ranked by drop in a window instead, so unused cells are left in storage. All callers of latest_per_id share this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 846 -> 696 s, shuffle 7.18 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 1.88 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 3077 -> 2289 s, shuffle 43.56 -> 21.27 GB, spill 0.00 -> 0.00 GB, read 25.48 -> 11.28 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 377 -> 419 MB; with hot keys, at 1 GB of input CPU 828 -> 748 s, shuffle 7.14 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 1.87 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 310 -> 310 MB.

@@ -137,16 +137,14 @@ def latest_per_id(accepted: DataFrame, candidate: Column | None = None) -> DataF
     takes rows whose required cells are present); ``_row_id`` always comes from the
     first drop that accepted the id at all.  Ids with no candidate record vanish.
     Each id has at most one accepted record per drop, so the groups are small.
+    Records are ranked, not merged, so that only the cells a caller uses are moved.
     """
-    latest = F.struct(F.col("load_id").alias("_load_id"), *[F.col(c) for c in CELLS])
-    if candidate is not None:
-        latest = F.when(candidate, latest)
-    return (accepted.groupBy("id")
-            .agg(F.max(latest).alias("latest"), F.min("load_id").alias("_first_load"))
-            .where(F.col("latest").isNotNull())
-            .select("id", *[F.col(f"latest.{c}").alias(c) for c in CELLS],
-                    F.col("latest._load_id").alias("_load_id"),
-                    row_id("_first_load").alias("_row_id")))
+    marked = accepted.withColumn("_candidate", F.lit(True) if candidate is None else candidate)
+    latest_first = Window.partitionBy("id").orderBy(F.desc("_candidate"), F.desc("load_id"))
+    whole = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (marked.withColumns({"_rank": F.row_number().over(latest_first), "_first_load": F.min("load_id").over(whole)})
+            .where("_rank = 1 and _candidate")
+            .select("id", *CELLS, F.col("load_id").alias("_load_id"), row_id("_first_load").alias("_row_id")))
 
 
 def latest_in_feed(feed: DataFrame, candidate: Column) -> DataFrame:

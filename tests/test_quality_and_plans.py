@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from reelhouse import tasks
 from reelhouse.plans import quality, staging
 from reelhouse.sources.csv_feed import csv_scan
-from reelhouse.sources.feed import CELLS, accepted_records, latest_per_id
+from reelhouse.sources.feed import CELLS, accepted_records, latest_per_id, row_id
 from reelhouse.sources.store import new_store
 from reelhouse.tasks import Warehouse
 
@@ -150,6 +150,24 @@ def test_orphans_come_from_one_pass_over_each_fact(spark, tmp_path):
     assert orphans._jdf.queryExecution().optimizedPlan().collectLeaves().size() == len(rows)
 
 
+def test_latest_records_move_only_the_cells_in_use(spark, sf_small):
+    lists = Warehouse(spark, sf_small, shared=True).stg_movies.select("id", "genres")
+    assert "overview" not in _plan(lists)
+
+
+def test_latest_record_of_every_id(spark):
+    # Made-up records, delivered out of order: id 2 lacks its last title, and two records have no id.
+    rows = [("L2", "1", "uno"), ("L1", "1", "one"), ("L1", "2", "two"), ("L3", "2", None), ("L1", None, "a"), ("L2", None, "b")]
+    cells = [c for c in CELLS if c != "title"]
+    schema = ", ".join(["load_id string", "id string", "title string", *[f"`{c}` string" for c in cells]])
+    accepted = spark.createDataFrame([(*r, *[None] * len(cells)) for r in rows], schema)
+    pick = lambda df: {(r.id, r.title, r._load_id, r._row_id) for r in df.collect()}
+    first = {r.id: r.key for r in accepted.where("load_id = 'L1'").select("id", row_id("load_id").alias("key")).collect()}
+    assert pick(latest_per_id(accepted)) == {("1", "uno", "L2", first["1"]), ("2", None, "L3", first["2"]), (None, "b", "L2", first[None])}
+    titled = latest_per_id(accepted, F.col("title").isNotNull() & F.col("id").isNotNull())
+    assert pick(titled) == {("1", "uno", "L2", first["1"]), ("2", "two", "L1", first["2"])}
+
+
 def test_bridges_read_current_movies_once(spark, sf_small):
     for build in (lambda w: w.fact_genres, lambda w: w.fact_bridge("companies")):
         rows = build(Warehouse(spark, sf_small, shared=True))
